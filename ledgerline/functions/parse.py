@@ -110,6 +110,13 @@ def epoch_seconds_wall(ts_ntz: str) -> Column:
     return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
 
 
+def epoch_micros_wall(ts_ntz: str) -> Column:
+    """Microseconds since the epoch of the wall-clock UTC timestamp column
+    named ``ts_ntz``."""
+    name = ts_ntz.replace("`", "``")
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)")
+
+
 def utc_date(instant: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / F.lit(86400)).cast("int"))

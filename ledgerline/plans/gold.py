@@ -61,3 +61,18 @@ def top_card_limits(fact: DataFrame, cards: DataFrame, k: int = 2, per_card: boo
         rows = rows.groupBy("card_id", "brand").agg(F.max("card_limit").alias("card_limit"))
         return top_k_by_value(rows, ["brand"], "card_limit", k, "rn").select("brand", "card_id", "card_limit", "rn")
     return top_k_by_value(rows, ["brand"], "card_limit", k, "rn").select("brand", "card_limit", "rn")
+
+
+def city_activity_from_records(records: DataFrame) -> DataFrame:
+    """The transaction slice of the load on bare records
+    ``(txn_id, account_id, txn_type, amount, txn_status, txn_city)``: keep
+    rows with both keys, one row per id (first by the other fields, NULLs
+    last), positive amounts and completed status; count per city and type."""
+    from ledgerline.operators.dedup import first_per_key
+
+    cols = ["txn_id", "account_id", "txn_type", "amount", "txn_status", "txn_city"]
+    keyed = records.select(*cols).where(F.col("txn_id").isNotNull() & F.col("account_id").isNotNull())
+    first = first_per_key(keyed, ["txn_id"])
+    amt = F.col("amount")
+    loadable = first.where(amt.isNotNull() & ~F.isnan(amt) & (amt > 0))
+    return city_activity(loadable)

@@ -148,3 +148,83 @@ def card_latest_rows(lh: Lakehouse) -> DataFrame:
     ).where(F.col("card_id").isNotNull())
     cards = first_per_key(cards, ["card_id"], [("batch_no", "desc")])
     return cards.withColumn("over_limit", F.col("card_limit_used") > F.col("card_limit"))
+
+
+def incremental_fact_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery batch of the transaction feed: rows, rows missing a key,
+    copies ignored, new ids, new ids rejected for their amount, and rows
+    inserted into the fact.
+
+    Applying batches in order is equivalent to knowing, for each id, the
+    first batch that delivered it with both keys: that batch inserts it (or
+    rejects it), and every other keyed row is ignored. So the report is a
+    handful of grouped aggregations rather than a loop over batches.
+    """
+    lh = Lakehouse(spark, root)
+    feed = lh.feeds.txns
+    keyed = F.col("txn_id").isNotNull() & F.col("account_id").isNotNull()
+    per_batch = feed.groupBy("batch_no").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(~keyed).cast("bigint").alias("missing_key"),
+        F.count_if(keyed).cast("bigint").alias("_keyed"),
+    )
+    bronze = lh.bronze_txns.select("batch_no", "amount")
+    amt = F.col("amount")
+    bad = amt.isNull() | F.isnan(amt) | (amt <= 0)
+    firsts = bronze.groupBy("batch_no").agg(
+        F.count(F.lit(1)).cast("bigint").alias("new_ids"),
+        F.count_if(bad).cast("bigint").alias("rejected_amount"),
+    )
+    out = per_batch.join(firsts, "batch_no", "left").fillna(0, ["new_ids", "rejected_amount"])
+    return out.select(
+        "batch_no",
+        "rows",
+        "missing_key",
+        (F.col("_keyed") - F.col("new_ids")).cast("bigint").alias("ignored"),
+        "new_ids",
+        "rejected_amount",
+        (F.col("new_ids") - F.col("rejected_amount")).cast("bigint").alias("inserted"),
+    )
+
+
+def schema_evolution_append(
+    spark: SparkSession, root: str, first_batch_max: int = 26, table_path: str | None = None
+) -> DataFrame:
+    """Write the fact of transactions first delivered up to batch
+    ``first_batch_max``, append the rest with an added ``ingested_at``
+    column, and read the table back with the merged schema: older rows read
+    the new column as NULL."""
+    from ledgerline.session import scratch_root
+    from ledgerline.sources.sinks import append, read_merged
+
+    lh = Lakehouse(spark, root)
+    path = table_path or scratch_root(spark, "fact-evolve")
+    early = lh.bronze_txns.where(F.col("batch_no") <= F.lit(first_batch_max))
+    late = lh.bronze_txns.where(F.col("batch_no") > F.lit(first_batch_max))
+    first, _ = S.fact_transaction(early, lh.bronze_accounts, lh.bronze_cards)
+    second, _ = S.fact_transaction(late, lh.bronze_accounts, lh.bronze_cards, carry=("ingested_at",))
+    append(first, path)
+    append(second, path, evolve=True)
+    return read_merged(spark, path).select("txn_id", "account_id", "amount", "date_sk", "ingested_at")
+
+
+def fact_partitioned_by_month(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Write the fact into one folder per transaction month (rows without a
+    date key share one folder) and report each folder's rows and total.
+    Rewriting replaces only the months present in the written rows."""
+    from pyspark.sql import types as T
+
+    from ledgerline.functions.dates import date_from_key
+    from ledgerline.session import scratch_root
+    from ledgerline.sources.sinks import overwrite_partitions
+
+    path = table_path or scratch_root(spark, "fact-by-month")
+    fact = Lakehouse(spark, root).fact
+    monthly = fact.withColumn("month", F.date_format(date_from_key("date_sk"), "yyyy-MM"))
+    overwrite_partitions(monthly, path, ["month"])
+    schema = T.StructType([*monthly.drop("month").schema.fields, T.StructField("month", T.StringType())])
+    back = spark.read.schema(schema).parquet(path)
+    return back.groupBy("month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+        F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+    )

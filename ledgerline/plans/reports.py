@@ -323,3 +323,46 @@ def approx_distinct_customers_per_month(spark: SparkSession, root: str) -> DataF
     fact = _dated(Lakehouse(spark, root).fact).where(F.col("customer_id").isNotNull())
     monthly = fact.withColumn("month", F.date_format("txn_date", "yyyy-MM"))
     return approx_distinct_by(monthly, ["month"], "customer_id", "rows", "customers")
+
+
+# ---------------------------------------------------------------- anomaly scores
+
+ANOMALY_Z = 3.0
+MIN_HISTORY = 5
+
+
+def amount_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each fact amount is for its account.
+
+    Amounts are compared on a log scale against the account's other
+    transactions (leave-one-out): from per-account counts, sums and sums of
+    squares of ``ln(amount)`` the mean and sample standard deviation of the
+    account's remaining history are derived for each row, and the score is
+    the row's distance from that mean in standard deviations. Accounts with
+    fewer than ``MIN_HISTORY`` other transactions get no score. Per-account
+    sums are a partial aggregation, and the join back serves hot accounts
+    from a broadcast of their few statistics rows.
+    """
+    from ledgerline.operators.joins import enrich, hot_keys
+
+    fact = Lakehouse(spark, root).fact.select("txn_id", "account_id", "amount").where(F.col("account_id").isNotNull())
+    x = F.ln(F.col("amount").cast("double"))
+    stats = fact.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_s1"), F.sum(x * x).alias("_s2")
+    )
+    hot = hot_keys(fact.select("account_id"), "account_id")
+    rows = enrich(fact.withColumn("_x", x), stats, "account_id", ["_n", "_s1", "_s2"], hot=hot)
+    m = F.col("_n") - 1
+    mean = (F.col("_s1") - F.col("_x")) / m
+    var = (F.col("_s2") - F.col("_x") * F.col("_x") - m * mean * mean) / (m - 1)
+    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+    z = F.when((m >= MIN_HISTORY) & (sd > 0), (F.col("_x") - mean) / sd)
+    return rows.select(
+        "txn_id",
+        "account_id",
+        "amount",
+        m.cast("bigint").alias("history_count"),
+        F.exp(mean).alias("typical_amount"),
+        z.alias("z_score"),
+        F.coalesce(F.abs(z) >= F.lit(ANOMALY_Z), F.lit(False)).alias("is_anomaly"),
+    )

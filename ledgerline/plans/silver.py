@@ -259,6 +259,7 @@ def fact_transaction(
     previous: DataFrame | None = None,
     fan_out: bool = False,
     hot_share: float | None = 0.01,
+    carry: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """The transaction fact and its rejected rows.
 
@@ -300,10 +301,11 @@ def fact_transaction(
         "credit_limit",
         "card_limit_used",
         "card_limit",
+        *carry,
     )
     if previous is not None:
         fact = insert_new(previous, fact, ["txn_id"] if not fan_out else ["txn_id", "card_id"])
-    return fact.select(*FACT), rejected
+    return fact.select(*FACT, *carry), rejected
 
 
 def amount_reason(c: str | Column = "amount") -> Column:
