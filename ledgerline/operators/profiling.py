@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PROFILE_COLUMNS = ["table_name", "column_name", "row_count", "null_count", "distinct_count", "mean", "stddev", "median"]
-SKETCH_RSD = 0.01  # relative standard deviation of the distinct-count sketch
+SKETCH_RSD = 0.025  # relative standard deviation of the distinct-count sketch (5% at ~95%)
 QUANTILE_ACCURACY = 10_000  # rank error of percentile_approx is 1/accuracy of the count
-EXACT_BELOW = 200  # sketch estimates under this are replaced by exact counts
+EXACT_BELOW = 1000  # sketch estimates under this are replaced by exact counts
 
 
 def _numeric(dt: T.DataType) -> bool:
@@ -54,34 +54,53 @@ def profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None
                 aggs.append(F.median(v).cast("double").alias(f"_med{i}"))
             else:
                 aggs.append(F.percentile_approx(v, 0.5, QUANTILE_ACCURACY).cast("double").alias(f"_med{i}"))
-    stats = df.agg(*aggs)
+    # One aggregation pass; the result is a single row of metrics.
+    stats = df.agg(*aggs).first()
+    values = stats.asDict()
     if not exact:
-        stats = _exact_small_counts(df, stats, columns)
+        values.update(_exact_small_counts(df, values, columns))
     rows = []
     for i, c in enumerate(columns):
         num = _numeric(types[c])
         rows.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.col("_rows").cast("bigint").alias("row_count"),
-                F.col(f"_nul{i}").cast("bigint").alias("null_count"),
-                F.col(f"_dis{i}").cast("bigint").alias("distinct_count"),
-                (F.col(f"_avg{i}") if num else F.lit(None)).cast("double").alias("mean"),
-                (F.col(f"_std{i}") if num else F.lit(None)).cast("double").alias("stddev"),
-                (F.col(f"_med{i}") if num else F.lit(None)).cast("double").alias("median"),
+            (
+                table_name,
+                c,
+                int(values["_rows"]),
+                int(values[f"_nul{i}"]),
+                int(values[f"_dis{i}"]),
+                _float(values.get(f"_avg{i}")) if num else None,
+                _float(values.get(f"_std{i}")) if num else None,
+                _float(values.get(f"_med{i}")) if num else None,
             )
         )
-    return stats.select(F.inline(F.array(*rows)))
+    return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
 
 
-def _exact_small_counts(df: DataFrame, stats: DataFrame, columns: Sequence[str]) -> DataFrame:
-    est = stats.select(*[F.col(f"_dis{i}") for i in range(len(columns))]).first()
-    small = [i for i in range(len(columns)) if est[i] is not None and est[i] < EXACT_BELOW]
+PROFILE_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("row_count", T.LongType()),
+        T.StructField("null_count", T.LongType()),
+        T.StructField("distinct_count", T.LongType()),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("stddev", T.DoubleType()),
+        T.StructField("median", T.DoubleType()),
+    ]
+)
+
+
+def _float(v):
+    return None if v is None else float(v)
+
+
+def _exact_small_counts(df: DataFrame, values: dict, columns: Sequence[str]) -> dict:
+    small = [i for i in range(len(columns)) if values[f"_dis{i}"] is not None and values[f"_dis{i}"] < EXACT_BELOW]
     if not small:
-        return stats
-    exact = df.agg(*[F.count_distinct(F.col(columns[i])).alias(f"_ex{i}") for i in small]).first()
-    return stats.withColumns({f"_dis{i}": F.lit(exact[f"_ex{i}"]).cast("bigint") for i in small})
+        return {}
+    exact = df.agg(*[F.count_distinct(F.col(columns[i])).alias(f"_dis{i}") for i in small]).first()
+    return exact.asDict()
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], column: str, rows_name: str = "rows", name: str = "distinct") -> DataFrame:

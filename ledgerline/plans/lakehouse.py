@@ -13,11 +13,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.joins import hot_keys
 from ledgerline.plans import bronze as B
 from ledgerline.plans import silver as S
 from ledgerline.plans.feeds import Feeds, load_feeds
 
 
+HOT_SHARE = 0.01
+
+
 class Lakehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, feeds: Feeds | None = None, fmt: str = "parquet"):
         self.spark = spark
@@ -99,9 +103,15 @@ class Lakehouse:
     def dim_date(self) -> DataFrame:
         return S.dim_date(self.spark)
 
+    @cached_property
+    def hot_accounts(self) -> list:
+        """Accounts paying at least 1% of delivered transactions, found on the
+        raw feed's account column (a bounded list)."""
+        return hot_keys(self.feeds.txns.select("account_id"), "account_id", HOT_SHARE)
+
     @cached_property
     def _fact(self) -> tuple[DataFrame, DataFrame]:
-        return S.fact_transaction(self.bronze_txns, self.bronze_accounts, self.bronze_cards)
+        return S.fact_transaction(self.bronze_txns, self.bronze_accounts, self.bronze_cards, hot=self.hot_accounts)
 
     @property
     def fact(self) -> DataFrame:
@@ -112,7 +122,9 @@ class Lakehouse:
         return self._fact[1]
 
     def fact_fan_out(self) -> DataFrame:
-        return S.fact_transaction(self.bronze_txns, self.bronze_accounts, self.bronze_cards, fan_out=True)[0]
+        return S.fact_transaction(
+            self.bronze_txns, self.bronze_accounts, self.bronze_cards, fan_out=True, hot=self.hot_accounts
+        )[0]
 
     @cached_property
     def cards_latest(self) -> DataFrame:

@@ -260,6 +260,7 @@ def fact_transaction(
     fan_out: bool = False,
     hot_share: float | None = 0.01,
     carry: tuple[str, ...] = (),
+    hot: list | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The transaction fact and its rejected rows.
 
@@ -269,8 +270,10 @@ def fact_transaction(
     lowest card id, or every card with ``fan_out``). Both lookups join on the
     account id; accounts paying at least ``hot_share`` of the transactions
     are served from a broadcast of their few dimension rows, the rest by a
-    shuffle join. The date key is arithmetic on the date as written, so the
-    calendar needs no join. Insert-only against ``previous``.
+    shuffle join. ``hot`` may pass those accounts in (for instance found on
+    the raw feed, which costs one column scan); otherwise they are counted
+    here. The date key is arithmetic on the date as written, so the calendar
+    needs no join. Insert-only against ``previous``.
     """
     valid, rejected = fact_rows(bronze_txns)
     accounts = bronze_accounts.select(
@@ -280,7 +283,8 @@ def fact_transaction(
         as_money("credit_limit").alias("credit_limit"),
     )
     cards = card_per_account(bronze_cards, fan_out)
-    hot = hot_keys(valid.select("account_id"), "account_id", hot_share) if hot_share else []
+    if hot is None:
+        hot = hot_keys(valid.select("account_id"), "account_id", hot_share) if hot_share else []
     enriched = enrich(valid, accounts, "account_id", ["customer_id", "balance", "credit_limit"], hot=hot)
     enriched = enrich(enriched, cards, "account_id", ["card_id", "card_limit_used", "card_limit"], hot=hot)
     fact = enriched.select(
