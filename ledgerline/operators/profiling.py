@@ -2,10 +2,14 @@
 
 The exact profile computes every metric of every column in one aggregation
 pass (distinct counts expand each row once per column). The approximate
-profile replaces distinct counts with HyperLogLog++ sketches and medians with
-``percentile_approx`` so that partial aggregates stay small; columns whose
-sketch estimates fewer than ``EXACT_BELOW`` values are recounted exactly,
-which is cheap because few distinct values survive the partial aggregation.
+profile keeps partial aggregates small:
+
+* medians come from ``percentile_approx`` (rank error 1/10,000);
+* distinct counts use hash sampling: a coarse HyperLogLog++ estimate sets,
+  per column, a hash threshold that keeps about ``SAMPLE_VALUES`` distinct
+  values; those are counted exactly and scaled up. A column with fewer
+  distinct values than that keeps all of them, so its count is exact; larger
+  ones are within about 1%.
 """
 
 from __future__ import annotations
@@ -17,9 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PROFILE_COLUMNS = ["table_name", "column_name", "row_count", "null_count", "distinct_count", "mean", "stddev", "median"]
-SKETCH_RSD = 0.025  # relative standard deviation of the distinct-count sketch (5% at ~95%)
+SKETCH_RSD = 0.02  # relative standard deviation of the grouped distinct-count sketch
+COARSE_RSD = 0.05  # sketch used only to size the hash sample
+SAMPLE_VALUES = 20_000  # distinct values kept per column by the hash sample
 QUANTILE_ACCURACY = 10_000  # rank error of percentile_approx is 1/accuracy of the count
-EXACT_BELOW = 1000  # sketch estimates under this are replaced by exact counts
+EXACT_BELOW = 1000  # grouped sketch estimates under this are replaced by exact counts
+_HASH_BITS = 53
 
 
 def _numeric(dt: T.DataType) -> bool:
@@ -45,7 +52,7 @@ def profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None
         if exact:
             aggs.append(F.count_distinct(F.col(c)).alias(f"_dis{i}"))
         else:
-            aggs.append(F.approx_count_distinct(F.col(c), SKETCH_RSD).alias(f"_dis{i}"))
+            aggs.append(F.approx_count_distinct(F.col(c), COARSE_RSD).alias(f"_dis{i}"))
         if _numeric(types[c]):
             v = _clean_number(c, types[c])
             aggs.append(F.avg(v).alias(f"_avg{i}"))
@@ -58,7 +65,7 @@ def profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None
     stats = df.agg(*aggs).first()
     values = stats.asDict()
     if not exact:
-        values.update(_exact_small_counts(df, values, columns))
+        values.update(_sampled_distinct_counts(df, values, columns))
     rows = []
     for i, c in enumerate(columns):
         num = _numeric(types[c])
@@ -95,12 +102,24 @@ def _float(v):
     return None if v is None else float(v)
 
 
-def _exact_small_counts(df: DataFrame, values: dict, columns: Sequence[str]) -> dict:
-    small = [i for i in range(len(columns)) if values[f"_dis{i}"] is not None and values[f"_dis{i}"] < EXACT_BELOW]
-    if not small:
-        return {}
-    exact = df.agg(*[F.count_distinct(F.col(columns[i])).alias(f"_dis{i}") for i in small]).first()
-    return exact.asDict()
+def _hash_fraction(c: str) -> Column:
+    """A value's hash as a fraction in [0, 1)."""
+    return F.xxhash64(F.col(c)).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)).cast("double") / F.lit(float(1 << _HASH_BITS))
+
+
+def _sampled_distinct_counts(df: DataFrame, values: dict, columns: Sequence[str]) -> dict:
+    fractions = {}
+    for i, _ in enumerate(columns):
+        est = values[f"_dis{i}"] or 0
+        fractions[i] = min(1.0, SAMPLE_VALUES / max(est * 0.8, 1.0))
+    aggs = [
+        F.count_distinct(F.when(_hash_fraction(c) < F.lit(fractions[i]), F.col(c)) if fractions[i] < 1.0 else F.col(c)).alias(
+            f"_dis{i}"
+        )
+        for i, c in enumerate(columns)
+    ]
+    kept = df.agg(*aggs).first().asDict()
+    return {k: int(round(v / fractions[int(k[4:])])) for k, v in kept.items()}
 
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], column: str, rows_name: str = "rows", name: str = "distinct") -> DataFrame:

@@ -332,7 +332,12 @@ MIN_HISTORY = 5
 
 
 def amount_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """How unusual each fact amount is for its account.
+    """Every fact transaction scored for how unusual its amount is for its account."""
+    return anomaly_scores(Lakehouse(spark, root).fact)
+
+
+def anomaly_scores(fact: DataFrame, hot_share: float = 0.01) -> DataFrame:
+    """How unusual each amount is for its account.
 
     Amounts are compared on a log scale against the account's other
     transactions (leave-one-out): from per-account counts, sums and sums of
@@ -345,24 +350,26 @@ def amount_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """
     from ledgerline.operators.joins import enrich, hot_keys
 
-    fact = Lakehouse(spark, root).fact.select("txn_id", "account_id", "amount").where(F.col("account_id").isNotNull())
+    rows = fact.select("txn_id", "account_id", "amount").where(
+        F.col("account_id").isNotNull() & (F.col("amount") > 0)
+    )
     x = F.ln(F.col("amount").cast("double"))
-    stats = fact.groupBy("account_id").agg(
+    stats = rows.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_s1"), F.sum(x * x).alias("_s2")
     )
-    hot = hot_keys(fact.select("account_id"), "account_id")
-    rows = enrich(fact.withColumn("_x", x), stats, "account_id", ["_n", "_s1", "_s2"], hot=hot)
+    hot = hot_keys(rows.select("account_id"), "account_id", hot_share)
+    scored = enrich(rows.withColumn("_x", x), stats, "account_id", ["_n", "_s1", "_s2"], hot=hot)
     m = F.col("_n") - 1
     mean = (F.col("_s1") - F.col("_x")) / m
     var = (F.col("_s2") - F.col("_x") * F.col("_x") - m * mean * mean) / (m - 1)
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
     z = F.when((m >= MIN_HISTORY) & (sd > 0), (F.col("_x") - mean) / sd)
-    return rows.select(
+    return scored.select(
         "txn_id",
         "account_id",
         "amount",
         m.cast("bigint").alias("history_count"),
-        F.exp(mean).alias("typical_amount"),
+        F.when(m >= 1, F.exp(mean)).alias("typical_amount"),
         z.alias("z_score"),
         F.coalesce(F.abs(z) >= F.lit(ANOMALY_Z), F.lit(False)).alias("is_anomaly"),
     )
