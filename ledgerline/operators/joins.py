@@ -62,6 +62,32 @@ def enrich(
     return hot_rows.unionByName(cold_rows)
 
 
+def enrich_all(
+    df: DataFrame,
+    lookups: Sequence[tuple[DataFrame, Sequence[str]]],
+    on: str,
+    hot: Sequence | None = None,
+) -> DataFrame:
+    """Left join ``df`` to several dimensions keyed on the same column.
+
+    With ``hot`` keys the rows are split once: hot rows meet broadcasts of the
+    hot keys' dimension rows, the rest meet each dimension through shuffle
+    joins that all partition on ``on``, so the fact side is shuffled once.
+    """
+    rights = [dim.select(on, *[c for c in cols if c != on]) for dim, cols in lookups]
+    if not hot:
+        out = df
+        for right in rights:
+            out = out.join(right, on=on, how="left")
+        return out
+    is_hot = F.coalesce(F.col(on).isin(list(hot)), F.lit(False))
+    hot_rows, cold_rows = df.where(is_hot), df.where(~is_hot)
+    for right in rights:
+        hot_rows = hot_rows.join(F.broadcast(right.where(is_hot)), on=on, how="left")
+        cold_rows = cold_rows.join(right.where(~is_hot), on=on, how="left")
+    return hot_rows.unionByName(cold_rows)
+
+
 def join_current(fact: DataFrame, dim: DataFrame, keys: Sequence[str], flag: str = "is_current") -> DataFrame:
     """Inner join to the current versions of a type-2 dimension; facts
     without one drop out."""

@@ -39,10 +39,21 @@ def with_reasons(df: DataFrame, rules: Mapping[str, Column], into: str = REASONS
 
 def split(df: DataFrame, rules: Mapping[str, Column], into: str = REASONS) -> tuple[DataFrame, DataFrame]:
     """Split ``df`` into ``(valid, rejected)``. Rejected rows keep every input
-    column and gain ``into``, the array of broken rules in the order given."""
-    tagged = with_reasons(df, rules, into)
-    valid = tagged.where(F.size(into) == 0).drop(into)
-    rejected = tagged.where(F.size(into) > 0)
+    column and gain ``into``, the array of broken rules in the order given.
+
+    The valid side is a plain conjunction of the negated rules, so simple
+    rules (a required key) reach the Parquet scan as pushed filters.
+    """
+    broken = [F.coalesce(cond, F.lit(True)) for cond in rules.values()]
+    if not broken:
+        return df, with_reasons(df.limit(0), rules, into)
+    ok = ~broken[0]
+    any_broken = broken[0]
+    for b in broken[1:]:
+        ok = ok & ~b
+        any_broken = any_broken | b
+    valid = df.where(ok)
+    rejected = with_reasons(df.where(any_broken), rules, into)
     return valid, rejected
 
 

@@ -27,7 +27,7 @@ from ledgerline.functions.parse import (
 from ledgerline.functions.text import clean_phone, map_values, strip_chars
 from ledgerline.operators.dedup import first_per_key
 from ledgerline.operators.history import assign_keys, scd2
-from ledgerline.operators.joins import enrich, hot_keys
+from ledgerline.operators.joins import enrich_all, hot_keys
 from ledgerline.operators.merge import insert_new
 from ledgerline.operators.rules import REASONS, positive, split
 
@@ -285,8 +285,12 @@ def fact_transaction(
     cards = card_per_account(bronze_cards, fan_out)
     if hot is None:
         hot = hot_keys(valid.select("account_id"), "account_id", hot_share) if hot_share else []
-    enriched = enrich(valid, accounts, "account_id", ["customer_id", "balance", "credit_limit"], hot=hot)
-    enriched = enrich(enriched, cards, "account_id", ["card_id", "card_limit_used", "card_limit"], hot=hot)
+    enriched = enrich_all(
+        valid,
+        [(accounts, ["customer_id", "balance", "credit_limit"]), (cards, ["card_id", "card_limit_used", "card_limit"])],
+        "account_id",
+        hot=hot,
+    )
     fact = enriched.select(
         "txn_id",
         "customer_id",
