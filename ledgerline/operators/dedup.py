@@ -44,16 +44,23 @@ def first_per_key(
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    fields: list[Column] = []
     specs: list[Column] = [_order_field(s) for s in order_by]
-    if tie_break_rest:
-        specs += [F.col(c) for c in rest]
+    fields: list[Column] = []
     for i, expr in enumerate(specs):
         fields.append(expr.isNull().alias(f"n{i}"))
         fields.append(expr.alias(f"v{i}"))
-    packed = F.struct(*fields, F.struct(*[F.col(c) for c in rest]).alias("row"))
-    out = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return out.select(*[F.col(k) for k in keys], *[F.col(f"_first.row.{c}").alias(c) for c in rest]).select(*df.columns)
+    if tie_break_rest:
+        # The remaining columns both break ties and carry the row, so the
+        # struct holds each value once.
+        for c in rest:
+            fields.append(F.col(c).isNull().alias(f"_null_{c}"))
+            fields.append(F.col(c).alias(c))
+        payload = [F.col(f"_first.{c}").alias(c) for c in rest]
+    else:
+        fields.append(F.struct(*[F.col(c) for c in rest]).alias("_row"))
+        payload = [F.col(f"_first._row.{c}").alias(c) for c in rest]
+    out = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
+    return out.select(*[F.col(k) for k in keys], *payload).select(*df.columns)
 
 
 def dedup(df: DataFrame, keys: Sequence[str], order_by: Sequence[Order] = ()) -> DataFrame:
