@@ -42,6 +42,7 @@ def top_k_by_value(
     name: str = "rn",
     descending: bool = True,
     broadcast_rows: int = 100_000,
+    weight: str | None = None,
 ) -> DataFrame:
     """Every row of ``df`` whose SQL ``rank()`` by ``value`` within ``keys``
     is at most ``k`` (ties share a rank, the next rank skips; NULLs last),
@@ -53,13 +54,15 @@ def top_k_by_value(
     ``k`` distinct values of each group can hold a rank of ``k`` or less,
     and a row's rank is one plus the number of rows with a better value.
     The few winning (group, value) pairs are then joined back to the rows,
-    which stay spread over all tasks.
+    which stay spread over all tasks. With ``weight``, each row stands for
+    that many rows (a pre-aggregated input).
     """
     from ledgerline.operators.joins import broadcast_if_small
 
     keys = list(keys)
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    counted = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    hist = df.groupBy(*keys, value).agg(counted.alias("_n"))
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
     firsts = hist.withColumn("_pos", F.row_number().over(group.orderBy(order))).where(F.col("_pos") <= F.lit(k))
     before = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -29,16 +29,19 @@ def weekend_spend(fact: DataFrame, customers: DataFrame, calendar: DataFrame) ->
 
     Facts join the current customer versions (facts without one drop out)
     and the calendar (dates outside it give a NULL flag, labelled weekday).
-    Customers sharing a name merge. The calendar is one row per day of a
-    bounded range, so it is broadcast.
+    Customers sharing a name merge. Amounts are first summed per customer
+    and day, so a customer who pays a large share of all transactions meets
+    the customer table as a few rows; the calendar is one row per day of a
+    bounded range and is broadcast.
     """
+    per_day = fact.groupBy("customer_id", "date_sk").agg(F.sum("amount").alias("_amount"))
     current = customers.select("customer_id", "name", "is_current")
-    joined = join_current(fact.select("customer_id", "date_sk", "amount"), current, ["customer_id"])
+    joined = join_current(per_day, current, ["customer_id"])
     cal = F.broadcast(calendar.select("date_sk", "is_weekend"))
     with_days = joined.join(cal, "date_sk", "left")
     return (
         with_days.groupBy("name", "is_weekend")
-        .agg(F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
+        .agg(F.sum("_amount").cast("decimal(28,2)").alias("total_amount"))
         .withColumn(
             "day_label",
             F.when(F.col("is_weekend"), F.lit(WEEKEND_LABEL)).otherwise(F.lit(WEEKDAY_LABEL)),
@@ -51,16 +54,25 @@ def top_card_limits(fact: DataFrame, cards: DataFrame, k: int = 2, per_card: boo
     ranked by limit within brand, numerically descending, NULLs last; ranks
     ``1..k`` kept, ties included, so a busy card repeats at transaction grain.
 
-    Brands are few and a top limit can be shared by many cards, so the rank
-    is computed from per-limit counts (``top_k_by_value``) rather than by
-    sorting each brand in one task.
+    Fact rows are first counted per card (a partial aggregation, so a busy
+    card travels as a few rows), active cards are ranked from per-limit
+    counts within brand (``top_k_by_value``), and only the winning cards go
+    back to the fact, which is filtered against them without moving it.
     """
+    from ledgerline.operators.joins import broadcast_if_small
+
+    per_card_rows = (
+        fact.where(F.col("card_id").isNotNull())
+        .groupBy("card_id")
+        .agg(F.max("card_limit").alias("card_limit"), F.count(F.lit(1)).alias("_rows"))
+    )
     active = cards.where(F.col("card_status") == F.lit(ACTIVE_CARD)).select("card_id", "brand")
-    rows = fact.select("card_id", "card_limit").where(F.col("card_id").isNotNull()).join(active, "card_id", "inner")
+    ranked_cards = per_card_rows.join(active, "card_id", "inner")
     if per_card:
-        rows = rows.groupBy("card_id", "brand").agg(F.max("card_limit").alias("card_limit"))
-        return top_k_by_value(rows, ["brand"], "card_limit", k, "rn").select("brand", "card_id", "card_limit", "rn")
-    return top_k_by_value(rows, ["brand"], "card_limit", k, "rn").select("brand", "card_limit", "rn")
+        return top_k_by_value(ranked_cards, ["brand"], "card_limit", k, "rn").select("brand", "card_id", "card_limit", "rn")
+    winners = top_k_by_value(ranked_cards, ["brand"], "card_limit", k, "rn", weight="_rows").select("card_id", "brand", "rn")
+    rows = fact.select("card_id", "card_limit").join(broadcast_if_small(winners, 100_000), "card_id", "inner")
+    return rows.select("brand", "card_limit", "rn")
 
 
 def city_activity_from_records(records: DataFrame) -> DataFrame:

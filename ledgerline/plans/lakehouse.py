@@ -109,6 +109,14 @@ class Lakehouse:
         raw feed's account column (a bounded list)."""
         return hot_keys(self.feeds.txns.select("account_id"), "account_id", HOT_SHARE)
 
+    @cached_property
+    def hot_cards(self) -> list:
+        """Card ids the fact attributes to hot accounts (each account has one)."""
+        if not self.hot_accounts:
+            return []
+        picks = S.card_per_account(self.bronze_cards).where(F.col("account_id").isin(list(self.hot_accounts)))
+        return [r["card_id"] for r in picks.select("card_id").collect() if r["card_id"] is not None]
+
     @cached_property
     def _fact(self) -> tuple[DataFrame, DataFrame]:
         return S.fact_transaction(self.bronze_txns, self.bronze_accounts, self.bronze_cards, hot=self.hot_accounts)

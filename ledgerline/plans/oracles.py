@@ -1,16 +1,183 @@
 """Reference SQL (DuckDB dialect) for jobs whose result SQL can state.
 
 Each ``.sql`` file in ``ledgerline/plans/sql`` is named after the job it
-checks and reads the raw feed tables as views of the same names. Tests run
-the job on Spark and the SQL on DuckDB over the same files and compare.
+checks and reads the raw feed tables as views of the same names. Reports are
+written over the silver tables, which are spliced in as subqueries from
+those files (``{fact}``, ``{dim_customer}``, ``{dim_account}``,
+``{dim_card}``). Tests run each job on Spark and its SQL on DuckDB over the
+same files and compare the rows.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# The fact's date as a date: key 1 is 2024-01-01.
+_TXN_DATE = "(DATE '2024-01-01' + CAST(date_sk - 1 AS INTEGER))"
 
-def all_sql() -> dict[str, str]:
+REPORT_SQL = {
+    "report_weekend_spend": """
+        SELECT c.name, d.is_weekend, CAST(sum(f.amount) AS DECIMAL(28,2)) AS total_amount,
+               CASE WHEN d.is_weekend THEN 'weekend' ELSE 'weekday' END AS day_label
+        FROM {fact} f
+        JOIN (SELECT * FROM {dim_customer} WHERE is_current) c ON c.customer_id = f.customer_id
+        LEFT JOIN (SELECT CAST(datediff('day', DATE '2024-01-01', d) + 1 AS INTEGER) AS date_sk, isodow(d) >= 6 AS is_weekend
+                   FROM (SELECT unnest(range(DATE '2024-01-01', DATE '2025-01-01', INTERVAL 1 DAY))::DATE AS d)) d
+               ON d.date_sk = f.date_sk
+        GROUP BY c.name, d.is_weekend
+    """,
+    "report_top_card_limits": """
+        SELECT brand, card_limit, rn FROM (
+            SELECT c.brand, f.card_limit,
+                   CAST(rank() OVER (PARTITION BY c.brand ORDER BY f.card_limit DESC NULLS LAST) AS INTEGER) AS rn
+            FROM {fact} f JOIN {dim_card} c ON c.card_id = f.card_id AND c.card_status = 'ATIVO'
+        ) WHERE rn <= 2
+    """,
+    "top_card_limits_per_card": """
+        SELECT brand, card_id, card_limit, rn FROM (
+            SELECT brand, card_id, card_limit,
+                   CAST(rank() OVER (PARTITION BY brand ORDER BY card_limit DESC NULLS LAST) AS INTEGER) AS rn
+            FROM (SELECT DISTINCT c.brand, f.card_id, f.card_limit
+                  FROM {fact} f JOIN {dim_card} c ON c.card_id = f.card_id AND c.card_status = 'ATIVO')
+        ) WHERE rn <= 2
+    """,
+    "income_band_spend": """
+        SELECT band, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers, CAST(count(*) AS BIGINT) AS txn_count,
+               CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+        FROM (
+            SELECT f.customer_id, f.amount,
+                   CASE WHEN c.monthly_income IS NULL THEN 'unknown' WHEN c.monthly_income < 1000 THEN 'under_1000'
+                        WHEN c.monthly_income < 3000 THEN '1000_2999' WHEN c.monthly_income < 10000 THEN '3000_9999'
+                        ELSE 'over_10000' END AS band
+            FROM {fact} f JOIN (SELECT * FROM {dim_customer} WHERE is_current) c ON c.customer_id = f.customer_id
+            WHERE f.txn_status = 'CONCLUIDA'
+        ) GROUP BY band
+    """,
+    "closed_account_activity": f"""
+        SELECT f.txn_id, f.account_id, a.closed_on, {_TXN_DATE} AS txn_date, f.txn_status, f.amount
+        FROM {{fact}} f JOIN {{dim_account}} a ON a.account_id = f.account_id
+        WHERE f.date_sk IS NOT NULL AND a.closed_on IS NOT NULL AND a.closed_on < {_TXN_DATE}
+    """,
+    "transactions_after_card_expiry": f"""
+        SELECT f.txn_id, f.card_id, c.expires_on, {_TXN_DATE} AS txn_date, f.amount
+        FROM {{fact}} f JOIN {{dim_card}} c ON c.card_id = f.card_id
+        WHERE f.date_sk IS NOT NULL AND c.expires_on IS NOT NULL AND c.expires_on < {_TXN_DATE}
+    """,
+    "daily_account_spend": f"""
+        SELECT account_id, {_TXN_DATE} AS txn_date, CAST(count(*) AS BIGINT) AS txn_count,
+               CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+        FROM {{fact}} WHERE txn_status = 'CONCLUIDA' AND date_sk IS NOT NULL
+        GROUP BY account_id, date_sk
+    """,
+    "monthly_customer_spend": f"""
+        SELECT customer_id, strftime({_TXN_DATE}, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS txn_count,
+               CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount, CAST(count(DISTINCT account_id) AS BIGINT) AS accounts
+        FROM {{fact}} WHERE txn_status = 'CONCLUIDA' AND date_sk IS NOT NULL AND customer_id IS NOT NULL
+        GROUP BY 1, 2
+    """,
+    "spend_by_channel_status": """
+        SELECT channel, txn_status, CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+               CAST(sum(amount) AS DOUBLE) / count(*) AS mean_amount
+        FROM {fact} GROUP BY channel, txn_status
+    """,
+    "category_spend_share": """
+        SELECT category, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+               CAST(sum(amount) AS DOUBLE) / CAST(sum(sum(amount)) OVER () AS DOUBLE) AS share
+        FROM {fact} WHERE txn_status = 'CONCLUIDA' GROUP BY category
+    """,
+    "error_rate_by_channel": """
+        SELECT channel, CAST(count(*) AS BIGINT) AS txn_count,
+               CAST(count(*) FILTER (WHERE txn_status = 'ERRO') AS BIGINT) AS error_count,
+               CAST(count(*) FILTER (WHERE txn_status = 'ERRO') AS DOUBLE) / count(*) AS error_rate
+        FROM {fact} GROUP BY channel
+    """,
+    "daily_totals": f"""
+        SELECT {_TXN_DATE} AS txn_date, CAST(count(*) AS BIGINT) AS txn_count,
+               CAST(count(*) FILTER (WHERE txn_status = 'CONCLUIDA') AS BIGINT) AS completed_count,
+               CAST(coalesce(sum(amount) FILTER (WHERE txn_status = 'CONCLUIDA'), 0) AS DECIMAL(28,2)) AS completed_amount,
+               CAST(count(DISTINCT account_id) AS BIGINT) AS accounts
+        FROM {{fact}} WHERE date_sk IS NOT NULL GROUP BY date_sk
+    """,
+    "transfer_pair_totals": """
+        SELECT account_id, dest_account_id, CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+        FROM {fact} WHERE txn_status = 'CONCLUIDA' AND dest_account_id IS NOT NULL GROUP BY 1, 2
+    """,
+    "transfer_destinations": """
+        SELECT txn_type,
+               CASE WHEN dest_account_id = account_id THEN 'self'
+                    WHEN dest_account_id IN (SELECT account_id FROM {dim_account}) THEN 'internal' ELSE 'external' END AS destination,
+               CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+        FROM {fact} WHERE txn_status = 'CONCLUIDA' AND dest_account_id IS NOT NULL GROUP BY 1, 2
+    """,
+    "busiest_accounts_top10": """
+        SELECT * FROM (
+            SELECT account_id, CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+                   CAST(rank() OVER (ORDER BY count(*) DESC) AS INTEGER) AS rnk
+            FROM {fact} WHERE txn_status = 'CONCLUIDA' GROUP BY account_id
+        ) WHERE rnk <= 10
+    """,
+    "city_type_amount_top3": """
+        SELECT * FROM (
+            SELECT txn_city, txn_type, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+                   CAST(rank() OVER (PARTITION BY txn_city ORDER BY sum(amount) DESC) AS INTEGER) AS rnk
+            FROM {fact} WHERE txn_status = 'CONCLUIDA' AND txn_city IS NOT NULL AND txn_type IS NOT NULL
+            GROUP BY txn_city, txn_type
+        ) WHERE rnk <= 3
+    """,
+    "dormant_accounts": """
+        SELECT account_id, account_type, opened_on FROM {dim_account}
+        WHERE account_status = 'ATIVA'
+          AND account_id NOT IN (SELECT account_id FROM {fact} WHERE account_id IS NOT NULL)
+    """,
+    "card_expiry_by_month": """
+        SELECT strftime(expires_on, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS cards,
+               CAST(count(*) FILTER (WHERE is_international) AS BIGINT) AS international
+        FROM {dim_card} WHERE card_status = 'ATIVO' AND expires_on IS NOT NULL GROUP BY 1
+    """,
+    "customer_version_history": """
+        SELECT customer_id, CAST(count(*) AS BIGINT) AS versions, min(customer_sk) AS first_sk,
+               max(customer_sk) FILTER (WHERE is_current) AS current_sk, max(closed_at) AS last_closed_at,
+               max(city) FILTER (WHERE is_current) AS current_city
+        FROM {dim_customer} GROUP BY customer_id
+    """,
+    "customers_without_accounts": """
+        SELECT customer_id, name, city FROM {dim_customer}
+        WHERE is_current AND customer_id NOT IN (SELECT customer_id FROM account_feed WHERE account_id IS NOT NULL AND customer_id IS NOT NULL)
+    """,
+    "check_references": """
+        SELECT 'customer_id' AS child_column, 'dim_customer' AS parent_table,
+               CAST(count(customer_id) AS BIGINT) AS row_count,
+               CAST(count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM {dim_customer})) AS BIGINT) AS orphan_count,
+               count(*) FILTER (WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM {dim_customer})) = 0 AS success
+        FROM {fact}
+        UNION ALL
+        SELECT 'account_id', 'dim_account', CAST(count(account_id) AS BIGINT),
+               CAST(count(*) FILTER (WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM {dim_account})) AS BIGINT),
+               count(*) FILTER (WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM {dim_account})) = 0
+        FROM {fact}
+        UNION ALL
+        SELECT 'card_id', 'dim_card', CAST(count(card_id) AS BIGINT),
+               CAST(count(*) FILTER (WHERE card_id IS NOT NULL AND card_id NOT IN (SELECT card_id FROM {dim_card})) AS BIGINT),
+               count(*) FILTER (WHERE card_id IS NOT NULL AND card_id NOT IN (SELECT card_id FROM {dim_card})) = 0
+        FROM {fact}
+        UNION ALL
+        SELECT 'date_sk', 'dim_date', CAST(count(date_sk) AS BIGINT),
+               CAST(count(*) FILTER (WHERE date_sk IS NOT NULL AND NOT date_sk BETWEEN 1 AND 366) AS BIGINT),
+               count(*) FILTER (WHERE date_sk IS NOT NULL AND NOT date_sk BETWEEN 1 AND 366) = 0
+        FROM {fact}
+    """,
+}
+
+# Which file provides each silver table spliced into the reports.
+_SILVER = {
+    "fact": "fact_transaction",
+    "dim_customer": "dim_customer_scd2",
+    "dim_account": "dim_account",
+    "dim_card": "dim_card",
+}
+
+
+def _files() -> dict[str, str]:
     folder = resources.files("ledgerline.plans") / "sql"
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
@@ -19,5 +186,18 @@ def all_sql() -> dict[str, str]:
     return out
 
 
+def all_sql() -> dict[str, str]:
+    files = _files()
+    subqueries = {k: f"({_strip_comments(files[v])})" for k, v in _SILVER.items()}
+    out = dict(files)
+    for name, template in REPORT_SQL.items():
+        out[name] = template.format(**subqueries)
+    return out
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
+
+
 def sql_for(name: str) -> str:
     return all_sql()[name]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import date_from_key
-from ledgerline.operators.joins import join_current
+from ledgerline.operators.joins import enrich, join_current
 from ledgerline.operators.profiling import approx_distinct_by
 from ledgerline.operators.ranking import top_k_by_value
 from ledgerline.plans import gold as G
@@ -127,8 +127,8 @@ def city_type_amount_top3(spark: SparkSession, root: str) -> DataFrame:
 def closed_account_activity(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
     closed = lh.dim_account.where(F.col("closed_on").isNotNull()).select("account_id", "closed_on")
-    fact = _dated(lh.fact)
-    return fact.join(closed, "account_id", "inner").where(F.col("closed_on") < F.col("txn_date")).select(
+    fact = enrich(_dated(lh.fact), closed, "account_id", ["closed_on"], hot=lh.hot_accounts)
+    return fact.where(F.col("closed_on") < F.col("txn_date")).select(
         "txn_id", "account_id", "closed_on", "txn_date", "txn_status", "amount"
     )
 
@@ -199,7 +199,11 @@ def error_rate_by_channel(spark: SparkSession, root: str) -> DataFrame:
 def income_band_spend(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
     current = lh.dim_customer.select("customer_id", "monthly_income", "is_current")
-    joined = join_current(lh.completed_fact().select("customer_id", "amount"), current, ["customer_id"])
+    # Summed per customer first, so each customer meets the dimension once.
+    per_customer = lh.completed_fact().groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")
+    )
+    joined = join_current(per_customer, current, ["customer_id"])
     inc = F.col("monthly_income")
     band = (
         F.when(inc.isNull(), F.lit("unknown"))
@@ -210,8 +214,8 @@ def income_band_spend(spark: SparkSession, root: str) -> DataFrame:
     )
     return joined.withColumn("band", band).groupBy("band").agg(
         F.count_distinct("customer_id").cast("bigint").alias("customers"),
-        _count().alias("txn_count"),
-        _total().alias("total_amount"),
+        F.sum("_n").cast("bigint").alias("txn_count"),
+        F.sum("_amount").cast(TOTAL).alias("total_amount"),
     )
 
 
@@ -278,7 +282,8 @@ def transactions_after_card_expiry(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
     cards = lh.dim_card.where(F.col("expires_on").isNotNull()).select("card_id", "expires_on")
     fact = _dated(lh.fact).where(F.col("card_id").isNotNull())
-    return fact.join(cards, "card_id", "inner").where(F.col("expires_on") < F.col("txn_date")).select(
+    fact = enrich(fact, cards, "card_id", ["expires_on"], hot=lh.hot_cards)
+    return fact.where(F.col("expires_on") < F.col("txn_date")).select(
         "txn_id", "card_id", "expires_on", "txn_date", "amount"
     )
 
