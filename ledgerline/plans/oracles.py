@@ -4,7 +4,7 @@ Each ``.sql`` file in ``ledgerline/plans/sql`` is named after the job it
 checks and reads the raw feed tables as views of the same names. Reports are
 written over the silver tables, which are spliced in as subqueries from
 those files (``{fact}``, ``{dim_customer}``, ``{dim_account}``,
-``{dim_card}``). Tests run each job on Spark and its SQL on DuckDB over the
+``{dim_card}``, ``{bronze_accounts}``). Tests run each job on Spark and its SQL on DuckDB over the
 same files and compare the rows.
 """
 
@@ -142,7 +142,7 @@ REPORT_SQL = {
     """,
     "customers_without_accounts": """
         SELECT customer_id, name, city FROM {dim_customer}
-        WHERE is_current AND customer_id NOT IN (SELECT customer_id FROM account_feed WHERE account_id IS NOT NULL AND customer_id IS NOT NULL)
+        WHERE is_current AND customer_id NOT IN (SELECT customer_id FROM {bronze_accounts} WHERE customer_id IS NOT NULL)
     """,
     "check_references": """
         SELECT 'customer_id' AS child_column, 'dim_customer' AS parent_table,
@@ -174,6 +174,7 @@ _SILVER = {
     "dim_customer": "dim_customer_scd2",
     "dim_account": "dim_account",
     "dim_card": "dim_card",
+    "bronze_accounts": "bronze_accounts",
 }
 
 
