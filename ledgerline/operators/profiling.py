@@ -57,15 +57,17 @@ def profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None
             v = _clean_number(c, types[c])
             aggs.append(F.avg(v).alias(f"_avg{i}"))
             aggs.append(F.stddev_samp(v).alias(f"_std{i}"))
-            if exact:
-                aggs.append(F.median(v).cast("double").alias(f"_med{i}"))
-            else:
+            if not exact:
                 aggs.append(F.percentile_approx(v, 0.5, QUANTILE_ACCURACY).cast("double").alias(f"_med{i}"))
     # One aggregation pass; the result is a single row of metrics.
     stats = df.agg(*aggs).first()
     values = stats.asDict()
     if not exact:
         values.update(_sampled_distinct_counts(df, values, columns))
+    else:
+        numeric = [(i, c) for i, c in enumerate(columns) if _numeric(types[c])]
+        medians = exact_medians(df, {c: _clean_number(c, types[c]) for _, c in numeric})
+        values.update({f"_med{i}": medians.get(c) for i, c in numeric})
     rows = []
     for i, c in enumerate(columns):
         num = _numeric(types[c])
@@ -102,6 +104,62 @@ def _float(v):
     return None if v is None else float(v)
 
 
+def exact_medians(df: DataFrame, columns: dict[str, Column], partitions: int | None = None) -> dict[str, float | None]:
+    """Exact medians (mean of the two middle values for an even count) of
+    several numeric columns, without gathering any column in one task.
+
+    Values are unpivoted to ``(column, value)`` and counted per distinct
+    pair (a partial aggregation). The counts are range-partitioned on
+    ``(column, value)``; the per-partition totals (one row per partition and
+    column) give each partition's starting rank, and a running sum inside
+    each partition places every distinct value on its rank interval. Only
+    the values covering the two middle ranks come back.
+    """
+    from pyspark.sql import Window
+
+    from ledgerline.session import materialize
+
+    if not columns:
+        return {}
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cells = F.array(*[F.struct(F.lit(name).alias("c"), col.cast("double").alias("v")) for name, col in columns.items()])
+    pairs = df.select(F.inline(cells)).where(F.col("v").isNotNull())
+    hist = pairs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = materialize(hist.repartitionByRange(n, "c", "v").withColumn("_part", F.spark_partition_id()))
+    sizes = ranged.groupBy("_part", "c").agg(F.sum("_n").alias("_s")).collect()
+    totals: dict[str, int] = {}
+    for r in sizes:
+        totals[r["c"]] = totals.get(r["c"], 0) + int(r["_s"])
+    offsets, running = [], {}
+    for r in sorted(sizes, key=lambda r: (r["c"], r["_part"])):
+        offsets.append((r["_part"], r["c"], running.get(r["c"], 0)))
+        running[r["c"]] = running.get(r["c"], 0) + int(r["_s"])
+    wanted = []
+    for c, total in totals.items():
+        wanted += [(c, (total - 1) // 2), (c, total // 2)]
+    off_schema = T.StructType(
+        [T.StructField("_part", T.IntegerType()), T.StructField("c", T.StringType()), T.StructField("_off", T.LongType())]
+    )
+    want_schema = T.StructType([T.StructField("c", T.StringType()), T.StructField("_rank", T.LongType())])
+    # Both small tables have one row per (partition, column) or two per column.
+    off_df = F.broadcast(spark.createDataFrame(offsets, off_schema))
+    want_df = F.broadcast(spark.createDataFrame(wanted, want_schema))
+    w = Window.partitionBy("_part", "c").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = ranged.withColumn("_cum", F.sum("_n").over(w)).join(off_df, ["_part", "c"])
+    placed = placed.withColumn("_end", F.col("_off") + F.col("_cum") - 1).withColumn("_start", F.col("_end") - F.col("_n") + 1)
+    hits = placed.join(want_df, "c").where((F.col("_rank") >= F.col("_start")) & (F.col("_rank") <= F.col("_end")))
+    found: dict[str, list[float]] = {}
+    for r in hits.select("c", "_rank", "v").collect():
+        found.setdefault(r["c"], []).append((r["_rank"], r["v"]))
+    out: dict[str, float | None] = {c: None for c in columns}
+    for c, vals in found.items():
+        by_rank = dict(vals)
+        lo, hi = (totals[c] - 1) // 2, totals[c] // 2
+        out[c] = (by_rank[lo] + by_rank[hi]) / 2.0
+    return out
+
+
 def _hash_fraction(c: str) -> Column:
     """A value's hash as a fraction in [0, 1)."""
     return F.xxhash64(F.col(c)).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)).cast("double") / F.lit(float(1 << _HASH_BITS))

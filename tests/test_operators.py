@@ -181,3 +181,19 @@ def test_nan_is_not_positive(spark):
     valid, rejected = split(df, positive("v"))
     assert [r.v for r in valid.collect()] == [1.5]
     assert math.isnan(rejected.first().v)
+
+
+def test_exact_medians_match_python(spark):
+    import statistics
+
+    from ledgerline.operators.profiling import exact_medians
+
+    rnd = random.Random(9)
+    rows = [(rnd.choice([None, rnd.randint(0, 40)]), rnd.choice([None, float("nan"), rnd.random()])) for _ in range(501)]
+    df = spark.createDataFrame(rows, "a long, b double")
+    got = exact_medians(df, {"a": F.col("a"), "b": F.when(~F.isnan("b"), F.col("b")), "empty": F.lit(None).cast("double")}, partitions=4)
+    a = [r[0] for r in rows if r[0] is not None]
+    b = [r[1] for r in rows if r[1] is not None and not math.isnan(r[1])]
+    assert got["a"] == statistics.median(a)
+    assert abs(got["b"] - statistics.median(b)) < 1e-12
+    assert got["empty"] is None
