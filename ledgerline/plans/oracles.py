@@ -168,6 +168,298 @@ REPORT_SQL = {
     """,
 }
 
+AUDIT_SQL = {
+    "transaction_dedup_audit": """
+        WITH t AS (SELECT * FROM txn_feed WHERE txn_id IS NOT NULL)
+        SELECT txn_id, CAST(count(*) AS BIGINT) AS copies,
+               CAST(count(DISTINCT (account_id, txn_type, amount, txn_time, description, category, txn_status, channel,
+                                    dest_account_id, txn_city)) AS BIGINT) AS versions,
+               min(batch_no) AS first_batch, max(batch_no) AS last_batch,
+               min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested
+        FROM t GROUP BY txn_id HAVING count(*) >= 2
+    """,
+    "replayed_transactions": """
+        WITH t AS (SELECT * FROM txn_feed WHERE txn_id IS NOT NULL),
+        firsts AS (SELECT txn_id, min(batch_no) AS b FROM t GROUP BY txn_id),
+        per AS (SELECT batch_no, count(*) AS rows FROM t GROUP BY batch_no),
+        news AS (SELECT b AS batch_no, count(*) AS new_ids FROM firsts GROUP BY b)
+        SELECT per.batch_no, CAST(per.rows AS BIGINT) AS rows, CAST(coalesce(new_ids, 0) AS BIGINT) AS new_ids,
+               CAST(per.rows - coalesce(new_ids, 0) AS BIGINT) AS repeat_rows
+        FROM per LEFT JOIN news USING (batch_no)
+    """,
+    "gender_mapping_audit": """
+        SELECT gender_raw, CAST(count(*) AS BIGINT) AS rows,
+               CASE WHEN gender_raw IN ('M', 'Masculino', 'MASCULINO', 'male') THEN 'M'
+                    WHEN gender_raw IN ('F', 'Feminino', 'female') THEN 'F' ELSE 'N/A' END AS gender
+        FROM customer_feed GROUP BY gender_raw
+    """,
+    "birth_date_parse_audit": """
+        WITH p AS (
+            SELECT regexp_replace(birth_date, '[0-9]', '9', 'g') AS shape,
+                   CASE WHEN regexp_matches(replace(birth_date, '/', '-'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                             THEN TRY_CAST(try_strptime(replace(birth_date, '/', '-'), '%Y-%m-%d') AS DATE)
+                        WHEN regexp_matches(replace(birth_date, '/', '-'), '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+                             THEN TRY_CAST(try_strptime(replace(birth_date, '/', '-'), '%d-%m-%Y') AS DATE) END AS d
+            FROM customer_feed
+        )
+        SELECT shape, CAST(count(*) AS BIGINT) AS rows, CAST(count(d) AS BIGINT) AS parsed_rows,
+               CAST(count(*) - count(d) AS BIGINT) AS null_rows
+        FROM p GROUP BY shape
+    """,
+    "landing_manifest": """
+        SELECT path, regexp_extract(path, '([^/]*)$', 1) AS file_name,
+               CASE WHEN strpos(regexp_extract(path, '([^/]*)$', 1), '.') > 0
+                    THEN regexp_extract(regexp_extract(path, '([^/]*)$', 1), '^(.*)\\.[^.]*$', 1) || '_landing.'
+                         || regexp_extract(regexp_extract(path, '([^/]*)$', 1), '\\.([^.]*)$', 1)
+                    ELSE regexp_extract(path, '([^/]*)$', 1) || '_landing' END AS landing_name,
+               size_bytes
+        FROM lake_files WHERE starts_with(path, 'raw/')
+    """,
+    "lake_inventory": """
+        WITH f AS (
+            SELECT split_part(path, '/', 1) AS layer, split_part(path, '/', 2) AS table_name, size_bytes, modified_at
+            FROM lake_files
+            WHERE len(string_split(path, '/')) >= 3
+              AND split_part(path, '/', 1) IN ('bronze', 'silver', 'quarantine')
+              AND NOT regexp_matches(path, '(^|/)_delta_log(/|$)')
+              AND regexp_extract(path, '([^/]*)$', 1) <> '_SUCCESS'
+              AND size_bytes > 0
+        )
+        SELECT layer || '_' || table_name AS dataset, layer, table_name, CAST(count(*) AS BIGINT) AS file_count,
+               CAST(sum(size_bytes) AS BIGINT) AS total_bytes, max(modified_at) AS last_modified
+        FROM f GROUP BY layer, table_name
+    """,
+    "email_domain_distribution": """
+        SELECT CASE WHEN strpos(email, '@') > 0 THEN regexp_extract(email, '@([^@]*)$', 1) END AS domain,
+               CAST(count(*) AS BIGINT) AS customers,
+               coalesce(bool_and(suffix(email, '@email.com')), false) AS accepted
+        FROM {bronze_customers} GROUP BY 1
+    """,
+    "feed_schema_conformance": """
+        WITH c AS (SELECT * FROM customer_feed), k AS (SELECT * FROM card_feed), a AS (SELECT * FROM account_feed),
+        t AS (SELECT * FROM txn_feed)
+        SELECT 'customer_feed' AS table_name, 'customer_id' AS column_name, CAST(count(*) AS BIGINT) AS row_count,
+               CAST(count(*) - count(customer_id) AS BIGINT) AS null_count,
+               CAST(count(*) FILTER (WHERE NOT regexp_matches(customer_id, '^[+-]?[0-9]+$')) AS BIGINT) AS bad_count FROM c
+        UNION ALL SELECT 'customer_feed', 'credit_score', count(*), count(*) - count(credit_score),
+               count(*) FILTER (WHERE NOT regexp_matches(credit_score, '^[+-]?[0-9]+$')) FROM c
+        UNION ALL SELECT 'customer_feed', 'monthly_income', count(*), count(*) - count(monthly_income),
+               count(*) FILTER (WHERE NOT regexp_matches(monthly_income, '^[+-]?[0-9]+(\\.[0-9]+)?$')) FROM c
+        UNION ALL SELECT 'card_feed', 'card_id', count(*), count(*) - count(card_id),
+               count(*) FILTER (WHERE NOT regexp_matches(card_id, '^[+-]?[0-9]+$')) FROM k
+        UNION ALL SELECT 'card_feed', 'account_id', count(*), count(*) - count(account_id),
+               count(*) FILTER (WHERE NOT regexp_matches(account_id, '^[+-]?[0-9]+$')) FROM k
+        UNION ALL SELECT 'card_feed', 'card_limit', count(*), count(*) - count(card_limit),
+               count(*) FILTER (WHERE NOT regexp_matches(card_limit, '^[+-]?[0-9]+(\\.[0-9]+)?$')) FROM k
+        UNION ALL SELECT 'card_feed', 'card_limit_used', count(*), count(*) - count(card_limit_used),
+               count(*) FILTER (WHERE NOT regexp_matches(card_limit_used, '^[+-]?[0-9]+(\\.[0-9]+)?$')) FROM k
+        UNION ALL SELECT 'card_feed', 'is_international', count(*), count(*) - count(is_international),
+               count(*) FILTER (WHERE lower(trim(is_international)) NOT IN ('true', 'false', 't', 'f', 'yes', 'no', 'y', 'n', '1', '0')) FROM k
+        UNION ALL SELECT 'account_feed', 'opened_on', count(*), count(*) - count(opened_on),
+               count(*) FILTER (WHERE opened_on IS NOT NULL AND NOT (regexp_matches(opened_on, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                                           AND try_strptime(opened_on, '%Y-%m-%d') IS NOT NULL)) FROM a
+        UNION ALL SELECT 'account_feed', 'closed_on', count(*), count(*) - count(closed_on),
+               count(*) FILTER (WHERE closed_on IS NOT NULL AND NOT (regexp_matches(closed_on, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                                           AND try_strptime(closed_on, '%Y-%m-%d') IS NOT NULL)) FROM a
+        UNION ALL SELECT 'txn_feed', 'txn_time', count(*), count(*) - count(txn_time),
+               count(*) FILTER (WHERE txn_time IS NOT NULL AND NOT (regexp_matches(txn_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?$')
+                                           AND try_strptime(substr(txn_time, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL)) FROM t
+    """,
+    "late_arriving_transactions": """
+        WITH t AS (
+            SELECT batch_no, ingested_at,
+                   CASE WHEN regexp_matches(txn_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$')
+                        THEN try_strptime(replace(txn_time, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') END AS ev
+            FROM txn_feed
+        ), d AS (
+            SELECT batch_no, epoch(ingested_at) - epoch(ev) AS delay FROM t
+        )
+        SELECT batch_no, CAST(count(*) AS BIGINT) AS rows, CAST(count(delay) AS BIGINT) AS timed_rows,
+               CAST(count(*) FILTER (WHERE delay > 172800) AS BIGINT) AS late_rows, CAST(max(delay) AS BIGINT) AS max_delay_seconds
+        FROM d GROUP BY batch_no
+    """,
+    "local_vs_utc_date_shift": """
+        WITH t AS (
+            SELECT txn_id, txn_time,
+                   TRY_CAST(try_strptime(substr(txn_time, 1, 10), '%Y-%m-%d') AS DATE) AS local_date,
+                   CASE WHEN regexp_matches(txn_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})$')
+                        THEN try_strptime(replace(txn_time, 'Z', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') END AS ev
+            FROM {bronze_txns}
+        )
+        SELECT txn_id, txn_time, local_date, CAST(to_timestamp(floor(epoch(ev))) AT TIME ZONE 'UTC' AS DATE) AS utc_date
+        FROM t WHERE ev IS NOT NULL AND local_date <> CAST(to_timestamp(floor(epoch(ev))) AT TIME ZONE 'UTC' AS DATE)
+    """,
+    "hourly_activity": """
+        WITH t AS (
+            SELECT CASE WHEN regexp_matches(txn_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                             AND try_strptime(substr(txn_time, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+                        THEN CAST(substr(txn_time, 12, 2) AS INTEGER) END AS hour, amount
+            FROM {bronze_txns}
+        )
+        SELECT hour, CAST(count(*) AS BIGINT) AS txn_count,
+               CAST(coalesce(sum(CASE WHEN amount > 0 AND NOT isnan(amount) THEN CAST(amount AS DECIMAL(18,2)) END), 0) AS DECIMAL(28,2)) AS positive_amount
+        FROM t WHERE hour IS NOT NULL GROUP BY hour
+    """,
+    "accounts_latest_upsert": """
+        WITH r AS (
+            SELECT *, row_number() OVER (
+                PARTITION BY account_id
+                ORDER BY batch_no DESC, customer_id NULLS LAST, account_type NULLS LAST, branch NULLS LAST,
+                         account_number NULLS LAST, balance NULLS LAST, credit_limit NULLS LAST, opened_on NULLS LAST,
+                         closed_on NULLS LAST, upper(account_status) NULLS LAST, bank_code NULLS LAST, landed_at NULLS LAST) AS rn
+            FROM account_feed WHERE account_id IS NOT NULL
+        )
+        SELECT account_id, customer_id, CAST(balance AS DECIMAL(18,2)) AS balance, CAST(credit_limit AS DECIMAL(18,2)) AS credit_limit,
+               upper(account_status) AS account_status,
+               CASE WHEN regexp_matches(closed_on, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(try_strptime(closed_on, '%Y-%m-%d') AS DATE) END AS closed_on,
+               batch_no
+        FROM r WHERE rn = 1
+    """,
+    "card_status_latest": """
+        WITH r AS (
+            SELECT CAST(card_id AS BIGINT) AS card_id, card_status,
+                   CASE WHEN regexp_matches(card_limit, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST(card_limit AS DECIMAL(18,2)) END AS card_limit,
+                   CASE WHEN regexp_matches(card_limit_used, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST(card_limit_used AS DECIMAL(18,2)) END AS card_limit_used,
+                   batch_no
+            FROM {bronze_cards} WHERE regexp_matches(card_id, '^[+-]?[0-9]+$')
+        )
+        SELECT card_id, card_status, card_limit, card_limit_used, card_limit_used > card_limit AS over_limit, batch_no FROM r
+    """,
+    "card_limit_utilization": """
+        WITH r AS (
+            SELECT brand,
+                   CASE WHEN regexp_matches(card_limit, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST(card_limit AS DECIMAL(18,2)) END AS lim,
+                   CASE WHEN regexp_matches(card_limit_used, '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN TRY_CAST(card_limit_used AS DECIMAL(18,2)) END AS used
+            FROM {bronze_cards} WHERE regexp_matches(card_id, '^[+-]?[0-9]+$')
+        )
+        SELECT brand, CAST(count(*) AS BIGINT) AS cards,
+               avg(CAST(used AS DOUBLE) / CAST(lim AS DOUBLE)) FILTER (WHERE used IS NOT NULL AND lim > 0) AS mean_utilization,
+               CAST(count(*) FILTER (WHERE used > lim) AS BIGINT) AS over_limit_cards
+        FROM r GROUP BY brand
+    """,
+    "incremental_fact_batches": """
+        WITH per AS (
+            SELECT batch_no, count(*) AS rows,
+                   count(*) FILTER (WHERE txn_id IS NULL OR account_id IS NULL) AS missing_key,
+                   count(*) FILTER (WHERE txn_id IS NOT NULL AND account_id IS NOT NULL) AS keyed
+            FROM txn_feed GROUP BY batch_no
+        ), firsts AS (
+            SELECT batch_no, count(*) AS new_ids,
+                   count(*) FILTER (WHERE amount IS NULL OR isnan(amount) OR amount <= 0) AS rejected
+            FROM {bronze_txns} GROUP BY batch_no
+        )
+        SELECT per.batch_no, CAST(rows AS BIGINT) AS rows, CAST(missing_key AS BIGINT) AS missing_key,
+               CAST(keyed - coalesce(new_ids, 0) AS BIGINT) AS ignored, CAST(coalesce(new_ids, 0) AS BIGINT) AS new_ids,
+               CAST(coalesce(rejected, 0) AS BIGINT) AS rejected_amount,
+               CAST(coalesce(new_ids, 0) - coalesce(rejected, 0) AS BIGINT) AS inserted
+        FROM per LEFT JOIN firsts USING (batch_no)
+    """,
+    "customer_attribute_changes": """
+        WITH v AS (
+            SELECT *, lag(customer_sk) OVER w AS p_sk, lag(email) OVER w AS p_email, lag(phone) OVER w AS p_phone,
+                   lag(city) OVER w AS p_city, lag(state) OVER w AS p_state, lag(monthly_income) OVER w AS p_income,
+                   lag(customer_status) OVER w AS p_status
+            FROM {dim_customer} WINDOW w AS (PARTITION BY customer_id ORDER BY customer_sk)
+        ), p AS (SELECT * FROM v WHERE p_sk IS NOT NULL)
+        SELECT 'email' AS column_name, CAST(count(*) FILTER (WHERE email IS DISTINCT FROM p_email) AS BIGINT) AS changes FROM p
+        UNION ALL SELECT 'phone', count(*) FILTER (WHERE phone IS DISTINCT FROM p_phone) FROM p
+        UNION ALL SELECT 'city', count(*) FILTER (WHERE city IS DISTINCT FROM p_city) FROM p
+        UNION ALL SELECT 'state', count(*) FILTER (WHERE state IS DISTINCT FROM p_state) FROM p
+        UNION ALL SELECT 'monthly_income', count(*) FILTER (WHERE monthly_income IS DISTINCT FROM p_income) FROM p
+        UNION ALL SELECT 'customer_status', count(*) FILTER (WHERE customer_status IS DISTINCT FROM p_status) FROM p
+    """,
+    "surrogate_key_audit": """
+        SELECT CAST(count(*) AS BIGINT) AS versions, max(customer_sk) AS max_sk, CAST(count(DISTINCT customer_sk) AS BIGINT) AS distinct_sk,
+               CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+               CAST(count(*) FILTER (WHERE is_current) AS BIGINT) AS current_rows,
+               (SELECT CAST(count(*) AS BIGINT) FROM (SELECT customer_id FROM {dim_customer} GROUP BY customer_id
+                                                       HAVING count(*) FILTER (WHERE is_current) <> 1)) AS bad_customers
+        FROM {dim_customer}
+    """,
+    "duplicate_tax_ids": """
+        WITH t AS (SELECT DISTINCT replace(replace(tax_id, '.', ''), '-', '') AS tax_id, customer_id FROM {bronze_customers} WHERE tax_id IS NOT NULL)
+        SELECT tax_id, CAST(count(*) AS BIGINT) AS customers, list_sort(list(customer_id)) AS customer_ids
+        FROM t GROUP BY tax_id HAVING count(*) >= 2
+    """,
+    "validate_dim_account": """
+        WITH d AS (SELECT * FROM {dim_account}), n AS (SELECT count(*) AS c FROM d)
+        SELECT 'dim_account' AS table_name, 'not_null' AS check_name, 'account_id' AS column_name, (SELECT c FROM n) AS row_count,
+               CAST(count(*) FILTER (WHERE account_id IS NULL) AS BIGINT) AS unexpected_count,
+               count(*) FILTER (WHERE account_id IS NULL) = 0 AS success FROM d
+        UNION ALL
+        SELECT 'dim_account', 'unique', 'account_id', (SELECT c FROM n),
+               CAST(coalesce(sum(k) FILTER (WHERE k > 1), 0) AS BIGINT), coalesce(sum(k) FILTER (WHERE k > 1), 0) = 0
+        FROM (SELECT count(*) AS k FROM d WHERE account_id IS NOT NULL GROUP BY account_id)
+        UNION ALL
+        SELECT 'dim_account', 'in_set', 'account_type', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE account_type NOT IN ('corrente', 'poupança', 'investimento')) AS BIGINT),
+               count(*) FILTER (WHERE account_type NOT IN ('corrente', 'poupança', 'investimento')) = 0 FROM d
+        UNION ALL
+        SELECT 'dim_account', 'in_set', 'account_status', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE account_status NOT IN ('ATIVA', 'ENCERRADA', 'BLOQUEADA')) AS BIGINT),
+               count(*) FILTER (WHERE account_status NOT IN ('ATIVA', 'ENCERRADA', 'BLOQUEADA')) = 0 FROM d
+    """,
+    "validate_dim_card": """
+        WITH d AS (SELECT * FROM {dim_card}), n AS (SELECT count(*) AS c FROM d)
+        SELECT 'dim_card' AS table_name, 'not_null' AS check_name, 'card_id' AS column_name, (SELECT c FROM n) AS row_count,
+               CAST(count(*) FILTER (WHERE card_id IS NULL) AS BIGINT) AS unexpected_count,
+               count(*) FILTER (WHERE card_id IS NULL) = 0 AS success FROM d
+        UNION ALL SELECT 'dim_card', 'in_set', 'card_type', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE card_type NOT IN ('MULTIPLO', 'CREDITO', 'DEBITO')) AS BIGINT),
+               count(*) FILTER (WHERE card_type NOT IN ('MULTIPLO', 'CREDITO', 'DEBITO')) = 0 FROM d
+        UNION ALL SELECT 'dim_card', 'in_set', 'brand', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE brand NOT IN ('visa', 'mastercard', 'elo')) AS BIGINT),
+               count(*) FILTER (WHERE brand NOT IN ('visa', 'mastercard', 'elo')) = 0 FROM d
+        UNION ALL SELECT 'dim_card', 'in_set', 'card_status', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE card_status NOT IN ('ATIVO', 'BLOQUEADO')) AS BIGINT),
+               count(*) FILTER (WHERE card_status NOT IN ('ATIVO', 'BLOQUEADO')) = 0 FROM d
+    """,
+    "validate_fact_transaction": """
+        WITH d AS (SELECT * FROM {fact}), n AS (SELECT count(*) AS c FROM d)
+        SELECT 'fact_transaction' AS table_name, 'not_null' AS check_name, 'txn_id' AS column_name, (SELECT c FROM n) AS row_count,
+               CAST(count(*) FILTER (WHERE txn_id IS NULL) AS BIGINT) AS unexpected_count,
+               count(*) FILTER (WHERE txn_id IS NULL) = 0 AS success FROM d
+        UNION ALL SELECT 'fact_transaction', 'not_null', 'account_id', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE account_id IS NULL) AS BIGINT), count(*) FILTER (WHERE account_id IS NULL) = 0 FROM d
+        UNION ALL SELECT 'fact_transaction', 'unique', 'txn_id', (SELECT c FROM n),
+               CAST(coalesce(sum(k) FILTER (WHERE k > 1), 0) AS BIGINT), coalesce(sum(k) FILTER (WHERE k > 1), 0) = 0
+        FROM (SELECT count(*) AS k FROM d WHERE txn_id IS NOT NULL GROUP BY txn_id)
+        UNION ALL SELECT 'fact_transaction', 'between', 'amount', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE amount < 0.01) AS BIGINT), count(*) FILTER (WHERE amount < 0.01) = 0 FROM d
+        UNION ALL SELECT 'fact_transaction', 'in_set', 'txn_status', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE txn_status NOT IN ('CONCLUIDA', 'PENDENTE', 'CANCELADA', 'ERRO')) AS BIGINT),
+               count(*) FILTER (WHERE txn_status NOT IN ('CONCLUIDA', 'PENDENTE', 'CANCELADA', 'ERRO')) = 0 FROM d
+        UNION ALL SELECT 'fact_transaction', 'in_set', 'txn_type', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE txn_type NOT IN ('PIX', 'TED', 'DOC', 'DEBITO', 'CREDITO', 'SAQUE')) AS BIGINT),
+               count(*) FILTER (WHERE txn_type NOT IN ('PIX', 'TED', 'DOC', 'DEBITO', 'CREDITO', 'SAQUE')) = 0 FROM d
+        UNION ALL SELECT 'fact_transaction', 'row_count_between', NULL, (SELECT c FROM n),
+               CASE WHEN (SELECT c FROM n) >= 1 THEN 0 ELSE 1 END, (SELECT c FROM n) >= 1
+    """,
+    "validate_dim_customer": """
+        WITH d AS (SELECT * FROM {dim_customer}), n AS (SELECT count(*) AS c FROM d)
+        SELECT 'dim_customer' AS table_name, 'not_null' AS check_name, 'customer_id' AS column_name, (SELECT c FROM n) AS row_count,
+               CAST(count(*) FILTER (WHERE customer_id IS NULL) AS BIGINT) AS unexpected_count,
+               count(*) FILTER (WHERE customer_id IS NULL) = 0 AS success FROM d
+        UNION ALL SELECT 'dim_customer', 'matches', 'email', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE NOT regexp_matches(email, '^[A-Za-z0-9_.-]+@[A-Za-z0-9_.-]+\\.[A-Za-z0-9_]+$')) AS BIGINT),
+               count(*) FILTER (WHERE NOT regexp_matches(email, '^[A-Za-z0-9_.-]+@[A-Za-z0-9_.-]+\\.[A-Za-z0-9_]+$')) = 0 FROM d
+        UNION ALL SELECT 'dim_customer', 'between', 'monthly_income', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE monthly_income < 0.01) AS BIGINT), count(*) FILTER (WHERE monthly_income < 0.01) = 0 FROM d
+        UNION ALL SELECT 'dim_customer', 'length_between', 'tax_id', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE length(tax_id) < 11) AS BIGINT), count(*) FILTER (WHERE length(tax_id) < 11) = 0 FROM d
+        UNION ALL SELECT 'dim_customer', 'length_between', 'phone', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE length(phone) < 11) AS BIGINT), count(*) FILTER (WHERE length(phone) < 11) = 0 FROM d
+        UNION ALL SELECT 'dim_customer', 'in_set', 'customer_status', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE customer_status NOT IN ('ATIVO', 'INATIVO', 'BLOQUEADO')) AS BIGINT),
+               count(*) FILTER (WHERE customer_status NOT IN ('ATIVO', 'INATIVO', 'BLOQUEADO')) = 0 FROM d
+        UNION ALL SELECT 'dim_customer', 'in_set', 'gender', (SELECT c FROM n),
+               CAST(count(*) FILTER (WHERE gender NOT IN ('M', 'F')) AS BIGINT), count(*) FILTER (WHERE gender NOT IN ('M', 'F')) = 0 FROM d
+        UNION ALL SELECT 'dim_customer', 'unique', 'customer_sk', (SELECT c FROM n),
+               CAST(coalesce(sum(k) FILTER (WHERE k > 1), 0) AS BIGINT), coalesce(sum(k) FILTER (WHERE k > 1), 0) = 0
+        FROM (SELECT count(*) AS k FROM d WHERE customer_sk IS NOT NULL GROUP BY customer_sk)
+    """,
+}
+
 # Which file provides each silver table spliced into the reports.
 _SILVER = {
     "fact": "fact_transaction",
@@ -175,6 +467,9 @@ _SILVER = {
     "dim_account": "dim_account",
     "dim_card": "dim_card",
     "bronze_accounts": "bronze_accounts",
+    "bronze_txns": "bronze_transactions",
+    "bronze_customers": "bronze_customers",
+    "bronze_cards": "bronze_cards",
 }
 
 
@@ -191,8 +486,11 @@ def all_sql() -> dict[str, str]:
     files = _files()
     subqueries = {k: f"({_strip_comments(files[v])})" for k, v in _SILVER.items()}
     out = dict(files)
-    for name, template in REPORT_SQL.items():
-        out[name] = template.format(**subqueries)
+    for name, template in {**REPORT_SQL, **AUDIT_SQL}.items():
+        sql = template
+        for key, sub in subqueries.items():
+            sql = sql.replace("{" + key + "}", sub)
+        out[name] = sql
     return out
 
 
