@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -138,3 +138,34 @@ def scd2(
     if kept is None:
         return versions
     return kept.unionByName(versions.select(*kept.columns))
+
+
+def history_from_snapshots(
+    rows: DataFrame,
+    keys: Sequence[str],
+    batch: str,
+    tracked: Sequence[str],
+    landed: str,
+    sk: str,
+    closed_at: str = "closed_at",
+    is_current: str = "is_current",
+    start: int = 0,
+) -> DataFrame:
+    """Type-2 history from delivered snapshots in one plan.
+
+    ``rows`` holds one valid row per (key, batch) that a batch delivered; a
+    key missing from a batch keeps its previous row. A version starts where
+    a key's tracked columns differ (NULL equals NULL) from its previous row,
+    and closes at the ``landed`` time of the key's next version. Keys are
+    numbered in (batch, key) order after ``start``, so each batch continues
+    the previous maximum, exactly as applying the batches one by one with
+    ``scd2``. Windows are per key and hold one row per batch.
+    """
+    keys = list(keys)
+    by_batch = Window.partitionBy(*keys).orderBy(batch)
+    same_as_previous = F.lit(True)
+    for c in tracked:
+        same_as_previous = same_as_previous & F.col(c).eqNullSafe(F.lag(c).over(by_batch))
+    starts = rows.withColumn("_new", F.lag(batch).over(by_batch).isNull() | ~same_as_previous).where(F.col("_new")).drop("_new")
+    versions = starts.withColumn(closed_at, F.lead(landed).over(by_batch)).withColumn(is_current, F.col(closed_at).isNull())
+    return assign_keys(versions, [batch, *keys], sk, start=start)

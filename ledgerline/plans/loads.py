@@ -228,3 +228,10 @@ def fact_partitioned_by_month(spark: SparkSession, root: str, table_path: str |
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
     )
+
+
+def account_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    """Type-2 history of each account's balance, limit and status across
+    register batches: one row per version with its validity start, closing
+    time and a dense surrogate key."""
+    return S.account_history(Lakehouse(spark, root).feeds.accounts)

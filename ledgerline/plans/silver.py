@@ -9,7 +9,7 @@ valid row differs in a tracked column from its previous valid row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import DEFAULT_ORIGIN, date_flags, date_key, date_parts, date_series
@@ -26,7 +26,7 @@ from ledgerline.functions.parse import (
 )
 from ledgerline.functions.text import clean_phone, map_values, strip_chars
 from ledgerline.operators.dedup import first_per_key
-from ledgerline.operators.history import assign_keys, scd2
+from ledgerline.operators.history import history_from_snapshots, scd2
 from ledgerline.operators.joins import enrich_all, hot_keys
 from ledgerline.operators.merge import insert_new
 from ledgerline.operators.rules import REASONS, positive, split
@@ -119,17 +119,7 @@ def customer_history(rows: DataFrame, last_batch: int | None = None) -> DataFram
     valid, _ = split(clean_customers(rows), customer_rules())
     # Several delivered ids can read as one number ("7", "07"): keep one per batch.
     valid = first_per_key(valid, ["customer_id", "batch_no"], ["source_id"])
-    by_batch = Window.partitionBy("customer_id").orderBy("batch_no")
-    same_as_previous = F.lit(True)
-    for c in TRACKED:
-        same_as_previous = same_as_previous & F.col(c).eqNullSafe(F.lag(c).over(by_batch))
-    starts = valid.withColumn(
-        "_new", F.lag("batch_no").over(by_batch).isNull() | ~same_as_previous
-    ).where(F.col("_new"))
-    versions = starts.withColumn("closed_at", F.lead("landed_at").over(by_batch)).withColumn(
-        "is_current", F.col("closed_at").isNull()
-    )
-    keyed = assign_keys(versions, ["batch_no", "customer_id"], "customer_sk")
+    keyed = history_from_snapshots(valid, ["customer_id"], "batch_no", TRACKED, "landed_at", "customer_sk")
     return keyed.withColumn("row_hash", row_hash(TRACKED)).select(*DIM_CUSTOMER)
 
 
@@ -341,3 +331,27 @@ __all__ = [
     "fact_transaction",
     "amount_reason",
 ]
+
+
+ACCOUNT_TRACKED = ["balance", "credit_limit", "account_status"]
+
+
+def account_history(account_feed: DataFrame) -> DataFrame:
+    """Type-2 history of account balance, limit and status over register
+    batches, which the insert-only account table does not keep."""
+    rows = account_feed.where(F.col("account_id").isNotNull()).withColumn("account_status", F.upper("account_status"))
+    rows = first_per_key(rows, ["account_id", "batch_no"])
+    typed = rows.select(
+        "account_id",
+        "customer_id",
+        as_money("balance").alias("balance"),
+        as_money("credit_limit").alias("credit_limit"),
+        "account_status",
+        "batch_no",
+        "landed_at",
+    )
+    hist = history_from_snapshots(typed, ["account_id"], "batch_no", ACCOUNT_TRACKED, "landed_at", "account_sk")
+    return hist.select(
+        "account_sk", "account_id", "customer_id", "balance", "credit_limit", "account_status",
+        F.col("landed_at").alias("valid_from"), "closed_at", "is_current",
+    )

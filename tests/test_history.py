@@ -38,3 +38,26 @@ def test_history_keys_are_dense_and_one_current_per_customer(spark):
     stats = hist.agg(F.max("customer_sk"), F.count_distinct("customer_sk")).first()
     assert stats[0] == n and stats[1] == n
     assert hist.groupBy("customer_id").agg(F.count_if("is_current").alias("c")).where("c != 1").count() == 0
+
+
+def test_account_history_equals_batch_by_batch_scd2(spark):
+    from ledgerline.functions.parse import as_money
+    from ledgerline.operators.dedup import first_per_key
+    from ledgerline.operators.history import scd2
+
+    feed = load_feeds(spark, data_dir("sf0.001")).accounts
+    got = S.account_history(feed)
+    rows = first_per_key(
+        feed.where("account_id IS NOT NULL").withColumn("account_status", F.upper("account_status")), ["account_id", "batch_no"]
+    )
+    hist = None
+    for b in sorted(r[0] for r in rows.select("batch_no").distinct().collect()):
+        batch = rows.where(F.col("batch_no") == b)
+        landed = batch.agg(F.max("landed_at")).first()[0]
+        snap = batch.select(
+            "account_id", "customer_id", as_money("balance").alias("balance"),
+            as_money("credit_limit").alias("credit_limit"), "account_status", F.col("landed_at").alias("valid_from"),
+        )
+        hist = scd2(hist, snap, ["account_id"], S.ACCOUNT_TRACKED, F.lit(landed), sk="account_sk").checkpoint()
+    want = hist.select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -197,3 +197,26 @@ def test_exact_medians_match_python(spark):
     assert got["a"] == statistics.median(a)
     assert abs(got["b"] - statistics.median(b)) < 1e-12
     assert got["empty"] is None
+
+
+def test_column_steps(spark, tmp_path):
+    import datetime as dt
+
+    from ledgerline.operators import columns as C
+    from ledgerline.sources.sinks import create_or_merge
+
+    df = spark.createDataFrame([("1", "true", "CONCLUIDA"), ("x", "0", "PENDENTE")], "a string, b string, s string")
+    loose = C.conform(df, {"a": "int", "b": "boolean"}, strict=False).collect()
+    assert [(r.a, r.b) for r in loose] == [(1, True), (None, False)]
+    assert C.keep(df, {"s": "CONCLUIDA"}).count() == 1
+    assert C.keep(df, {"s": ["CONCLUIDA", "PENDENTE"]}).count() == 2
+    consts = C.with_constants(df, {"flag": (True, "boolean"), "closed": (None, "timestamp")}).first()
+    assert consts.flag is True and consts.closed is None
+    labelled = C.label(spark.createDataFrame([(True,), (False,), (None,)], "w boolean"), "w", "weekend", "weekday", "l")
+    assert [r.l for r in labelled.collect()] == ["weekend", "weekday", "weekday"]
+    when = dt.datetime(2024, 1, 2, 3, 4, 5)
+    assert C.stamp(df, "t", when).first().t == when
+    assert {r.s: r["count"] for r in C.count_by(df, ["s"], "a").collect()} == {"CONCLUIDA": 1, "PENDENTE": 1}
+    first = create_or_merge(spark, df, None, str(tmp_path / "v1"), lambda p, s: p)
+    second = create_or_merge(spark, df.limit(1), str(tmp_path / "v1"), str(tmp_path / "v2"), lambda p, s: p.unionByName(s))
+    assert first.count() == 2 and second.count() == 3
