@@ -60,9 +60,13 @@ def top_card_limits(fact: DataFrame, cards: DataFrame, k: int = 2, per_card: boo
     back to the fact, which is filtered against them without moving it.
     """
     from ledgerline.operators.joins import broadcast_if_small
+    from ledgerline.session import materialize
 
+    # The two columns are read three times (counts, ranking, final rows):
+    # write them once instead of rebuilding the fact each time.
+    carded = materialize(fact.select("card_id", "card_limit").where(F.col("card_id").isNotNull()))
     per_card_rows = (
-        fact.where(F.col("card_id").isNotNull())
+        carded
         .groupBy("card_id")
         .agg(F.max("card_limit").alias("card_limit"), F.count(F.lit(1)).alias("_rows"))
     )
@@ -71,7 +75,7 @@ def top_card_limits(fact: DataFrame, cards: DataFrame, k: int = 2, per_card: boo
     if per_card:
         return top_k_by_value(ranked_cards, ["brand"], "card_limit", k, "rn").select("brand", "card_id", "card_limit", "rn")
     winners = top_k_by_value(ranked_cards, ["brand"], "card_limit", k, "rn", weight="_rows").select("card_id", "brand", "rn")
-    rows = fact.select("card_id", "card_limit").join(broadcast_if_small(winners, 100_000), "card_id", "inner")
+    rows = carded.join(broadcast_if_small(winners, 100_000), "card_id", "inner")
     return rows.select("brand", "card_limit", "rn")
 
 
