@@ -107,3 +107,17 @@ def test_run_refuses_to_write_where_it_reads(spark, tmp_path):
     root = data_dir("sf0.001")
     with pytest.raises(UnsafePathError):
         batch_run.run_batch(spark, load_feeds(spark, root), root + "/out", read_roots=(root,))
+
+
+def test_stopped_and_rerun_batches_equal_one_full_run(spark):
+    from ledgerline.plans.feeds import load_feeds
+    from ledgerline.session import scratch_root
+
+    root = data_dir("sf0.001")
+    full = scratch_root(spark, "full")
+    batch_run.run_batch(spark, load_feeds(spark, root), full, read_roots=(root,))
+    resumed = batch_run.run_incrementally(spark, root, stop_in_run=1, stop_at="dim_customer", retries=2)
+    for name in batch_run.BRONZE_TABLES + batch_run.SILVER_TABLES + batch_run.QUARANTINE_TABLES:
+        a = spark.read.parquet(batch_run.table_path(full, name))
+        b = spark.read.parquet(batch_run.table_path(resumed, name)).select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
