@@ -206,7 +206,9 @@ def pending_resolution_times(spark: SparkSession, root: str) -> DataFrame:
     # Copies with a final (non-NULL, non-pending) status; the latest one in
     # the same order that picked the first copy.
     others = txns.where(status != F.lit("PENDENTE"))
-    latest = others.join(pending.select("txn_id"), "txn_id", "left_semi").groupBy("txn_id").agg(
+    # Reduced to one row per id before meeting the pending ids, so an id with
+    # very many copies is combined map-side instead of shuffled whole.
+    latest = others.groupBy("txn_id").agg(
         F.max(
             F.struct(*order_key(F.col("ingested_at"), F.col("batch_no")), *rest_key, status.alias("s"), F.col("ingested_at").alias("t"))
         ).alias("_l")

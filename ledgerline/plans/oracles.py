@@ -168,7 +168,47 @@ REPORT_SQL = {
     """,
 }
 
+_REST_ASC = """account_id NULLS LAST, txn_type NULLS LAST, amount NULLS LAST, txn_time NULLS LAST, description NULLS LAST,
+               category NULLS LAST, txn_status NULLS LAST, channel NULLS LAST, dest_account_id NULLS LAST, txn_city NULLS LAST"""
+_REST_DESC = """account_id DESC NULLS FIRST, txn_type DESC NULLS FIRST, amount DESC NULLS FIRST, txn_time DESC NULLS FIRST,
+               description DESC NULLS FIRST, category DESC NULLS FIRST, txn_status DESC NULLS FIRST, channel DESC NULLS FIRST,
+               dest_account_id DESC NULLS FIRST, txn_city DESC NULLS FIRST"""
+
 AUDIT_SQL = {
+    "pending_resolution_times": f"""
+        WITH t AS (SELECT *, upper(txn_status) AS s FROM txn_feed WHERE txn_id IS NOT NULL),
+        firsts AS (
+            SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at, batch_no, {_REST_ASC}) AS rn FROM t)
+            WHERE rn = 1 AND s = 'PENDENTE'
+        ),
+        lasts AS (
+            SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC, batch_no DESC, {_REST_DESC}) AS rn
+                           FROM t WHERE s <> 'PENDENTE')
+            WHERE rn = 1
+        )
+        SELECT l.txn_id, l.s AS final_status, l.ingested_at AS resolved_at,
+               CAST(epoch(l.ingested_at) - epoch(f.ingested_at) AS BIGINT) AS resolution_seconds
+        FROM firsts f JOIN lasts l USING (txn_id)
+    """,
+    "conflicting_transaction_versions": """
+        WITH t AS (SELECT * FROM txn_feed WHERE txn_id IS NOT NULL),
+        multi AS (SELECT txn_id FROM t GROUP BY txn_id HAVING count(*) >= 2),
+        cells AS (
+            SELECT txn_id, 'account_id' AS column_name, CAST(account_id AS VARCHAR) AS v FROM t
+            UNION ALL SELECT txn_id, 'txn_type', txn_type FROM t
+            UNION ALL SELECT txn_id, 'amount', CASE WHEN isnan(amount) THEN 'NaN' ELSE CAST(amount AS VARCHAR) END FROM t
+            UNION ALL SELECT txn_id, 'txn_time', txn_time FROM t
+            UNION ALL SELECT txn_id, 'description', description FROM t
+            UNION ALL SELECT txn_id, 'category', category FROM t
+            UNION ALL SELECT txn_id, 'txn_status', txn_status FROM t
+            UNION ALL SELECT txn_id, 'channel', channel FROM t
+            UNION ALL SELECT txn_id, 'dest_account_id', CAST(dest_account_id AS VARCHAR) FROM t
+            UNION ALL SELECT txn_id, 'txn_city', txn_city FROM t
+        )
+        SELECT txn_id, column_name, CAST(count(DISTINCT coalesce('v:' || v, 'null')) AS BIGINT) AS distinct_values
+        FROM cells WHERE txn_id IN (SELECT txn_id FROM multi)
+        GROUP BY txn_id, column_name HAVING count(DISTINCT coalesce('v:' || v, 'null')) > 1
+    """,
     "transaction_dedup_audit": """
         WITH t AS (SELECT * FROM txn_feed WHERE txn_id IS NOT NULL)
         SELECT txn_id, CAST(count(*) AS BIGINT) AS copies,

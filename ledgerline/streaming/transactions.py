@@ -32,6 +32,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions import parse as P
 from ledgerline.operators.dedup import first_per_key
+from ledgerline.operators.joins import enrich, hot_keys
 from ledgerline.operators.rules import REASONS
 from ledgerline.operators.sequence import running_max_before
 from ledgerline.plans import bronze as B
@@ -156,22 +157,28 @@ class TransactionBatchLoader:
 
     def _daily(self, spark: SparkSession, batch: DataFrame, new: DataFrame, batch_id: int) -> None:
         event = F.unix_micros(P.parse_instant("txn_time"))
-        timed = batch.select(
-            P.epoch_micros_wall("ingested_at").alias("_t"), event.alias("_e"), F.lit(False).alias("_kept")
-        ).where(F.col("_e").isNotNull())
+        timed = batch.select(P.epoch_micros_wall("ingested_at").alias("_t"), event.alias("_e")).where(
+            F.col("_e").isNotNull()
+        )
+        # The watermark depends only on the arrival time: reduce rows to one
+        # per distinct arrival time (a partial aggregation, so a burst of rows
+        # arriving together is combined map-side), then take the running
+        # maximum over distinct times.
+        per_time = timed.groupBy("_t").agg(F.max("_e").alias("_e"))
+        marks = running_max_before(per_time, "_t", "_e", "_wm_event").select("_t", "_wm_event")
+        carried = self._earlier(spark, "max_event", batch_id)
+        carried_max = None if carried is None else carried.agg(F.max("max_event")).first()[0]
         amt = F.col("amount")
         kept = new.where(amt.isNotNull() & ~F.isnan(amt) & (amt > 0)).select(
             P.epoch_micros_wall("ingested_at").alias("_t"),
             event.alias("_event"),
-            F.lit(None).cast("long").alias("_e"),
-            F.lit(True).alias("_kept"),
             "account_id",
             P.as_money("amount").alias("_amount"),
         ).where(F.col("_event").isNotNull())
-        carried = self._earlier(spark, "max_event", batch_id)
-        carried_max = None if carried is None else carried.agg(F.max("max_event")).first()[0]
-        both = timed.unionByName(kept, allowMissingColumns=True)
-        marked = running_max_before(both, "_t", "_e", "_wm_event").where(F.col("_kept"))
+        # One watermark row per arrival time; rows of a hot arrival time meet
+        # a broadcast of their few watermark rows.
+        hot = hot_keys(kept.select("_t"), "_t")
+        marked = enrich(kept, marks, "_t", ["_wm_event"], hot=hot)
         wm_event = F.greatest(F.col("_wm_event"), F.lit(carried_max).cast("long"))
         window_end = (F.floor(F.col("_event") / F.lit(DAY_MICROS)) + 1) * F.lit(DAY_MICROS)
         on_time = wm_event.isNull() | (window_end > wm_event - F.lit(WATERMARK_DELAY_MICROS))
