@@ -175,6 +175,82 @@ _REST_DESC = """account_id DESC NULLS FIRST, txn_type DESC NULLS FIRST, amount D
                dest_account_id DESC NULLS FIRST, txn_city DESC NULLS FIRST"""
 
 AUDIT_SQL = {
+    "stream_bronze_transactions": f"""
+        WITH keyed AS (
+            SELECT txn_id, account_id, upper(txn_type) AS txn_type, amount, txn_time, description, category,
+                   upper(txn_status) AS txn_status, channel, dest_account_id, txn_city, batch_no, ingested_at
+            FROM txn_feed WHERE txn_id IS NOT NULL AND account_id IS NOT NULL
+        )
+        SELECT * EXCLUDE (rn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at, batch_no, {_REST_ASC}) AS rn FROM keyed
+        ) WHERE rn = 1
+    """,
+    "stream_transaction_quarantine": """
+        SELECT txn_id, account_id, amount, batch_no, ingested_at,
+               list_filter([CASE WHEN txn_id IS NULL THEN 'txn_id_null' END, CASE WHEN account_id IS NULL THEN 'account_id_null' END],
+                           lambda x: x IS NOT NULL) AS reasons
+        FROM txn_feed WHERE txn_id IS NULL OR account_id IS NULL
+    """,
+    "stream_city_activity": f"""
+        WITH keyed AS (
+            SELECT txn_id, account_id, upper(txn_type) AS txn_type, amount, txn_time, description, category,
+                   upper(txn_status) AS txn_status, channel, dest_account_id, txn_city, batch_no, ingested_at
+            FROM txn_feed WHERE txn_id IS NOT NULL AND account_id IS NOT NULL
+        ), firsts AS (
+            SELECT * FROM (
+                SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at, batch_no, {_REST_ASC}) AS rn FROM keyed
+            ) WHERE rn = 1
+        )
+        SELECT txn_city, txn_type, CAST(count(txn_type) AS BIGINT) AS txn_count FROM firsts
+        WHERE txn_status = 'CONCLUIDA' AND amount > 0 AND NOT isnan(amount)
+        GROUP BY txn_city, txn_type
+    """,
+    "stream_fact_enrichment": """
+        SELECT txn_id, customer_id, card_id, date_sk, amount FROM {fact}
+    """,
+    "fact_partitioned_by_month": f"""
+        SELECT CASE WHEN date_sk IS NOT NULL THEN strftime({_TXN_DATE}, '%Y-%m') END AS month,
+               CAST(count(*) AS BIGINT) AS row_count, CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount
+        FROM {{fact}} GROUP BY 1
+    """,
+    "schema_evolution_append": """
+        SELECT f.txn_id, f.account_id, f.amount, f.date_sk, CASE WHEN b.batch_no > 26 THEN b.ingested_at END AS ingested_at
+        FROM {fact} f JOIN {bronze_txns} b USING (txn_id)
+    """,
+    "blocked_card_activity": """
+        WITH latest AS (
+            SELECT CAST(card_id AS BIGINT) AS card_id, card_status FROM {bronze_cards} WHERE regexp_matches(card_id, '^[+-]?[0-9]+$')
+        )
+        SELECT f.card_id, CAST(count(*) AS BIGINT) AS txn_count, CAST(sum(f.amount) AS DECIMAL(28,2)) AS total_amount
+        FROM {fact} f WHERE f.txn_status = 'CONCLUIDA'
+          AND f.card_id IN (SELECT card_id FROM latest WHERE card_status = 'BLOQUEADO')
+        GROUP BY f.card_id
+    """,
+    "accounts_without_customer": """
+        SELECT a.account_id, a.customer_id,
+               CASE WHEN a.customer_id IS NULL THEN 'owner_null'
+                    WHEN CAST(a.customer_id AS VARCHAR) IN (SELECT customer_id FROM {bronze_customers}) THEN 'owner_rejected'
+                    ELSE 'owner_unknown' END AS reason
+        FROM {bronze_accounts} a
+        WHERE a.customer_id IS NULL OR a.customer_id NOT IN (SELECT customer_id FROM {dim_customer})
+    """,
+    "customer_360": f"""
+        WITH cur AS (SELECT customer_id, name, city FROM {{dim_customer}} WHERE is_current),
+        acc AS (SELECT customer_id, count(*) AS n FROM {{bronze_accounts}} WHERE customer_id IS NOT NULL GROUP BY customer_id),
+        crd AS (
+            SELECT a.customer_id, count(*) AS n FROM {{bronze_cards}} c
+            JOIN {{bronze_accounts}} a ON c.account_id = CAST(a.account_id AS VARCHAR)
+            WHERE a.customer_id IS NOT NULL GROUP BY a.customer_id
+        ),
+        tx AS (
+            SELECT customer_id, count(*) AS n, sum(amount) AS amt, max({_TXN_DATE}) AS last_day
+            FROM {{fact}} WHERE txn_status = 'CONCLUIDA' GROUP BY customer_id
+        )
+        SELECT cur.customer_id, cur.name, cur.city, CAST(coalesce(acc.n, 0) AS BIGINT) AS accounts,
+               CAST(coalesce(crd.n, 0) AS BIGINT) AS cards, CAST(coalesce(tx.n, 0) AS BIGINT) AS txn_count,
+               CAST(coalesce(tx.amt, 0) AS DECIMAL(28,2)) AS total_amount, tx.last_day AS last_txn_date
+        FROM cur LEFT JOIN acc USING (customer_id) LEFT JOIN crd USING (customer_id) LEFT JOIN tx USING (customer_id)
+    """,
     "pending_resolution_times": f"""
         WITH t AS (SELECT *, upper(txn_status) AS s FROM txn_feed WHERE txn_id IS NOT NULL),
         firsts AS (
@@ -526,6 +602,14 @@ def all_sql() -> dict[str, str]:
     files = _files()
     subqueries = {k: f"({_strip_comments(files[v])})" for k, v in _SILVER.items()}
     out = dict(files)
+    customer_feed_rows = "FROM customer_feed WHERE customer_id IS NOT NULL"
+    scd2 = _strip_comments(files["dim_customer_scd2"])
+    out["dim_customer_initial"] = scd2.replace(customer_feed_rows, customer_feed_rows + " AND batch_no <= 1")
+    out["dim_customer_as_of_batch"] = (
+        "SELECT customer_id, customer_sk, email, city, customer_status, monthly_income FROM ("
+        + scd2.replace(customer_feed_rows, customer_feed_rows + " AND batch_no <= 2")
+        + ") WHERE is_current"
+    )
     for name, template in {**REPORT_SQL, **AUDIT_SQL}.items():
         sql = template
         for key, sub in subqueries.items():
