@@ -94,16 +94,6 @@ def join_current(fact: DataFrame, dim: DataFrame, keys: Sequence[str], flag: str
     return fact.join(dim.where(F.col(flag)).drop(flag), on=list(keys), how="inner")
 
 
-def semi(df: DataFrame, other: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Rows of ``df`` that have a match in ``other``."""
-    return df.join(other, on=on, how="left_semi")
-
-
-def anti(df: DataFrame, other: DataFrame, on: str | Sequence[str] | Column) -> DataFrame:
-    """Rows of ``df`` without a match in ``other``."""
-    return df.join(other, on=on, how="left_anti")
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows
     (checked by counting); otherwise leave the join strategy to Spark."""

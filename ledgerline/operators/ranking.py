@@ -24,16 +24,6 @@ def top_k(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], k: int
     return rank_within(df, keys, order_by, name).where(F.col(name) <= F.lit(k))
 
 
-def top_k_global(df: DataFrame, order_by: Sequence[Column], k: int, name: str = "rnk") -> DataFrame:
-    """The first ``k`` ranks of a whole table, ties at the cut included.
-
-    ``rank() <= k`` over an unpartitioned window is planned with a partial
-    ``WindowGroupLimit`` in every task, so only each partition's top ``k``
-    ranks (plus ties) reach the single final task, never the whole table.
-    """
-    return df.withColumn(name, F.rank().over(Window.orderBy(*order_by)).cast("int")).where(F.col(name) <= F.lit(k))
-
-
 def top_k_by_value(
     df: DataFrame,
     keys: Sequence[str],

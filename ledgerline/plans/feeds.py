@@ -80,21 +80,6 @@ class Feeds:
     cards: DataFrame
     txns: DataFrame
 
-    def where_batch(self, customer_batch: int | None, txn_batch_max: int | None, txn_batch_min: int | None = None) -> "Feeds":
-        """The delivery that a batch-by-batch run receives: one register
-        batch and a range of transaction batches."""
-        from pyspark.sql import functions as F
-
-        def pick(df: DataFrame) -> DataFrame:
-            return df if customer_batch is None else df.where(F.col("batch_no") == customer_batch)
-
-        t = self.txns
-        if txn_batch_max is not None:
-            t = t.where(F.col("batch_no") <= txn_batch_max)
-        if txn_batch_min is not None:
-            t = t.where(F.col("batch_no") >= txn_batch_min)
-        return Feeds(pick(self.customers), pick(self.accounts), pick(self.cards), t)
-
 
 def load_feeds(spark: SparkSession, root: str, fmt: str = "parquet") -> Feeds:
     """All four feeds of ``root``."""

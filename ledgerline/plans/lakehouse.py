@@ -134,9 +134,5 @@ class Lakehouse:
             self.bronze_txns, self.bronze_accounts, self.bronze_cards, fan_out=True, hot=self.hot_accounts
         )[0]
 
-    @cached_property
-    def cards_latest(self) -> DataFrame:
-        return self.bronze_cards
-
     def completed_fact(self) -> DataFrame:
         return self.fact.where(F.col("txn_status") == F.lit("CONCLUIDA"))

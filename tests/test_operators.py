@@ -220,3 +220,14 @@ def test_column_steps(spark, tmp_path):
     first = create_or_merge(spark, df, None, str(tmp_path / "v1"), lambda p, s: p)
     second = create_or_merge(spark, df.limit(1), str(tmp_path / "v1"), str(tmp_path / "v2"), lambda p, s: p.unionByName(s))
     assert first.count() == 2 and second.count() == 3
+
+
+def test_window_top_k_agrees_with_histogram_top_k(spark):
+    from ledgerline.operators.ranking import top_k
+
+    rnd = random.Random(21)
+    df = spark.createDataFrame([(rnd.choice("xyz"), rnd.choice([None, 1, 2, 2, 4])) for _ in range(200)], "g string, v int")
+    order = [F.col("v").desc_nulls_last()]
+    a = sorted(map(tuple, top_k(df, ["g"], order, 2).select("g", "v", "rn").collect()), key=str)
+    b = sorted(map(tuple, top_k_by_value(df, ["g"], "v", 2).select("g", "v", "rn").collect()), key=str)
+    assert a == b
