@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import titlecase, uppercase
 from ledgerline.operators.dedup import first_per_key
-from ledgerline.operators.merge import insert_new, upsert
+from ledgerline.operators.merge import insert_new
 from ledgerline.operators.rules import REASONS, required, split
 from ledgerline.plans.feeds import ACCOUNT_COLUMNS, CARD_COLUMNS, CUSTOMER_COLUMNS, TXN_COLUMNS
 
@@ -48,12 +48,22 @@ def customer_rows(raw: DataFrame) -> DataFrame:
     return first_per_key(normalize_customers(valid), ["customer_id", "batch_no"])
 
 
+def _latest_batch_wins(rows: DataFrame, previous: DataFrame | None, key: str) -> DataFrame:
+    """Upsert by batch order: for each key the row of the highest batch wins,
+    whether it comes from the previous table or the new delivery. Applying
+    deliveries in order is the ordinary upsert; a delivery replayed late, or
+    twice, changes nothing."""
+    columns = rows.columns
+    if previous is not None:
+        rows = previous.select(*columns).unionByName(rows)
+    return first_per_key(rows, [key], [("batch_no", "desc")]).select(*columns)
+
+
 def bronze_customers(raw: DataFrame, previous: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Require the id, upper-case status, title-case name, upsert by id.
     Rejected rows stay exactly as delivered."""
     valid, rejected = split(raw, required("customer_id"))
-    latest = first_per_key(normalize_customers(valid.select(*CUSTOMER_BRONZE)), ["customer_id"], [("batch_no", "desc")])
-    return upsert(previous, latest, ["customer_id"]).select(*CUSTOMER_BRONZE), rejected
+    return _latest_batch_wins(normalize_customers(valid.select(*CUSTOMER_BRONZE)), previous, "customer_id"), rejected
 
 
 def bronze_accounts(raw: DataFrame, previous: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -66,15 +76,13 @@ def bronze_accounts(raw: DataFrame, previous: DataFrame | None = None) -> tuple[
 def bronze_accounts_latest(raw: DataFrame, previous: DataFrame | None = None) -> DataFrame:
     """Accounts kept current by upsert: the latest batch's row wins."""
     valid = raw.where(F.col("account_id").isNotNull()).select(*ACCOUNT_BRONZE)
-    latest = first_per_key(normalize_accounts(valid), ["account_id"], [("batch_no", "desc")])
-    return upsert(previous, latest, ["account_id"]).select(*ACCOUNT_BRONZE)
+    return _latest_batch_wins(normalize_accounts(valid), previous, "account_id")
 
 
 def bronze_cards(raw: DataFrame, previous: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Require the id, upper-case type and status, upsert by id."""
     valid, rejected = split(raw, required("card_id"))
-    latest = first_per_key(normalize_cards(valid.select(*CARD_BRONZE)), ["card_id"], [("batch_no", "desc")])
-    return upsert(previous, latest, ["card_id"]).select(*CARD_BRONZE), rejected
+    return _latest_batch_wins(normalize_cards(valid.select(*CARD_BRONZE)), previous, "card_id"), rejected
 
 
 def first_cards(raw: DataFrame, previous: DataFrame | None = None) -> DataFrame:

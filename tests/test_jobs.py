@@ -121,3 +121,31 @@ def test_stopped_and_rerun_batches_equal_one_full_run(spark):
         a = spark.read.parquet(batch_run.table_path(full, name))
         b = spark.read.parquet(batch_run.table_path(resumed, name)).select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_replayed_delivery_changes_nothing(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans.feeds import Feeds, load_feeds
+    from ledgerline.session import scratch_root
+
+    root = data_dir("sf0.001")
+    feeds = load_feeds(spark, root)
+
+    def delivery(b, lo, hi):
+        return Feeds(
+            feeds.customers.where(F.col("batch_no") == b),
+            feeds.accounts.where(F.col("batch_no") == b),
+            feeds.cards.where(F.col("batch_no") == b),
+            feeds.txns.where(F.col("batch_no").between(lo, hi)),
+        )
+
+    first, second, replay = scratch_root(spark, "a"), scratch_root(spark, "b"), scratch_root(spark, "c")
+    batch_run.run_batch(spark, delivery(1, 1, 20), first, read_roots=(root,))
+    batch_run.run_batch(spark, delivery(2, 21, 40), second, first, read_roots=(root,))
+    # The first delivery arrives again, late.
+    batch_run.run_batch(spark, delivery(1, 1, 20), replay, second, read_roots=(root,))
+    for name in batch_run.BRONZE_TABLES + batch_run.SILVER_TABLES + ["quarantine_bronze"]:
+        a = spark.read.parquet(batch_run.table_path(second, name))
+        b = spark.read.parquet(batch_run.table_path(replay, name)).select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
