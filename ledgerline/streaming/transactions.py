@@ -74,7 +74,14 @@ class TransactionBatchLoader:
         base = f"{self.out}/{table}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
+    def _exists(self, spark: SparkSession, table: str) -> bool:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
     def _earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+        if not self._exists(spark, table):
+            return None
         try:
             df = spark.read.parquet(self.path(table))
         except AnalysisException:
@@ -82,6 +89,8 @@ class TransactionBatchLoader:
         return df.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
 
     def _latest_version(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+        if not self._exists(spark, table):
+            return None
         try:
             df = spark.read.parquet(self.path(table))
         except AnalysisException:
