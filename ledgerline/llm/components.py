@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import materialize
 
+LINKS_PER_TASK = 200_000
+
 
 def components(links: DataFrame) -> DataFrame:
     """``(id, component_id)`` for every id in the links ``(a, b)``, where
@@ -19,17 +21,16 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(links.filter("a <> b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("u")).distinct())
     state = None
-    while True:
-        both = edges.select(F.col("u").alias("n"), F.col("v").alias("o")).union(edges.select(F.col("v").alias("n"), F.col("u").alias("o")))
+    while (now := edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()) != state:
+        state = now
+        edges = edges.coalesce(now[0] // LINKS_PER_TASK + 1)  # few links, few tasks
+        both = edges.select(F.inline(F.array(F.struct(F.col("u").alias("n"), F.col("v").alias("o")), F.struct(F.col("v").alias("n"), F.col("u").alias("o")))))
         least = both.groupBy("n").agg(F.least(F.min("o"), F.col("n")).alias("m"))
-        large = both.filter("o > n").join(least, "n").select(F.col("o").alias("v"), F.col("m").alias("u")).distinct()
+        large = both.filter("o > n").join(least, "n").select(F.col("o").alias("v"), F.col("m").alias("u"))
         least = large.groupBy("v").agg(F.min("u").alias("m"))
-        small = large.join(least, "v").select(F.col("u").alias("v"), F.col("m").alias("u")).filter("v <> u")
-        edges = materialize(small.union(least.select("v", F.col("m").alias("u"))).distinct())
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
+        # A link whose smaller end is the smallest stands for the node itself.
+        small = large.join(least, "v").select(F.when(F.col("u") == F.col("m"), F.col("v")).otherwise(F.col("u")).alias("v"), F.col("m").alias("u"))
+        edges = materialize(small.distinct())
     return edges.select(F.col("v").alias("id"), F.col("u").alias("component_id")).union(
         edges.select("u", F.col("u").alias("component_id")).distinct()
     )
