@@ -19,10 +19,9 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerline.llm.tables import read
-from ledgerline.llm.tokens import WordCache, tokenizer_file
+from ledgerline.llm.tokens import WordTokenizer, tokenizer_file
 from ledgerline.session import materialize, scratch_root
 
 #: Sources with at least this share of the text get a queue each; all smaller
@@ -36,12 +35,11 @@ Pieces = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 
 
 def _tokenise(batches: Iterator[pd.DataFrame], vocabulary: bytes, end_id: int) -> Iterator[pd.DataFrame]:
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    words = WordCache(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+    words = WordTokenizer(vocabulary)
     end = np.uint32(end_id).tobytes()
     part, served = TaskContext.get().partitionId(), {}
     for batch in batches:
-        ids = [b"".join([*map(words.__getitem__, text.replace("\n", " ").split(" ")), end]) for text in batch["text"]]
+        ids = [words.ids(text) + end for text in batch["text"]]
         tokens, before = [len(x) // 4 for x in ids], []
         for queue, n in zip(batch["queue"], tokens, strict=True):
             before.append(served.get(queue, 0))

@@ -2,9 +2,9 @@
 
 A string of LENGTH bytes is a repeat if it also starts earlier. Suffixes of the
 whole corpus cannot be sorted in one place, so they are dealt out by content:
-among the 16-byte grams of a string the one with the smallest hash is its
+among the 32-byte grams of a string the one with the smallest hash is its
 fingerprint, and equal strings have equal fingerprints. Neighbouring strings
-mostly share one, so a text falls into runs of about 40 starting places.
+mostly share one, so a text falls into runs of about 35 starting places.
 
 1. Runs are brought together by fingerprint. A fingerprint that occurs once has
    no repeats. Of runs equal in full, all but the earliest are repeats.
@@ -30,11 +30,11 @@ from ledgerline.llm.suffix_array import equal_prefixes
 from ledgerline.llm.tables import read, texts
 from ledgerline.session import materialize, scratch_root
 
-LENGTH, GRAM = 100, 16
+LENGTH, GRAM = 100, 32
 WINDOW = LENGTH - GRAM + 1  # grams in a string
 SEGMENT = 1 << 20  # starting places hashed at once
 CROWDED = 1000  # different runs of one fingerprint that are compared in one place
-TEXT_AT_ONCE = 1 << 20  # bytes whose suffixes are ranked together
+TEXT_AT_ONCE = 1 << 18  # bytes whose suffixes are ranked together
 
 REPEAT, COMPARE, SPLIT = 0, 1, 2
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
@@ -59,7 +59,9 @@ def _gram_hashes(data: bytes) -> np.ndarray:
     for i in range(min(8, size)):
         part = np.frombuffer(data, "<u8", (len(data) - i) // 8, i)
         words[i::8] = part
-    found = words[:-8] * _A ^ (words[8:] + _A) * _B
+    found = words[: size - GRAM + 8] * _A
+    for i in range(8, GRAM, 8):
+        found = (found ^ (found >> np.uint64(32)) ^ words[i : i + len(found)]) * _B
     found ^= found >> np.uint64(32)
     found *= _C
     return found ^ (found >> np.uint64(29))

@@ -11,12 +11,20 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_ranks(symbols: np.ndarray, levels: int) -> np.ndarray:
+def _below(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many of the sorted ``values`` lie below each limit. Limits are looked
+    up in order, which is several times faster than at random."""
+    order, out = np.argsort(limits), np.empty(len(limits), np.int64)
+    out[order] = np.searchsorted(values, limits[order])
+    return out
+
+
+def suffix_ranks(symbols: np.ndarray, levels: int, wanted: np.ndarray | None = None) -> np.ndarray:
     """Number of smaller suffixes for each suffix of ``symbols`` (positive
-    numbers; 0 separates texts). Suffixes are told apart by at least their
+    numbers; 0 separates texts), or for those at the places ``wanted`` only. Suffixes are told apart by at least their
     first ``3 ** levels`` symbols; equal ones share a rank."""
     if not levels or len(symbols) < 3:
-        return symbols
+        return symbols if wanted is None else symbols[wanted]
     n, text = len(symbols), np.concatenate((symbols, [0, 0, 0])).astype(np.int64)
     base = int(text.max()) + 1
     first, second, third = np.arange(1, n, 3), np.arange(2, n, 3), np.arange(0, n, 3)
@@ -26,21 +34,26 @@ def suffix_ranks(symbols: np.ndarray, levels: int) -> np.ndarray:
     names += 1
     if len(values) < len(names):
         ranks = suffix_ranks(np.concatenate((names[: len(first)], [0], names[len(first) :])), levels - 1)
-        names = np.unique(np.delete(ranks, len(first)), return_inverse=True)[1] + 1
+        names = np.concatenate((ranks[: len(first)], ranks[len(first) + 1 :])) + 1
     rank = np.zeros(n + 3, np.int64)
     rank[sampled] = names
 
     # A remaining suffix compares with either sampled kind by symbols up to the
     # next position where both have a rank.
-    size = n + 1
+    size = int(names.max()) + 1
     by_one = text[:n] * size + rank[1 : n + 1]
     by_two = (text[:n] * base + text[1 : n + 1]) * size + rank[2 : n + 2]
-    out = np.empty(n, np.int64)
-    ordered = np.sort(by_one[third])
-    out[third] = np.searchsorted(ordered, by_one[third]) + np.searchsorted(np.sort(by_one[first]), by_one[third]) + np.searchsorted(np.sort(by_two[second]), by_two[third])
+    thirds = np.sort(by_one[third]), np.sort(by_two[third])
     smaller = np.concatenate(([0], np.cumsum(np.bincount(names))))
-    out[first] = smaller[rank[first]] + np.searchsorted(ordered, by_one[first])
-    out[second] = smaller[rank[second]] + np.searchsorted(np.sort(by_two[third]), by_two[second])
+    places = np.arange(n) if wanted is None else wanted
+    kind = places % 3
+    third, first_wanted, second_wanted = (places[kind == k] for k in range(3))
+    out = np.empty(len(places), np.int64)
+    out[kind == 0] = (
+        _below(thirds[0], by_one[third]) + _below(np.sort(by_one[first]), by_one[third]) + _below(np.sort(by_two[second]), by_two[third])
+    )
+    out[kind == 1] = smaller[rank[first_wanted]] + _below(thirds[0], by_one[first_wanted])
+    out[kind == 2] = smaller[rank[second_wanted]] + _below(thirds[1], by_two[second_wanted])
     return out
 
 
@@ -48,7 +61,7 @@ def equal_prefixes(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.n
     """Numbers the distinct strings of ``length`` symbols at ``starts``:
     suffixes are brought in order and neighbours' prefixes compared."""
     levels = int(np.ceil(np.log(length) / np.log(3)))
-    ranks = suffix_ranks(symbols, levels)[starts]
+    ranks = suffix_ranks(symbols, levels, starts)
     order = np.argsort(ranks, kind="stable")
     windows = np.lib.stride_tricks.sliding_window_view(symbols.astype(np.uint16), length)
     differs = np.zeros(len(starts), np.int64)

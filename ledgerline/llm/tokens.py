@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
+
+import numpy as np
+from tokenizers import Tokenizer
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -12,22 +16,38 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-class WordCache(dict):
-    """Packed ids by word for tokenizers that never join words: each of the
-    first ``limit`` different words is encoded once, later new ones each time.
+class WordTokenizer(dict):
+    """Packed 32-bit ids of texts, for a byte-level tokenizer that lower-cases,
+    splits at white space and between letters and marks, and joins no words.
 
-    A full stop or comma after a letter is a token of its own, so words before
-    one are looked up without it.
+    Each of the first ``limit`` different words is encoded once. Plain Latin
+    words go straight to the model, since nothing else changes them.
     """
 
-    def __init__(self, encode, limit: int = 500_000):
+    #: A mark after another one (İ becomes a letter and a mark) is one token with
+    #: it, so such texts are only split at spaces.
+    MARKS = re.compile(r"[\W_İ][.,] ")
+
+    def __init__(self, vocabulary: bytes, limit: int = 400_000):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.tokenizer, self.limit = Tokenizer.from_buffer(vocabulary), limit
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
+        others = [b for b in range(256) if b not in plain]
+        self.letters = {b: 256 + i for i, b in enumerate(others)}
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
-        ids = self.encode(word)
+        if word.isalpha() and max(word) < "ɐ" and "İ" not in word:
+            tokens = self.tokenizer.model.tokenize(word.lower().encode().decode("latin-1").translate(self.letters))
+            ids = [token.id for token in tokens]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        packed = np.array(ids, "<u4").tobytes()
         if len(self) < self.limit and len(word) < 100:
-            self[word] = ids
-        return ids
+            self[word] = packed
+        return packed
+
+    def ids(self, text: str) -> bytes:
+        text = text.replace("\n", " ") + " "
+        if not self.MARKS.search(text):
+            text = text.replace(". ", " . ").replace(", ", " , ")
+        return b"".join(map(self.__getitem__, text.split(" ")))
