@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.merge import assert_unique
 from ledgerline.functions.hashing import row_hash
 from ledgerline.session import materialize
 
@@ -91,6 +92,7 @@ def scd2(
     is_current: str = "is_current",
     hash_col: str = "row_hash",
     hash_columns: Sequence[str | Column] | None = None,
+    check_unique: bool = True,
 ) -> DataFrame:
     """Apply one snapshot ``source`` (one row per key) to the type-2 table
     ``target`` and return the new contents.
@@ -101,9 +103,12 @@ def scd2(
     column. Differences in other columns are ignored, and keys absent from
     the source stay current. New versions are numbered after the target's
     highest key in key order. Closing and adding come from one plan, so a
-    single write publishes both.
+    single write publishes both. A source that repeats a key is refused unless
+    ``check_unique`` is off.
     """
     keys = list(keys)
+    if check_unique:
+        assert_unique(source, keys)
     hash_columns = list(hash_columns) if hash_columns is not None else list(tracked)
     ts_type = "timestamp_ntz"
     if target is None:

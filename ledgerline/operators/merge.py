@@ -35,9 +35,10 @@ def assert_unique(df: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"merge source repeats key {[dup[0][k] for k in keys]}")
 
 
-def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], check_unique: bool = False) -> DataFrame:
+def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str], check_unique: bool = True) -> DataFrame:
     """Matched rows take every source column; new keys are inserted; target
-    rows without a match stay. The source must hold one row per key."""
+    rows without a match stay. A source that repeats a key is refused; turn
+    ``check_unique`` off only for a source known to hold one row per key."""
     keys = list(keys)
     if check_unique:
         assert_unique(source, keys)

@@ -334,6 +334,8 @@ def approx_distinct_customers_per_month(spark: SparkSession, root: str) -> DataF
 
 ANOMALY_Z = 3.0
 MIN_HISTORY = 5
+#: Amounts that never vary still allow for about five per cent either way.
+LEAST_DEVIATION = 0.05
 
 
 def amount_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -365,10 +367,10 @@ def anomaly_scores(fact: DataFrame, hot_share: float = 0.01) -> DataFrame:
     hot = hot_keys(rows.select("account_id"), "account_id", hot_share)
     scored = enrich(rows.withColumn("_x", x), stats, "account_id", ["_n", "_s1", "_s2"], hot=hot)
     m = F.col("_n") - 1
-    mean = (F.col("_s1") - F.col("_x")) / m
-    var = (F.col("_s2") - F.col("_x") * F.col("_x") - m * mean * mean) / (m - 1)
-    sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    z = F.when((m >= MIN_HISTORY) & (sd > 0), (F.col("_x") - mean) / sd)
+    mean = F.try_divide(F.col("_s1") - F.col("_x"), m)
+    var = F.try_divide(F.col("_s2") - F.col("_x") * F.col("_x") - m * mean * mean, m - 1)
+    sd = F.greatest(F.sqrt(F.greatest(var, F.lit(0.0))), F.lit(LEAST_DEVIATION))
+    z = F.when(m >= MIN_HISTORY, (F.col("_x") - mean) / sd)
     return scored.select(
         "txn_id",
         "account_id",

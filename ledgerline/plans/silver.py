@@ -302,7 +302,7 @@ def fact_transaction(
         *carry,
     )
     if previous is not None:
-        fact = insert_new(previous, fact, ["txn_id"] if not fan_out else ["txn_id", "card_id"])
+        fact = insert_new(previous, fact, ["txn_id"])  # a transaction comes with all its cards at once
     return fact.select(*FACT, *carry), rejected
 
 

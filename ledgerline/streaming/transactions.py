@@ -28,7 +28,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions import parse as P
 from ledgerline.operators.dedup import first_per_key
@@ -39,18 +38,16 @@ from ledgerline.plans import bronze as B
 from ledgerline.plans import silver as S
 from ledgerline.plans.feeds import TXN_FEED
 from ledgerline.plans.lakehouse import Lakehouse
-from ledgerline.session import persist, scratch_root
+from ledgerline.session import path_exists, persist, scratch_root
 
 WATERMARK_DELAY_MICROS = 48 * 3600 * 1_000_000
 DAY_MICROS = 86_400 * 1_000_000
 OUTPUTS = ("quarantine", "bronze", "city", "fact", "daily")
 
 
-def txn_stream(spark: SparkSession, path: str, glob: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    """The transaction feed under ``path`` as a stream of records."""
+def txn_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """The transaction feed, a file or a folder of part files, as a stream of records."""
     reader = spark.readStream.schema(TXN_FEED).option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
@@ -74,27 +71,18 @@ class TransactionBatchLoader:
         base = f"{self.out}/{table}"
         return base if batch_id is None else f"{base}/batch_id={batch_id}"
 
-    def _exists(self, spark: SparkSession, table: str) -> bool:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
-
     def _earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-        if not self._exists(spark, table):
-            return None
-        try:
-            df = spark.read.parquet(self.path(table))
-        except AnalysisException:
+        # The first batch has nothing before it, only what a failed attempt left.
+        if batch_id == 0 or not path_exists(spark, self.path(table)):
             return None
+        df = spark.read.parquet(self.path(table))
         return df.where(F.col("batch_id") < F.lit(batch_id)).drop("batch_id")
 
     def _latest_version(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-        if not self._exists(spark, table):
-            return None
-        try:
-            df = spark.read.parquet(self.path(table))
-        except AnalysisException:
+        # The first batch has nothing before it, only what a failed attempt left.
+        if batch_id == 0 or not path_exists(spark, self.path(table)):
             return None
+        df = spark.read.parquet(self.path(table))
         versions = [r[0] for r in df.select("batch_id").distinct().collect() if r[0] < batch_id]
         if not versions:
             return None
@@ -220,17 +208,11 @@ def run_stream(
 def _run(spark: SparkSession, root: str, outputs: Iterable[str], accounts=None, cards=None) -> TransactionBatchLoader:
     out = scratch_root(spark, "stream")
     loader = TransactionBatchLoader(out, outputs, accounts, cards)
-    run_stream(spark, txn_stream(spark, root, glob="txn_feed.parquet"), loader, f"{out}/_checkpoint")
+    # As a pattern, the path may name one file as well as a folder of them.
+    run_stream(spark, txn_stream(spark, f"{root}/{{txn_feed.parquet}}"), loader, f"{out}/_checkpoint")
     return loader
 
 
-def _read(spark: SparkSession, loader: TransactionBatchLoader, table: str, schema: T.StructType | None = None) -> DataFrame:
-    try:
-        return spark.read.parquet(loader.path(table)).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def _latest(spark: SparkSession, loader: TransactionBatchLoader, table: str) -> DataFrame:
     df = spark.read.parquet(loader.path(table))
     last = df.agg(F.max("batch_id")).first()[0]

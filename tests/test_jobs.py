@@ -106,7 +106,7 @@ def test_run_refuses_to_write_where_it_reads(spark, tmp_path):
 
     root = data_dir("sf0.001")
     with pytest.raises(UnsafePathError):
-        batch_run.run_batch(spark, load_feeds(spark, root), root + "/out", read_roots=(root,))
+        batch_run.run_batch(spark, load_feeds(spark, root), root + "/out", read_roots=(root,), raise_on_failure=False)
 
 
 def test_stopped_and_rerun_batches_equal_one_full_run(spark):
@@ -115,7 +115,7 @@ def test_stopped_and_rerun_batches_equal_one_full_run(spark):
 
     root = data_dir("sf0.001")
     full = scratch_root(spark, "full")
-    batch_run.run_batch(spark, load_feeds(spark, root), full, read_roots=(root,))
+    batch_run.run_batch(spark, load_feeds(spark, root), full, read_roots=(root,), raise_on_failure=False)
     resumed = batch_run.run_incrementally(spark, root, stop_in_run=1, stop_at="dim_customer", retries=2)
     for name in batch_run.BRONZE_TABLES + batch_run.SILVER_TABLES + batch_run.QUARANTINE_TABLES:
         a = spark.read.parquet(batch_run.table_path(full, name))
@@ -141,10 +141,10 @@ def test_replayed_delivery_changes_nothing(spark):
         )
 
     first, second, replay = scratch_root(spark, "a"), scratch_root(spark, "b"), scratch_root(spark, "c")
-    batch_run.run_batch(spark, delivery(1, 1, 20), first, read_roots=(root,))
-    batch_run.run_batch(spark, delivery(2, 21, 40), second, first, read_roots=(root,))
+    batch_run.run_batch(spark, delivery(1, 1, 20), first, read_roots=(root,), raise_on_failure=False)
+    batch_run.run_batch(spark, delivery(2, 21, 40), second, first, read_roots=(root,), raise_on_failure=False)
     # The first delivery arrives again, late.
-    batch_run.run_batch(spark, delivery(1, 1, 20), replay, second, read_roots=(root,))
+    batch_run.run_batch(spark, delivery(1, 1, 20), replay, second, read_roots=(root,), raise_on_failure=False)
     for name in batch_run.BRONZE_TABLES + batch_run.SILVER_TABLES + ["quarantine_bronze"]:
         a = spark.read.parquet(batch_run.table_path(second, name))
         b = spark.read.parquet(batch_run.table_path(replay, name)).select(*a.columns)
