@@ -71,23 +71,37 @@ def _sketch(batches: Iterator[pd.DataFrame], words: int) -> Iterator[pd.DataFram
 
 
 def _link(rows: pd.DataFrame, words: int, percent: int) -> pd.DataFrame | None:
-    """Links that connect the documents of one block. Only pairs not connected
-    yet are compared, by their full sets; sizes too far apart cannot match."""
+    """Links that connect the documents of one block, by their full sets. Sizes
+    of all intersections come from products of the membership matrix, some
+    columns at a time; shingles of a single document have no part in them."""
+    rows = rows.drop_duplicates("doc_id")
     if len(rows) < 2:
         return None
-    hashes = WordHashes()
-    members = sorted(((set(shingles(text, words, hashes).tolist()), doc, group) for doc, text, group in zip(rows["doc_id"], rows["text"], rows["group"], strict=True)), key=lambda x: (len(x[0]), x[1]))
-    sizes, groups, links = np.array([len(m[0]) for m in members]), np.array([m[2] for m in members]), []
-    for j, (found, doc, _) in enumerate(members):
-        first = np.searchsorted(sizes, len(found) * percent / 100 - 1e-6)
-        for i in range(j - 1, first - 1, -1):
-            if groups[i] == groups[j]:
-                continue
-            both = len(found & members[i][0])
-            if 100 * both >= percent * (len(found) + len(members[i][0]) - both):
-                links.append((members[i][1], doc))
-                groups[groups == groups[i]] = groups[j]
-    return pd.DataFrame(links, columns=["a", "b"]) if links else None
+    hashes, n = WordHashes(), len(rows)
+    sets = [shingles(text, words, hashes) for text in rows["text"]]
+    sizes = np.array([len(found) for found in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(n), sizes)
+    shared = uses[column] > 1
+    column, owner = (np.cumsum(uses > 1) - 1)[column[shared]], owner[shared]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    both = np.zeros((n, n), np.float64)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, (first, first + 2048))
+        member = np.zeros((n, min(2048, int(column[-1]) + 1 - first)), np.float32)
+        member[owner[a:b], column[a:b] - first] = 1
+        both += member @ member.T
+    linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+    ids = rows["doc_id"].to_numpy()
+    least = ids.copy()
+    while True:
+        reached = np.minimum(least, np.where(linked, least[None, :], np.iinfo(np.int64).max).min(axis=1))
+        if (reached == least).all():
+            break
+        least = reached
+    connected = least != ids
+    return pd.DataFrame({"a": least[connected], "b": ids[connected]}) if connected.any() else None
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
@@ -115,7 +129,7 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
     own = F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     first = members.withColumn("block", F.explode(F.when(F.col("common"), every).otherwise(F.array(own))))
-    first = first.select("doc_id", "text", F.col("doc_id").alias("group"), F.xxhash64("component_id", "block").alias("meeting"))
+    first = first.select("doc_id", "text", F.xxhash64("component_id", "block").alias("meeting"))
     links = materialize(map_groups(first, "meeting", work, "a long, b long"))
 
     large = members.filter("blocks > 1")
@@ -130,7 +144,7 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
     # Documents outside the main part go to all blocks, and blocks to all parts.
     outside = split.filter("outside").withColumn("block", F.explode(every)).withColumn("part", part)
     inside = split.withColumn("block", own).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    second = outside.unionByName(inside).select("doc_id", "text", "group", F.xxhash64("component_id", "block", "part").alias("meeting"))
+    second = outside.unionByName(inside).select("doc_id", "text", F.xxhash64("component_id", "block", "part").alias("meeting"))
     return links.union(map_groups(second, "meeting", work, "a long, b long"))
 
 

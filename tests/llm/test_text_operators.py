@@ -77,7 +77,7 @@ def repeats(rows):
     return out
 
 
-@pytest.mark.parametrize("crowded", [1000, 2])
+@pytest.mark.parametrize("crowded", [150, 2])
 def test_repeated_spans_match_brute_force(spark, docs, rows, crowded, monkeypatch):
     monkeypatch.setattr(repeated_text, "CROWDED", crowded)
     if crowded == 2:  # tasks import the module anew, so the steps are run here
