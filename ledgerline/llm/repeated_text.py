@@ -32,7 +32,7 @@ from ledgerline.session import materialize, scratch_root
 
 LENGTH, GRAM = 100, 32
 WINDOW = LENGTH - GRAM + 1  # grams in a string
-SEGMENT = 1 << 20  # starting places hashed at once
+SEGMENT = 1 << 18  # starting places hashed at once
 CROWDED = 150  # different runs of one fingerprint that are compared in one place
 TEXT_AT_ONCE = 1 << 18  # bytes whose suffixes are ranked together
 
