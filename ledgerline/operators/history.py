@@ -151,7 +151,7 @@ def history_from_snapshots(
     batch: str,
     tracked: Sequence[str],
     landed: str,
-    sk: str,
+    sk: str | None,
     closed_at: str = "closed_at",
     is_current: str = "is_current",
     start: int = 0,
@@ -164,7 +164,7 @@ def history_from_snapshots(
     and closes at the ``landed`` time of the key's next version. Keys are
     numbered in (batch, key) order after ``start``, so each batch continues
     the previous maximum, exactly as applying the batches one by one with
-    ``scd2``. Windows are per key and hold one row per batch.
+    ``scd2``; with ``sk`` None they are not numbered. Windows are per key and hold one row per batch.
     """
     keys = list(keys)
     by_batch = Window.partitionBy(*keys).orderBy(batch)
@@ -173,4 +173,4 @@ def history_from_snapshots(
         same_as_previous = same_as_previous & F.col(c).eqNullSafe(F.lag(c).over(by_batch))
     starts = rows.withColumn("_new", F.lag(batch).over(by_batch).isNull() | ~same_as_previous).where(F.col("_new")).drop("_new")
     versions = starts.withColumn(closed_at, F.lead(landed).over(by_batch)).withColumn(is_current, F.col(closed_at).isNull())
-    return assign_keys(versions, [batch, *keys], sk, start=start)
+    return versions if sk is None else assign_keys(versions, [batch, *keys], sk, start=start)

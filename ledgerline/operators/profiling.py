@@ -5,11 +5,8 @@ pass (distinct counts expand each row once per column). The approximate
 profile keeps partial aggregates small:
 
 * medians come from ``percentile_approx`` (rank error 1/10,000);
-* distinct counts use hash sampling: a coarse HyperLogLog++ estimate sets,
-  per column, a hash threshold that keeps about ``SAMPLE_VALUES`` distinct
-  values; those are counted exactly and scaled up. A column with fewer
-  distinct values than that keeps all of them, so its count is exact; larger
-  ones are within about 1%.
+* distinct counts come from theta sketches of value hashes, which are exact
+  up to 2 ** ``SKETCH_BITS`` values and have a standard error of 0.8% beyond.
 """
 
 from __future__ import annotations
@@ -21,18 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PROFILE_COLUMNS = ["table_name", "column_name", "row_count", "null_count", "distinct_count", "mean", "stddev", "median"]
-SKETCH_RSD = 0.02  # relative standard deviation of the grouped distinct-count sketch
-COARSE_RSD = 0.05  # sketch used only to size the hash sample
-SAMPLE_VALUES = 20_000  # distinct values kept per column by the hash sample
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000  # rank error of percentile_approx is 1/accuracy of the count
-EXACT_BELOW = 1000  # grouped sketch estimates under this are replaced by exact counts
-_HASH_BITS = 53
 
 
 def _numeric(dt: T.DataType) -> bool:
     return isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType))
 
 
+def _distinct_estimate(c: str) -> Column:
+    """Number of distinct non-NULL values of a column."""
+    hashed = F.when(F.col(c).isNotNull(), F.xxhash64(c))
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(hashed, SKETCH_BITS)), F.lit(0)).cast("bigint")
+
+
 def _clean_number(c: str, dt: T.DataType) -> Column:
     col = F.col(c).cast("double")
     if isinstance(dt, (T.FloatType, T.DoubleType)):
@@ -52,7 +51,7 @@ def profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None
         if exact:
             aggs.append(F.count_distinct(F.col(c)).alias(f"_dis{i}"))
         else:
-            aggs.append(F.approx_count_distinct(F.col(c), COARSE_RSD).alias(f"_dis{i}"))
+            aggs.append(_distinct_estimate(c).alias(f"_dis{i}"))
         if _numeric(types[c]):
             v = _clean_number(c, types[c])
             aggs.append(F.avg(v).alias(f"_avg{i}"))
@@ -62,9 +61,7 @@ def profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None
     # One aggregation pass; the result is a single row of metrics.
     stats = df.agg(*aggs).first()
     values = stats.asDict()
-    if not exact:
-        values.update(_sampled_distinct_counts(df, values, columns))
-    else:
+    if exact:
         numeric = [(i, c) for i, c in enumerate(columns) if _numeric(types[c])]
         medians = exact_medians(df, {c: _clean_number(c, types[c]) for _, c in numeric})
         values.update({f"_med{i}": medians.get(c) for i, c in numeric})
@@ -160,55 +157,8 @@ def exact_medians(df: DataFrame, columns: dict[str, Column], partitions: int | N
     return out
 
 
-def _hash_fraction(c: str) -> Column:
-    """A value's hash as a fraction in [0, 1)."""
-    return F.xxhash64(F.col(c)).bitwiseAND(F.lit((1 << _HASH_BITS) - 1)).cast("double") / F.lit(float(1 << _HASH_BITS))
-
-
-def _sampled_distinct_counts(df: DataFrame, values: dict, columns: Sequence[str]) -> dict:
-    fractions = {}
-    for i, _ in enumerate(columns):
-        est = values[f"_dis{i}"] or 0
-        fractions[i] = min(1.0, SAMPLE_VALUES / max(est * 0.8, 1.0))
-    aggs = [
-        F.count_distinct(F.when(_hash_fraction(c) < F.lit(fractions[i]), F.col(c)) if fractions[i] < 1.0 else F.col(c)).alias(
-            f"_dis{i}"
-        )
-        for i, c in enumerate(columns)
-    ]
-    kept = df.agg(*aggs).first().asDict()
-    return {k: int(round(v / fractions[int(k[4:])])) for k, v in kept.items()}
-
-
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], column: str, rows_name: str = "rows", name: str = "distinct") -> DataFrame:
-    """Per group: exact row count and an estimate of distinct ``column``
-    values (HyperLogLog++, about 1% standard error). Groups estimated under
-    ``EXACT_BELOW`` values get an exact count from a distinct aggregation
-    restricted to them."""
-    keys = list(keys)
-    sketch = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).cast("bigint").alias(rows_name),
-        F.approx_count_distinct(column, SKETCH_RSD).cast("bigint").alias("_est"),
-    )
-    small = sketch.where(F.col("_est") < F.lit(EXACT_BELOW)).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        term = F.col(k).eqNullSafe(F.col(f"_s_{k}"))
-        cond = term if cond is None else cond & term
-    from ledgerline.operators.joins import broadcast_if_small
-
-    values = df.select(*keys, column).where(F.col(column).isNotNull())
-    small_b = broadcast_if_small(small, 100_000)
-    if small_b is not small:
-        # Few small groups: filter rows map-side, then deduplicate what is left.
-        pairs = values.join(small_b, cond, "left_semi").distinct()
-    else:
-        # Many small groups: deduplicate first, so no hot group is shuffled whole.
-        pairs = values.distinct().join(small, cond, "left_semi")
-    exact = (
-        pairs.groupBy(*keys)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("_exact"))
-        .select(*[F.col(k).alias(f"_s_{k}") for k in keys], "_exact")
-    )
-    out = sketch.join(exact, cond, "left")
-    return out.select(*keys, rows_name, F.coalesce(F.col("_exact"), F.col("_est")).alias(name))
+    """Per group: exact row count and an estimate of distinct non-NULL values
+    of ``column``, from one sketch a group. Sketches are merged map-side, so a
+    group that holds most rows costs no more than others."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias(rows_name), _distinct_estimate(column).alias(name))

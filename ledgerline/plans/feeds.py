@@ -8,6 +8,7 @@ their native types, with transaction times kept as the text delivered.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,9 @@ ENTITY = {
 
 
 def load_feed(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read feed ``name`` from ``<root>/<name>.<fmt>`` with its declared schema."""
-    path = f"{root.rstrip('/')}/{name}.{fmt}"
+    """Read feed ``name`` from ``<root>/<name>.<fmt>`` with its declared schema.
+    A ``json_array`` feed lies in a ``.json`` file."""
+    path = f"{root.rstrip('/')}/{name}.{fmt.removesuffix('_array')}"
     return read_any(spark, path, FEED_SCHEMAS[name], fmt)
 
 
@@ -81,11 +83,8 @@ class Feeds:
     txns: DataFrame
 
 
-def load_feeds(spark: SparkSession, root: str, fmt: str = "parquet") -> Feeds:
-    """All four feeds of ``root``."""
-    return Feeds(
-        load_feed(spark, root, "customer_feed", fmt),
-        load_feed(spark, root, "account_feed", fmt),
-        load_feed(spark, root, "card_feed", fmt),
-        load_feed(spark, root, "txn_feed", fmt),
-    )
+def load_feeds(spark: SparkSession, root: str, fmt: str | Mapping[str, str] = "parquet") -> Feeds:
+    """All four feeds of ``root``, in one format or in one for each feed's name
+    (Parquet where a name is missing)."""
+    formats = dict.fromkeys(FEED_SCHEMAS, fmt) if isinstance(fmt, str) else fmt
+    return Feeds(*[load_feed(spark, root, name, formats.get(name, "parquet")) for name in FEED_SCHEMAS])

@@ -80,6 +80,11 @@ class Lakehouse:
     def dim_customer(self) -> DataFrame:
         return S.customer_history(self.customer_rows)
 
+    @cached_property
+    def customer_versions(self) -> DataFrame:
+        """The customer dimension without surrogate keys."""
+        return S.customer_history(self.customer_rows, numbered=False)
+
     def dim_customer_until(self, last_batch: int) -> DataFrame:
         return S.customer_history(self.customer_rows, last_batch)
 
@@ -118,16 +123,17 @@ class Lakehouse:
         return [r["card_id"] for r in picks.select("card_id").collect() if r["card_id"] is not None]
 
     @cached_property
-    def _fact(self) -> tuple[DataFrame, DataFrame]:
-        return S.fact_transaction(self.bronze_txns, self.bronze_accounts, self.bronze_cards, hot=self.hot_accounts)
-
-    @property
     def fact(self) -> DataFrame:
-        return self._fact[0]
+        return S.fact_transaction(self.bronze_txns, self.bronze_accounts, self.bronze_cards, hot=self.hot_accounts)[0]
 
-    @property
+    @cached_property
+    def payments(self) -> DataFrame:
+        """The fact with the transactions' own columns only: no look-up runs."""
+        return S.payments(S.fact_rows(self.bronze_txns)[0])
+
+    @cached_property
     def fact_rejected(self) -> DataFrame:
-        return self._fact[1]
+        return S.fact_rows(self.bronze_txns)[1]
 
     def fact_fan_out(self) -> DataFrame:
         return S.fact_transaction(
@@ -136,3 +142,6 @@ class Lakehouse:
 
     def completed_fact(self) -> DataFrame:
         return self.fact.where(F.col("txn_status") == F.lit("CONCLUIDA"))
+
+    def completed_payments(self) -> DataFrame:
+        return self.payments.where(F.col("txn_status") == F.lit("CONCLUIDA"))

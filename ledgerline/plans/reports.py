@@ -17,6 +17,7 @@ from ledgerline.operators.ranking import top_k_by_value
 from ledgerline.plans import gold as G
 from ledgerline.plans.lakehouse import Lakehouse
 from ledgerline.plans.loads import card_latest_rows
+from ledgerline.session import materialize
 
 TOTAL = "decimal(28,2)"
 TRANSFER_TYPES = ["PIX", "TED", "DOC"]
@@ -38,13 +39,13 @@ def _dated(fact: DataFrame) -> DataFrame:
 
 def report_city_activity(spark: SparkSession, root: str) -> DataFrame:
     """Completed transactions per city and type."""
-    return G.city_activity(Lakehouse(spark, root).fact)
+    return G.city_activity(Lakehouse(spark, root).payments)
 
 
 def report_weekend_spend(spark: SparkSession, root: str) -> DataFrame:
     """Amount per current customer name, split into weekend and weekday."""
     lh = Lakehouse(spark, root)
-    return G.weekend_spend(lh.fact, lh.dim_customer, lh.dim_date)
+    return G.weekend_spend(lh.fact, lh.customer_versions, lh.dim_date)
 
 
 def report_top_card_limits(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +63,7 @@ def top_card_limits_per_card(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- spending
 
 def daily_account_spend(spark: SparkSession, root: str) -> DataFrame:
-    fact = _dated(Lakehouse(spark, root).completed_fact())
+    fact = _dated(Lakehouse(spark, root).completed_payments())
     return fact.groupBy("account_id", "txn_date").agg(_count().alias("txn_count"), _total().alias("total_amount"))
 
 
@@ -80,7 +81,7 @@ def monthly_customer_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spend_by_channel_status(spark: SparkSession, root: str) -> DataFrame:
-    fact = Lakehouse(spark, root).fact
+    fact = Lakehouse(spark, root).payments
     return (
         fact.groupBy("channel", "txn_status")
         .agg(_count().alias("txn_count"), _total().alias("total_amount"))
@@ -91,7 +92,7 @@ def spend_by_channel_status(spark: SparkSession, root: str) -> DataFrame:
 def category_spend_share(spark: SparkSession, root: str) -> DataFrame:
     """Each category's share of completed spending. The grand total is the
     sum of the per-category totals, so the data is aggregated once."""
-    per = Lakehouse(spark, root).completed_fact().groupBy("category").agg(_total().alias("total_amount"))
+    per = materialize(Lakehouse(spark, root).completed_payments().groupBy("category").agg(_total().alias("total_amount")))
     grand = per.agg(F.sum("total_amount")).first()[0]
     share = F.col("total_amount").cast("double") / F.lit(float(grand)) if grand else F.lit(None).cast("double")
     return per.select("category", "total_amount", share.alias("share"))
@@ -112,12 +113,12 @@ def card_limit_utilization(spark: SparkSession, root: str) -> DataFrame:
 def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
     active = lh.dim_account.where(F.col("account_status") == F.lit("ATIVA"))
-    used = lh.fact.select("account_id").where(F.col("account_id").isNotNull()).distinct()
+    used = lh.payments.select("account_id").where(F.col("account_id").isNotNull()).distinct()
     return active.join(used, "account_id", "left_anti").select("account_id", "account_type", "opened_on")
 
 
 def city_type_amount_top3(spark: SparkSession, root: str) -> DataFrame:
-    fact = Lakehouse(spark, root).completed_fact().where(
+    fact = Lakehouse(spark, root).completed_payments().where(
         F.col("txn_city").isNotNull() & F.col("txn_type").isNotNull()
     )
     totals = fact.groupBy("txn_city", "txn_type").agg(_total().alias("total_amount"))
@@ -127,7 +128,7 @@ def city_type_amount_top3(spark: SparkSession, root: str) -> DataFrame:
 def closed_account_activity(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
     closed = lh.dim_account.where(F.col("closed_on").isNotNull()).select("account_id", "closed_on")
-    fact = enrich(_dated(lh.fact), closed, "account_id", ["closed_on"], hot=lh.hot_accounts)
+    fact = enrich(_dated(lh.payments), closed, "account_id", ["closed_on"], hot=lh.hot_accounts)
     return fact.where(F.col("closed_on") < F.col("txn_date")).select(
         "txn_id", "account_id", "closed_on", "txn_date", "txn_status", "amount"
     )
@@ -143,7 +144,7 @@ def blocked_card_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transfer_pair_totals(spark: SparkSession, root: str) -> DataFrame:
-    fact = Lakehouse(spark, root).completed_fact().where(F.col("dest_account_id").isNotNull())
+    fact = Lakehouse(spark, root).completed_payments().where(F.col("dest_account_id").isNotNull())
     return fact.groupBy("account_id", "dest_account_id").agg(_count().alias("txn_count"), _total().alias("total_amount"))
 
 
@@ -153,7 +154,7 @@ def transfer_destinations(spark: SparkSession, root: str) -> DataFrame:
     Transfers are first aggregated per (type, source, destination) so that
     only distinct destinations meet the account dimension."""
     lh = Lakehouse(spark, root)
-    fact = lh.completed_fact().where(F.col("dest_account_id").isNotNull())
+    fact = lh.completed_payments().where(F.col("dest_account_id").isNotNull())
     pairs = fact.groupBy("txn_type", "account_id", "dest_account_id").agg(
         _count().alias("_n"), F.sum("amount").alias("_amt")
     )
@@ -170,14 +171,14 @@ def transfer_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def busiest_accounts_top10(spark: SparkSession, root: str) -> DataFrame:
-    per = Lakehouse(spark, root).completed_fact().groupBy("account_id").agg(
+    per = Lakehouse(spark, root).completed_payments().groupBy("account_id").agg(
         _count().alias("txn_count"), _total().alias("total_amount")
     )
     return top_k_by_value(per, [], "txn_count", 10, "rnk")
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    fact = _dated(Lakehouse(spark, root).fact)
+    fact = _dated(Lakehouse(spark, root).payments)
     done = F.col("txn_status") == F.lit("CONCLUIDA")
     return fact.groupBy("txn_date").agg(
         _count().alias("txn_count"),
@@ -188,7 +189,7 @@ def daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_rate_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    fact = Lakehouse(spark, root).fact
+    fact = Lakehouse(spark, root).payments
     return (
         fact.groupBy("channel")
         .agg(_count().alias("txn_count"), F.count_if(F.col("txn_status") == F.lit("ERRO")).cast("bigint").alias("error_count"))
@@ -198,7 +199,7 @@ def error_rate_by_channel(spark: SparkSession, root: str) -> DataFrame:
 
 def income_band_spend(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
-    current = lh.dim_customer.select("customer_id", "monthly_income", "is_current")
+    current = lh.customer_versions.select("customer_id", "monthly_income", "is_current")
     # Summed per customer first, so each customer meets the dimension once.
     per_customer = lh.completed_fact().groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_amount")
@@ -224,7 +225,7 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
     transactions, spending and last activity. Every input is aggregated to
     one row per customer before the joins."""
     lh = Lakehouse(spark, root)
-    current = lh.dim_customer.where(F.col("is_current")).select("customer_id", "name", "city")
+    current = lh.customer_versions.where(F.col("is_current")).select("customer_id", "name", "city")
     accounts = lh.bronze_accounts.select("account_id", "customer_id").where(F.col("customer_id").isNotNull())
     per_acct = accounts.groupBy("customer_id").agg(_count().alias("accounts"))
     cards = lh.bronze_cards.select(F.col("account_id").alias("card_account"))
@@ -256,14 +257,14 @@ def _dated_or_null(fact: DataFrame) -> DataFrame:
 
 def customers_without_accounts(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
-    current = lh.dim_customer.where(F.col("is_current")).select("customer_id", "name", "city")
+    current = lh.customer_versions.where(F.col("is_current")).select("customer_id", "name", "city")
     owners = lh.bronze_accounts.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return current.join(owners, "customer_id", "left_anti")
 
 
 def accounts_without_customer(spark: SparkSession, root: str) -> DataFrame:
     lh = Lakehouse(spark, root)
-    known = lh.dim_customer.select(F.col("customer_id").alias("_v")).distinct()
+    known = lh.customer_versions.select(F.col("customer_id").alias("_v")).distinct()
     bronze_ids = lh.bronze_customers.select(F.col("customer_id").alias("_b")).distinct()
     accts = lh.bronze_accounts.select("account_id", "customer_id")
     missing = accts.join(known, accts["customer_id"] == known["_v"], "left_anti")
@@ -303,7 +304,7 @@ def amount_quantiles_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amount per type.
     ``percentile_approx`` keeps a bounded summary per group, so a type that
     holds most rows costs no more memory than a small one."""
-    fact = Lakehouse(spark, root).fact
+    fact = Lakehouse(spark, root).payments
     q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], 10_000)
     return fact.groupBy("txn_type").agg(_count().alias("n"), q.alias("_q")).select(
         "txn_type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
@@ -314,9 +315,8 @@ def heavy_hitter_accounts(spark: SparkSession, root: str, min_share: float = 0.0
     """Accounts carrying at least ``min_share`` of all fact rows. Counting
     per account is a partial aggregation; there are at most
     ``1 / min_share`` such accounts."""
-    fact = Lakehouse(spark, root).fact.select("account_id")
-    per = fact.groupBy("account_id").agg(_count().alias("_n"))
-    total = fact.count()
+    per = materialize(Lakehouse(spark, root).payments.groupBy("account_id").agg(_count().alias("_n")))
+    total = per.agg(F.sum("_n")).first()[0] or 0
     return (
         per.withColumn("share", F.col("_n").cast("double") / F.lit(float(max(total, 1))))
         .where(F.col("share") >= F.lit(min_share))
@@ -340,7 +340,7 @@ LEAST_DEVIATION = 0.05
 
 def amount_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every fact transaction scored for how unusual its amount is for its account."""
-    return anomaly_scores(Lakehouse(spark, root).fact)
+    return anomaly_scores(Lakehouse(spark, root).payments)
 
 
 def anomaly_scores(fact: DataFrame, hot_share: float = 0.01) -> DataFrame:

@@ -101,7 +101,7 @@ def split_customers(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split(clean_customers(bronze), customer_rules())
 
 
-def customer_history(rows: DataFrame, last_batch: int | None = None) -> DataFrame:
+def customer_history(rows: DataFrame, last_batch: int | None = None, numbered: bool = True) -> DataFrame:
     """Type-2 customer history from normalised bronze rows, one per
     (customer_id, batch_no), as delivered in every batch up to ``last_batch``.
 
@@ -111,7 +111,8 @@ def customer_history(rows: DataFrame, last_batch: int | None = None) -> DataFram
     (NULL equals NULL) from the previous valid row; it closes at the landing
     time of the customer's next version. Surrogate keys follow
     (batch, customer_id), which continues each batch's keys after the
-    previous maximum. Windows here are per customer and hold at most one row
+    previous maximum; without ``numbered`` they are left out, which saves a sort
+    of all versions. Windows here are per customer and hold at most one row
     per batch.
     """
     if last_batch is not None:
@@ -119,8 +120,9 @@ def customer_history(rows: DataFrame, last_batch: int | None = None) -> DataFram
     valid, _ = split(clean_customers(rows), customer_rules())
     # Several delivered ids can read as one number ("7", "07"): keep one per batch.
     valid = first_per_key(valid, ["customer_id", "batch_no"], ["source_id"])
-    keyed = history_from_snapshots(valid, ["customer_id"], "batch_no", TRACKED, "landed_at", "customer_sk")
-    return keyed.withColumn("row_hash", row_hash(TRACKED)).select(*DIM_CUSTOMER)
+    keyed = history_from_snapshots(valid, ["customer_id"], "batch_no", TRACKED, "landed_at", "customer_sk" if numbered else None)
+    columns = [c for c in DIM_CUSTOMER if numbered or c != "customer_sk"]
+    return keyed.withColumn("row_hash", row_hash(TRACKED)).select(*columns)
 
 
 def apply_customer_batch(history: DataFrame | None, bronze: DataFrame, as_of: Column) -> DataFrame:
@@ -242,6 +244,29 @@ def fact_rows(bronze_txns: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split(bronze_txns, amount_rules())
 
 
+def _own_columns() -> list[str | Column]:
+    """What the fact takes from the transaction itself."""
+    return [
+        "txn_id",
+        "account_id",
+        txn_date_key("txn_time").alias("date_sk"),
+        "dest_account_id",
+        "channel",
+        "category",
+        "description",
+        "txn_city",
+        "txn_type",
+        "txn_status",
+        as_money("amount").alias("amount"),
+    ]
+
+
+def payments(valid_txns: DataFrame) -> DataFrame:
+    """The fact's rows without what accounts and cards add to them, for
+    reports that need no look-up."""
+    return valid_txns.select(*_own_columns())
+
+
 def fact_transaction(
     bronze_txns: DataFrame,
     bronze_accounts: DataFrame,
@@ -282,24 +307,7 @@ def fact_transaction(
         hot=hot,
     )
     fact = enriched.select(
-        "txn_id",
-        "customer_id",
-        "card_id",
-        "account_id",
-        txn_date_key("txn_time").alias("date_sk"),
-        "dest_account_id",
-        "channel",
-        "category",
-        "description",
-        "txn_city",
-        "txn_type",
-        "txn_status",
-        as_money("amount").alias("amount"),
-        "balance",
-        "credit_limit",
-        "card_limit_used",
-        "card_limit",
-        *carry,
+        *_own_columns(), "customer_id", "card_id", "balance", "credit_limit", "card_limit_used", "card_limit", *carry
     )
     if previous is not None:
         fact = insert_new(previous, fact, ["txn_id"])  # a transaction comes with all its cards at once

@@ -27,8 +27,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = False) -> DataFrame:
     """JSON records. ``multiline=True`` reads one JSON array per file (such a
     file is read by one task); JSON Lines files split across tasks. With a
-    schema, time fields declared as text stay as written."""
-    reader = spark.read.option("multiLine", multiline)
+    schema, time fields declared as text stay as written, and a record that is
+    malformed, or an array read line by line, raises an error."""
+    reader = spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE" if schema is None else "FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -43,12 +44,13 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def read_any(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str | None = None) -> DataFrame:
-    """Dispatch on ``fmt`` or the file extension: csv, json or parquet."""
+    """Dispatch on ``fmt`` or the file extension: csv, json (one record a
+    line), json_array (one array a file) or parquet."""
     kind = (fmt or path.rsplit(".", 1)[-1]).lower()
     if kind == "csv":
         return read_csv(spark, path, schema)
-    if kind in ("json", "jsonl"):
-        return read_json(spark, path, schema, multiline=False)
+    if kind in ("json", "jsonl", "json_array"):
+        return read_json(spark, path, schema, multiline=kind == "json_array")
     return read_parquet(spark, path, schema)
 
 
