@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read
+from ledgerline.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Host and path prefix with the verdict; the longest that fits decides.
@@ -41,42 +42,55 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+def reputation(outcomes: DataFrame, others: DataFrame | None = None, z: float = 1.645) -> DataFrame:
     """Share of bad pages per host from ``(host, bad)``: posterior ``mean`` and
-    lower ``bound`` at ``z`` standard deviations.
+    lower ``bound`` at ``z`` standard deviations. Hosts of ``others`` are
+    estimated too: without outcomes, from the nearest level that has some.
 
     The weight of each level's prior is estimated from how much the groups
-    below it differ (method of moments), between 2 and 1,000 pages. Outcomes
-    with a null verdict are left out.
+    below it differ (method of moments), between 2 and 1,000 pages. A group
+    alone below its level shows no difference, so it takes the weight found over
+    all groups with siblings. Null verdicts and empty hosts are left out.
     """
-    hosts = outcomes.filter("bad is not null").groupBy("host").agg(F.sum("bad").cast("double").alias("bad"), F.count(F.lit(1)).alias("n"))
-    levels = hosts.select("*", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"), F.lit("all").alias("all"))
-    prior = levels.groupBy("all").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"))
+    counted = outcomes.filter("bad is not null").select("host", F.col("bad").cast("double").alias("bad"), F.lit(1).alias("n"))
+    if others is not None:
+        counted = counted.union(others.select("host", F.lit(0.0), F.lit(0)))
+    hosts = counted.filter("host != ''").groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    levels = materialize(hosts.select("*", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"), F.lit("all").alias("all")))
+    prior = levels.groupBy("all").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"), (F.sum("n") + 2.0).alias("pages"))
+    chance = F.col("mean") * (1 - F.col("mean"))
     for above, level in (("all", "suffix"), ("suffix", "domain"), ("domain", "host")):
-        groups = levels.groupBy(above, level).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).join(prior, above)
-        share = F.col("bad") / F.col("n")
-        spread = F.sum(F.col("n") * F.pow(share - F.col("mean"), 2)) / F.sum("n")
-        chance = F.first("mean") * (1 - F.first("mean"))
-        sampling = chance * F.count(F.lit(1)) / F.sum("n")
-        between = F.greatest(spread - sampling, chance / 1000)
-        weights = groups.groupBy(above).agg(F.least(F.greatest(chance / between - 1, F.lit(2.0)), F.lit(1000.0)).alias("weight"))
-        a = F.col("bad") + F.col("mean") * F.col("weight")
-        n = F.col("n") + F.col("weight")
-        prior = groups.join(weights, above).select(level, (a / n).alias("mean"), n.alias("pages"))
-    deviation = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("pages") + 1))
-    return prior.select("host", "mean", (F.col("mean") - z * deviation).alias("bound"))
+        groups = materialize(levels.groupBy(above, level).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).join(prior, above))
+        spread = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("mean"), 2))
+        siblings = groups.filter("n > 0").groupBy(above).agg(F.first("mean").alias("mean"), spread.alias("spread"), F.sum("n").alias("total"), F.count(F.lit(1)).alias("groups"))
+        siblings = siblings.filter("groups > 1").select(above, (chance * F.col("total")).alias("chance"), (F.col("spread") - chance * F.col("groups")).alias("between"))
+        typical = siblings.agg(_weight(F.sum("chance"), F.sum("between"))).first()[0] or 2.0
+        weights = siblings.select(above, _weight(F.col("chance"), F.col("between")).alias("weight"))
+        weight = F.coalesce("weight", F.lit(typical))
+        # Without outcomes, what is unknown of the level above adds to how much groups differ.
+        unseen = F.col("pages") * weight / (F.col("pages") + weight + 1)
+        prior = groups.join(weights, above, "left").select(
+            level, ((F.col("bad") + F.col("mean") * weight) / (F.col("n") + weight)).alias("mean"), F.when(F.col("n") > 0, F.col("n") + weight).otherwise(unseen).alias("pages")
+        )
+    return prior.select("host", "mean", (F.col("mean") - z * F.sqrt(chance / (F.col("pages") + 1))).alias("bound"))
+
+
+def _weight(chance: Column, between: Column) -> Column:
+    """Pages that a prior counts for, by the variance within and between groups."""
+    return F.least(F.greatest(chance / F.greatest(between, chance / 1000) - 1, F.lit(2.0)), F.lit(1000.0))
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], block_from: float = 0.5) -> DataFrame:
     """``page_id``, ``host``, ``path``, the deciding ``rule`` and a ``verdict``.
 
     Without a rule, a page is blocked if the lower bound of its host's share of
-    bad pages reaches ``block_from``. Hosts without labelled pages, and pages
-    without a host, are allowed. Repeated pages are judged each.
+    bad pages reaches ``block_from``; a host without labelled pages is judged by
+    its domain, suffix or all pages. Pages without a host are allowed. Repeated
+    pages are judged each.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    known = reputation(outcomes).filter(F.col("bound") >= block_from).select("host", F.lit("block").alias("known"))
+    known = reputation(outcomes, parts.select("host").distinct()).filter(F.col("bound") >= block_from).select("host", F.lit("block").alias("known"))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     # One row per bad host meets many pages: a hot host is split by the adaptive join.
     return ruled.join(known, "host", "left").select("page_id", "host", "path", "rule", F.coalesce(F.try_element_at(verdicts, F.col("rule")), F.col("known"), F.lit("allow")).alias("verdict"))

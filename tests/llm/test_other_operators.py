@@ -73,3 +73,11 @@ def test_urls_by_rule_and_reputation(spark):
         ("shop.org", "/fr/", "org/fr/", "allow"),
         ("new.example.com", "/de/x", "example.com/de/", "block"),
     ]
+
+
+def test_hosts_without_outcomes_follow_their_domain(spark):
+    outcomes = [(f"h{i}.bad.com", 1) for i in range(10) for _ in range(100)] + [(f"h{i}.good{i}.com", 0) for i in range(20) for _ in range(100)] + [("once.org", 1)]
+    urls = ["http://new.bad.com/", "http://new.good1.com/", "http://h3.good3.com/", "http://other.com/", "http://new.once.org/", "http://a.dev/", "no url"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = judge(pages, spark.createDataFrame(outcomes, "host string, bad int"), {}).orderBy("page_id").collect()
+    assert [r["verdict"] for r in got] == ["block"] + ["allow"] * 6
