@@ -3,15 +3,20 @@
 Outcomes of labelled pages are counted per host. Few hosts have many, so each
 estimate leans on the level above: a host's share of bad pages is a beta-
 binomial posterior whose prior is the posterior of its registered domain, that
-one's prior comes from its suffix, and the suffix's from all labelled pages. A
+one's prior comes from its public suffix, and the suffix's from all labelled pages. A
 page is blocked when even the lower bound of its host's share is high.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.domains import domain_and_suffix, suffix_rules
 from ledgerline.llm.tables import read
 from ledgerline.session import materialize
 
@@ -21,9 +26,10 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 
 
 def host_of(url: Column) -> Column:
-    """Lower-case host of a url; empty without ``://`` or for null."""
+    """Lower-case host of a url, without user, port and closing dot; empty
+    without ``://`` or for null."""
     rest = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(rest, UPPER, LOWER)
+    return F.translate(F.regexp_replace(rest, r"(?s)^.*@|\.?(:\d*)?$", ""), UPPER, LOWER)
 
 
 def path_of(url: Column) -> Column:
@@ -42,6 +48,12 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
+def _with_domains(batches: Iterator[pd.DataFrame], rules: frozenset[str]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = [domain_and_suffix(host, rules) for host in batch["host"]]
+        yield batch.assign(domain=[domain for domain, _ in found], suffix=[suffix for _, suffix in found])
+
+
 def reputation(outcomes: DataFrame, others: DataFrame | None = None, z: float = 1.645) -> DataFrame:
     """Share of bad pages per host from ``(host, bad)``: posterior ``mean`` and
     lower ``bound`` at ``z`` standard deviations. Hosts of ``others`` are
@@ -56,7 +68,8 @@ def reputation(outcomes: DataFrame, others: DataFrame | None = None, z: float =
     if others is not None:
         counted = counted.union(others.select("host", F.lit(0.0), F.lit(0)))
     hosts = counted.filter("host != ''").groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    levels = materialize(hosts.select("*", F.substring_index("host", ".", -2).alias("domain"), F.substring_index("host", ".", -1).alias("suffix"), F.lit("all").alias("all")))
+    levels = hosts.mapInPandas(partial(_with_domains, rules=suffix_rules()), "host string, bad double, n long, domain string, suffix string")
+    levels = materialize(levels.withColumn("all", F.lit("all")))
     prior = levels.groupBy("all").agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("mean"), (F.sum("n") + 2.0).alias("pages"))
     chance = F.col("mean") * (1 - F.col("mean"))
     for above, level in (("all", "suffix"), ("suffix", "domain"), ("domain", "host")):

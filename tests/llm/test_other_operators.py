@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm.chat_format import escape, format_conversations, formatted_conversations, read_turns, reply_paths, unescape
-from ledgerline.llm.url_filter import judge, reputation
+from ledgerline.llm.domains import domain_and_suffix, suffix_rules
+from ledgerline.llm.url_filter import host_of, judge, reputation
 from ledgerline.llm.vector_dedup import near_vectors
 
 
@@ -81,3 +82,20 @@ def test_hosts_without_outcomes_follow_their_domain(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     got = judge(pages, spark.createDataFrame(outcomes, "host string, bad int"), {}).orderBy("page_id").collect()
     assert [r["verdict"] for r in got] == ["block"] + ["allow"] * 6
+
+
+def test_registered_domains(spark):
+    rules = suffix_rules()
+    hosts = ["a.b.shop.co.uk", "shop.co.uk", "co.uk", "www.site.com.br", "x.y.ck", "a.www.ck", "me.github.io", "a.b.unlisted", "localhost", "10.0.0.1", "[::1]", "a.xn--55qx5d.cn"]
+    assert [domain_and_suffix(host, rules) for host in hosts] == [
+        ("shop.co.uk", "co.uk"), ("shop.co.uk", "co.uk"), ("co.uk", "co.uk"), ("site.com.br", "com.br"), ("x.y.ck", "y.ck"), ("www.ck", "ck"),
+        ("me.github.io", "github.io"), ("b.unlisted", "unlisted"), ("localhost", "localhost"), ("10.0.0.1", ""), ("[::1]", ""), ("a.xn--55qx5d.cn", "xn--55qx5d.cn"),
+    ]
+    urls = spark.createDataFrame([("http://me:x@A.co.uk:8080/p",), ("http://[::1]:80",), ("http://b.com./",)], "url string")  # made-up login
+    assert [r[0] for r in urls.select(host_of(F.col("url"))).collect()] == ["a.co.uk", "[::1]", "b.com"]
+
+
+def test_sites_under_a_shared_suffix_are_apart(spark):
+    outcomes = [(f"h{i}.bad.co.uk", 1) for i in range(10) for _ in range(100)] + [(f"www.good{i}.co.uk", 0) for i in range(40) for _ in range(100)] + [("two.bad.co.uk", 1)] * 2
+    bounds = {r["host"]: r["bound"] for r in reputation(spark.createDataFrame(outcomes, "host string, bad int")).collect()}
+    assert bounds["two.bad.co.uk"] > 0.5 > bounds["www.good1.co.uk"]
