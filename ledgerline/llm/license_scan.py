@@ -28,6 +28,10 @@ SPELLINGS = {
     "copyright owner": "copyright holder",
     "copyright owners": "copyright holders",
 }
+#: Openings of notices that mean the same, after normalising.
+OPENING = r"^(this [^ ]+ is )?(licensed|released|distributed) under (the terms of )?(the |a )?"
+#: Every known text speaks of licensing in one of these ways.
+SPEAKS = r"(?i)licen[sc]e|permission|warrant|redistribut|public domain|(released|distributed) under"
 COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©).*$"
 
 
@@ -37,7 +41,7 @@ def canonical(text: Column) -> Column:
     words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
     for old, new in SPELLINGS.items():
         words = F.replace(F.concat(F.lit(" "), F.trim(words), F.lit(" ")), F.lit(f" {old} "), F.lit(f" {new} "))
-    return F.trim(words)
+    return F.regexp_replace(F.trim(words), OPENING, "licensed under ")
 
 
 def known_digests(spark: SparkSession) -> DataFrame:
@@ -51,9 +55,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     entire text is that licence, ``n_lines`` how many of its lines are a known
     text by themselves. Null and empty texts match nothing.
     """
-    # A line can only be a known text if it speaks of licensing at all.
-    lines = F.filter(F.split("text", "\n"), lambda line: F.lower(line).rlike("licen[sc]e|permission|warrant|redistribut|public domain"))
-    units = texts(docs).select("doc_id", F.explode(F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("unit"))), F.transform(lines, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("unit"))))).alias("u"))
+    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("unit")))
+    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("unit"))), F.filter(lines, lambda x: x["unit"].rlike(SPEAKS)))
+    units = texts(docs).filter(F.col("text").rlike(SPEAKS)).select("doc_id", F.explode(units).alias("u"))
     digests = units.select("doc_id", "u.whole", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
     found = digests.join(F.broadcast(known_digests(docs.sparkSession)), "digest")  # as many rows as texts listed
     return found.groupBy("doc_id", "license").agg(F.max("whole").alias("whole"), F.count_if(~F.col("whole")).alias("n_lines"))

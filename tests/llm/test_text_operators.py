@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import random
 import zlib
+from importlib import resources
 from itertools import combinations
 
 import numpy as np
@@ -185,6 +186,16 @@ def test_licences_whole_and_by_line(spark):
     assert {tuple(r) for r in find_licenses(docs).collect()} == {(1, "MIT", True, 0), (2, "MIT", False, 1)}
 
 
+def test_long_licences_and_usual_notices(spark):
+    folder = resources.files("ledgerline.llm") / "data" / "licenses"
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0"]
+    texts = [(folder / f"{name}.txt").read_text() for name in names]
+    texts += [texts[0].split("APPENDIX")[0], "# SPDX-License-Identifier: MPL-2.0\nx = 1", "This project is licensed under the GNU GPL v3 or later."]
+    names += ["Apache-2.0", "MPL-2.0", "GPL-3.0-or-later"]
+    got = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == list(enumerate(names))
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     insults = ["st0pid", "zorbag", "idiot", "pathetic"]  # made up for this test, one with a digit for a letter
