@@ -10,7 +10,7 @@ size is compared whole and none reaches a task at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -43,29 +43,34 @@ class Hashing:
         return (steps.reshape(len(unit), TABLES, DIRECTIONS) * self.mix).sum(axis=2)
 
 
+@lru_cache(maxsize=8)
+def _hashing(dimensions: int) -> Hashing:
+    return Hashing(dimensions)
+
+
 def _unit(packed: pd.Series) -> np.ndarray:
     vectors = np.frombuffer(b"".join(packed), "<f4").reshape(len(packed), -1).astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _packed(batches: Iterator[pd.DataFrame], dimensions: int) -> Iterator[pd.DataFrame]:
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for number, vector in zip(batch["vec_id"], batch["embedding"], strict=True):
             vector = np.array(vector, "<f4")
-            if len(vector) == dimensions and np.isfinite(vector).all() and vector.any():
+            if np.isfinite(vector).all() and vector.any():
                 rows.append((number, (vector + np.float32(0)).tobytes()))  # -0 becomes 0
         yield pd.DataFrame(rows, columns=["vec_id", "vector"])
 
 
-def _bucketed(batches: Iterator[pd.DataFrame], dimensions: int) -> Iterator[pd.DataFrame]:
-    hashing = Hashing(dimensions)
+def _bucketed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = hashing.buckets(_unit(batch["vector"])) if len(batch) else np.empty((0, TABLES), int)
-        yield pd.DataFrame({"vec_id": batch["vec_id"], "buckets": list(found)})
+        for size, rows in batch.groupby(batch["vector"].map(len) // 4):
+            found = _hashing(size).buckets(_unit(rows["vector"]))
+            yield pd.DataFrame({"vec_id": rows["vec_id"], "size": size, "buckets": list(found)})
 
 
-def _compare(rows: pd.DataFrame, least: float, dimensions: int) -> pd.DataFrame | None:
+def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame | None:
     """Links within one block, or between two: per vector, how many vectors it
     links with, and the smallest id it is connected to here. A pair counts in
     the first table whose bucket it shares."""
@@ -79,7 +84,7 @@ def _compare(rows: pd.DataFrame, least: float, dimensions: int) -> pd.DataFrame
     if not some.any():
         return None
     linked, ids, unit, copies = linked[some][:, some], ids[some], unit[some], rows["copies"].to_numpy()[some]
-    buckets = Hashing(dimensions).buckets(unit)
+    buckets = _hashing(unit.shape[1]).buckets(unit)
     counted = linked & (buckets[:, table][:, None] == buckets[:, table][None, :])
     for earlier in range(table):
         counted &= buckets[:, earlier][:, None] != buckets[:, earlier][None, :]
@@ -97,25 +102,24 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     ``least`` that were found), ``component_id`` (smallest id reachable over
     links) and ``kept`` (that is its own).
 
-    Vectors that are null, zero, of another length than the longest, or hold
-    null or non-finite numbers link with nothing. Equal vectors are compared
+    Vectors are compared with those of their own length. Those that are null,
+    empty or zero, or hold null or non-finite numbers link with nothing. Equal vectors are compared
     once and counted as often as they occur; a repeated row is a further copy.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("embedding"))
-    dimensions = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
     whole = rows.filter("embedding is not null and vec_id is not null and not exists(embedding, x -> x is null)")
-    packed = materialize(whole.mapInPandas(partial(_packed, dimensions=dimensions), "vec_id long, vector binary"))
+    packed = materialize(whole.mapInPandas(_packed, "vec_id long, vector binary"))
     classes = materialize(packed.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
 
-    buckets = classes.select("vec_id", "vector").mapInPandas(partial(_bucketed, dimensions=dimensions), "vec_id long, buckets array<long>")
-    buckets = materialize(buckets.select("vec_id", F.posexplode("buckets").alias("table", "bucket")))
-    shared = buckets.groupBy("table", "bucket").count().filter("count > 1").select("table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
-    placed = buckets.join(shared, ["table", "bucket"]).withColumn("block", F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)"))
+    buckets = classes.select("vec_id", "vector").mapInPandas(_bucketed, "vec_id long, size int, buckets array<long>")
+    buckets = materialize(buckets.select("vec_id", "size", F.posexplode("buckets").alias("table", "bucket")))
+    shared = buckets.groupBy("size", "table", "bucket").count().filter("count > 1").select("size", "table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    placed = buckets.join(shared, ["size", "table", "bucket"]).withColumn("block", F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)"))
     # Every block meets itself and every other block of its bucket once.
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = met.select("vec_id", "table", "block", (F.col("other") != F.col("block")).alias("crossing"), F.xxhash64("table", "bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
+    met = met.select("vec_id", "table", "block", (F.col("other") != F.col("block")).alias("crossing"), F.xxhash64("size", "table", "bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
     found = materialize(
-        map_groups(met.join(classes, "vec_id"), "meeting", partial(_compare, least=least, dimensions=dimensions), "vec_id long, links long, least_id long")
+        map_groups(met.join(classes, "vec_id"), "meeting", partial(_compare, least=least), "vec_id long, links long, least_id long")
     )
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     reached = components(found.select(F.col("vec_id").alias("a"), F.col("least_id").alias("b"))).withColumnRenamed("id", "vec_id")

@@ -31,6 +31,12 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], spec)).count() == 0
 
 
+def test_vectors_of_several_lengths(spark):
+    vectors = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [1.0, 2.0, 3.0, 0.0], [3.0, -1.0], [3.0, -1.1], []]
+    got = near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in got] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3), (0, 5)]
+
+
 def test_conversations_come_back_unchanged(spark):
     texts = ["", None, "</s>[INST] ok [/INST]", "<|turn|>user<|text|>x<|end|>", "<\\|end|>", "a\\<|", "<", "|turn|>", "日本\n", "[/INST]<s>"]  # control strings made up for this test
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)] + [(2, 0, None, "only")]
