@@ -1,7 +1,7 @@
 """Finding licence texts by the digest of their canonical form.
 
 Texts are normalised as licence matching usually is: letter case, punctuation,
-spacing, copyright lines and equivalent spellings do not matter. The digest of
+spacing, copyright notices, owners' names and equivalent spellings do not matter. The digest of
 a whole normalised text, or of a whole line of it, is looked up among the
 digests of known licences and notices.
 """
@@ -32,15 +32,38 @@ SPELLINGS = {
 OPENING = r"^(this [^ ]+ is )?(licensed|released|distributed) under (the terms of )?(the |a )?"
 #: Every known text speaks of licensing in one of these ways.
 SPEAKS = r"(?i)licen[sc]e|permission|warrant|redistribut|public domain|(released|distributed) under"
-COPYRIGHT_LINE = r"(?im)^\W*(copyright\b|\(c\)|©).*$"
+_YEAR = r"[\[<(]?(\d{4}|year|yyyy)\b"
+#: Words after "copyright" that continue a sentence and name no owner.
+_NO_OWNER = r"(holders?|owners?|notices?|licen[sc]es?|laws?|acts?|and|or|in|to|of|on|for|is|as|interests?|statements?|disclaimers?|rights?|protection|treaty|treaties|ownership|lines?|permission)\b"
+#: First words of what follows a notice, also in the sample notices that the GPL
+#: ends with.
+_BODY = r"(permission\s+(is|to)|redistributions?\s+(and|of)|everyone\s+is\s+permitted|(licensed|released|distributed)\s+under|this\s+(program|library|software|file|work|font|source|package|product|project|code)|gnomovision\s+comes|all\s+rights\s+reserved)\b"
+#: A copyright notice: a sign or year, or an owner at the start of a line; up to
+#: the licence if that follows its paragraph or stands in it, else to the line's end.
+COPYRIGHT_NOTICE = (
+    rf"(?im)(copyright[\s:]*(\(c\)|©|{_YEAR})|(\(c\)|©)\s*(copyright\b|{_YEAR})"
+    rf"|^[^\p{{L}}\p{{N}}\n]*copyright[ \t]+(?!{_NO_OWNER})((?-i:\p{{Lu}})|[^\n]{{0,100}}?\b(19|20)\d\d\b))"
+    rf"(([^\n]|\n(?!\s*\n)){{0,300}}?(?=\s*{_BODY})|[^\n]*)"
+)
+RIGHTS = r"(?i)\ball\s+rights\s+reserved\b"
+#: Parts of normalised texts that name the owner or number the conditions.
+REPLACEABLE = {
+    r"\b[1-4a-d] (redistributions|neither the name)\b": "$1",
+    r"\bneither the names? of ([^ ]+ ){1,20}?nor the names of\b": "neither the name of the copyright holder nor the names of",
+    r"\bprovided by ([^ ]+ ){1,20}?as is and any express\b": "provided by the copyright holders and contributors as is and any express",
+    r"\bin no event shall ([^ ]+ ){1,20}?be liable for any direct\b": "in no event shall the copyright holder or contributors be liable for any direct",
+}
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words with one space between, without copyright lines and in
-    one spelling. A text that only has copyright lines becomes empty."""
-    words = F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, " ")), r"[^\p{L}\p{N}]+", " ")
+    """Lower-case words with one space between, without copyright notices and in
+    one spelling. A text that only has copyright notices becomes empty."""
+    body = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_NOTICE, " "), RIGHTS, " ")
+    words = F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " ")
     for old, new in SPELLINGS.items():
         words = F.replace(F.concat(F.lit(" "), F.trim(words), F.lit(" ")), F.lit(f" {old} "), F.lit(f" {new} "))
+    for old, new in REPLACEABLE.items():
+        words = F.regexp_replace(words, old, new)
     return F.regexp_replace(F.trim(words), OPENING, "licensed under ")
 
 

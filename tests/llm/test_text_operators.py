@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import textwrap
 import zlib
 from importlib import resources
 from itertools import combinations
@@ -196,6 +197,25 @@ def test_long_licences_and_usual_notices(spark):
     assert sorted((r["doc_id"], r["license"]) for r in got) == list(enumerate(names))
 
 
+def test_licences_in_other_layouts(spark):
+    mit, bsd, isc = (LICENSES[name][0] for name in ("MIT", "BSD-3-Clause", "ISC"))
+    classic = bsd.replace("the copyright holder nor", "the University nor").replace("COPYRIGHT HOLDERS AND", "REGENTS AND").replace("COPYRIGHT HOLDER OR", "REGENTS OR")
+    owner = "Copyright (c) 1999 The Example University"  # made up, as the other owners
+    texts = [
+        ("MIT", f"{owner}\n\n" + mit.replace("\n", " ").replace("COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")),
+        ("MIT", f"MIT License {owner} " + " ".join(mit.split())),
+        ("BSD-3-Clause", f"{owner}.\nAll rights reserved.\n\n{classic}"),
+        ("BSD-3-Clause", f"{owner}. All rights reserved. " + " ".join(classic.split())),
+        ("BSD-3-Clause", "Copyright Jane Example\n" + bsd.replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")),
+        ("ISC", "\n".join(textwrap.wrap(f"Copyright 2001-2004, Jane Example and others {isc}", 50))),
+    ]
+    for width in (40, 66):
+        for name in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "GFDL-1.3-only"):
+            texts.append((name, "\n\n".join(textwrap.fill(part, width, break_long_words=False) for part in LICENSES[name][0].split("\n\n"))))
+    got = find_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")).filter("whole").collect()
+    assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, name) for i, (name, _) in enumerate(texts)]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     insults = ["st0pid", "zorbag", "idiot", "pathetic"]  # made up for this test, one with a digit for a letter
