@@ -151,6 +151,29 @@ def test_packing_places_every_token_once(docs, rows):
     assert max(sizes) <= 64 and len(sizes) == -(-total // 64) and max(sizes) - min(sizes) <= 1
 
 
+def test_small_sources_are_spread_over_all_windows(spark):
+    rows = [(0, "one " * 60_000, "large")] + [(1 + 40 * s + i, "two " * 9, f"small{s}") for s in range(50) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
+    pieces = pack(docs, tokenizer_file("word_bpe_49k.json"), length=512).collect()
+    windows = max(p["sequence_id"] for p in pieces) + 1
+    for source in range(50):
+        at = [p["sequence_id"] for p in pieces if 1 + 40 * source <= p["doc_id"] < 41 + 40 * source]
+        quarters = [sum(4 * w // windows == q for w in at) for q in range(4)]
+        assert min(quarters) >= 2, (source, quarters)
+
+
+def test_packing_to_given_proportions(spark):
+    rows = [(i, "word " * 99, "ab"[i % 2]) for i in range(200)] + [(1000 + i, "word " * 99, "c") for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = pack(docs, tokenizer_file("word_bpe_49k.json"), length=100, proportions={"a": 0.6}).collect()
+    assert sum(p["length"] for p in pieces) == 25_000
+    first = [p for p in pieces if p["sequence_id"] < 100]
+    share = sum(p["length"] for p in first if p["doc_id"] < 1000 and p["doc_id"] % 2 == 0) / sum(p["length"] for p in first)
+    assert abs(share - 0.6) < 0.01
+    with pytest.raises(ValueError, match="leave nothing"):
+        pack(docs, tokenizer_file("word_bpe_49k.json"), proportions={"a": 1.0})
+
+
 def test_word_tokenizer_equals_whole_texts():
     words, rng = WordTokenizer(tokenizer_file("word_bpe_49k.json")), random.Random(2)
     parts = ["a", "Don", "the", " ", "\n", "é", "ß", "İ", "日", "'s", ".", ",", ". ", ", ", "23", "<|endoftext|>", "_", "\x85", "Σ"]
