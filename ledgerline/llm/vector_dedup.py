@@ -23,8 +23,8 @@ from ledgerline.llm.tables import read
 from ledgerline.session import materialize
 
 #: Vectors at the cosine limit of 0.9 share a bucket in some table with a
-#: chance of 97 %, closer ones more surely; unrelated ones in about 2 %.
-TABLES, DIRECTIONS, WIDTH = 24, 10, 2.0
+#: chance of 99.8 %, closer ones more surely; unrelated ones in about 3 %.
+TABLES, DIRECTIONS, WIDTH = 40, 10, 2.0
 BLOCK = 1024
 
 

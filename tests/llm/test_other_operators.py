@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.chat_format import escape, format_conversations, formatted_conversations, read_turns, reply_paths, unescape
 from ledgerline.llm.domains import domain_and_suffix, suffix_rules
 from ledgerline.llm.url_filter import host_of, judge, reputation
-from ledgerline.llm.vector_dedup import near_vectors
+from ledgerline.llm.vector_dedup import Hashing, near_vectors
 
 
 def test_near_vectors_match_all_pairs(spark):
@@ -31,6 +31,17 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], spec)).count() == 0
 
 
+def test_pairs_at_the_limit_are_found():
+    rng = np.random.default_rng(3)
+    one, other = rng.standard_normal((2, 3000, 32))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    hashing = Hashing(32)
+    met = hashing.buckets(one) == hashing.buckets(0.9 * one + np.sqrt(0.19) * other)
+    assert met.any(axis=1).mean() > 0.99
+
+
 def test_vectors_of_several_lengths(spark):
     vectors = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [1.0, 2.0, 3.0, 0.0], [3.0, -1.0], [3.0, -1.1], []]
     got = near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
