@@ -26,19 +26,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read
-from ledgerline.llm.tokens import WordTokenizer, tokenizer_file
+from ledgerline.llm.tokens import tokenizer_file, word_tokenizer
 from ledgerline.session import materialize, scratch_root
 
 #: Sources with at least this share of the tokens are served in every window.
 LEAST_SHARE = 1 / 400
 #: Documents of the shared lane are put in order in slots of about so many tokens.
-SLOT, MOST_SLOTS = 1_000_000, 4096
+SLOT, MOST_SLOTS = 1_000_000, 1 << 18
 
 Pieces = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
 def _tokenise(batches: Iterator[pd.DataFrame], vocabulary: bytes, end_id: int) -> Iterator[pd.DataFrame]:
-    words = WordTokenizer(vocabulary)
+    words = word_tokenizer(vocabulary)
     end = np.uint32(end_id).tobytes()
     part, served = TaskContext.get().partitionId(), {}
     for batch in batches:
