@@ -24,6 +24,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+#: What an empty field without quotes reads as. Quoted fields are never equal to
+#: it, so NULL and empty text stay apart.
+_NO_VALUE = "\x00no value\x00"
+
+
+def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV with a header in which quoted fields may hold line breaks and doubled
+    quotes, ``""`` is empty text and an empty field is NULL. Outer spaces stay.
+    A record that does not fit the schema, or another header, raises an error.
+    Such a file is read by one task; a folder of files by many."""
+    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    reader = reader.option("multiLine", True).option("escape", '"').option("nullValue", _NO_VALUE).option("emptyValue", "")
+    return reader.option("columnPruning", False).csv(path)
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None, multiline: bool = False) -> DataFrame:
     """JSON records. ``multiline=True`` reads one JSON array per file (such a
     file is read by one task); JSON Lines files split across tasks. With a
@@ -44,9 +59,12 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 
 def read_any(spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str | None = None) -> DataFrame:
-    """Dispatch on ``fmt`` or the file extension: csv, json (one record a
-    line), json_array (one array a file) or parquet."""
+    """Dispatch on ``fmt`` or the file extension: csv, csv_quoted (line breaks in
+    quoted fields), json (one record a line), json_array (one array a file) or
+    parquet."""
     kind = (fmt or path.rsplit(".", 1)[-1]).lower()
+    if kind == "csv_quoted":
+        return read_quoted_csv(spark, path, schema)
     if kind == "csv":
         return read_csv(spark, path, schema)
     if kind in ("json", "jsonl", "json_array"):
