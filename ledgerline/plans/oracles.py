@@ -10,8 +10,12 @@ same files and compare the rows.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+from ledgerline.plans.run_comparison import KEYS
+from ledgerline.plans.silver import DIM_ACCOUNT, DIM_CARD, DIM_CUSTOMER, FACT
+
 # The fact's date as a date: key 1 is 2024-01-01.
 _TXN_DATE = "(DATE '2024-01-01' + CAST(date_sk - 1 AS INTEGER))"
 
@@ -586,6 +590,7 @@ _SILVER = {
     "bronze_txns": "bronze_transactions",
     "bronze_customers": "bronze_customers",
     "bronze_cards": "bronze_cards",
+    "customer_rejects": "customer_rejects",
 }
 
 
@@ -598,10 +603,43 @@ def _files() -> dict[str, str]:
     return out
 
 
+def _run_differences(silver: dict[str, str]) -> str:
+    """Compares each silver table with the one from feed rows that had arrived by
+    the middle of 2024, column by column."""
+    columns = {"dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "dim_card": DIM_CARD, "fact_transaction": FACT}
+    parts = []
+    for name, key in KEYS.items():
+        later = silver[{"fact_transaction": "fact"}.get(name, name)]
+        earlier = re.sub(
+            r"FROM (customer_feed|account_feed|card_feed|txn_feed)",
+            lambda m: f"FROM (SELECT * FROM {m[1]} WHERE {'ingested_at' if m[1] == 'txn_feed' else 'landed_at'} <= TIMESTAMP '2024-06-30 00:00:00')",
+            later,
+        )
+        differs = {c: f"(e.{key} IS NOT NULL AND l.{key} IS NOT NULL AND e.{c} IS DISTINCT FROM l.{c})" for c in columns[name] if c != key}
+        some = " OR ".join(differs.values())
+        listed = ", ".join(f"CASE WHEN bool_or({condition}) THEN '{c}' END" for c, condition in differs.items())
+        parts.append(f"""
+            SELECT '{name}', count_if(e.{key} IS NULL), count_if(l.{key} IS NULL), count_if({some}),
+                   count_if(e.{key} IS NOT NULL AND l.{key} IS NOT NULL AND NOT ({some})),
+                   list_sort(list_filter([{listed}], lambda x: x IS NOT NULL))
+            FROM {earlier} e FULL JOIN {later} l ON e.{key} = l.{key}""")
+    return " UNION ALL ".join(parts)
+
+
+def _subqueries(files: dict[str, str]) -> dict[str, str]:
+    return {k: f"({_strip_comments(files[v])})" for k, v in _SILVER.items()}
+
+
+def with_tables(template: str) -> str:
+    """SQL with each ``{table}`` replaced by the query that builds it."""
+    for key, sub in _subqueries(_files()).items():
+        template = template.replace("{" + key + "}", sub)
+    return template
+
+
 def all_sql() -> dict[str, str]:
     files = _files()
-    subqueries = {k: f"({_strip_comments(files[v])})" for k, v in _SILVER.items()}
-    out = dict(files)
+    out = {}
     customer_feed_rows = "FROM customer_feed WHERE customer_id IS NOT NULL"
     scd2 = _strip_comments(files["dim_customer_scd2"])
     out["dim_customer_initial"] = scd2.replace(customer_feed_rows, customer_feed_rows + " AND batch_no <= 1")
@@ -610,11 +648,9 @@ def all_sql() -> dict[str, str]:
         + scd2.replace(customer_feed_rows, customer_feed_rows + " AND batch_no <= 2")
         + ") WHERE is_current"
     )
-    for name, template in {**REPORT_SQL, **AUDIT_SQL}.items():
-        sql = template
-        for key, sub in subqueries.items():
-            sql = sql.replace("{" + key + "}", sub)
-        out[name] = sql
+    for name, template in {**files, **REPORT_SQL, **AUDIT_SQL}.items():
+        out[name] = with_tables(template)
+    out["run_differences"] = _run_differences(_subqueries(files))
     return out
 
 

@@ -9,6 +9,8 @@ valid row differs in a tracked column from its previous valid row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,11 +127,14 @@ def customer_history(rows: DataFrame, last_batch: int | None = None, numbered: b
     return keyed.withColumn("row_hash", row_hash(TRACKED)).select(*columns)
 
 
-def apply_customer_batch(history: DataFrame | None, bronze: DataFrame, as_of: Column) -> DataFrame:
+def apply_customer_batch(
+    history: DataFrame | None, bronze: DataFrame, as_of: Column, cleared: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Apply the bronze customer table after one batch to the history with
-    the ``scd2`` merge: close changed versions and add new ones in one plan."""
+    the ``scd2`` merge: close changed versions and add new ones in one plan.
+    ``cleared`` removes values that the history must not hold from valid rows."""
     valid, _ = split_customers(bronze)
-    valid = first_per_key(valid, ["customer_id"], ["source_id"])
+    valid = cleared(first_per_key(valid, ["customer_id"], ["source_id"]))
     source = valid.select(*[c for c in DIM_CUSTOMER if c not in ("closed_at", "is_current", "customer_sk", "row_hash")])
     out = scd2(
         history,

@@ -14,8 +14,9 @@ Per micro-batch:
   ``batch_no``, then the other fields) is appended to bronze; ids already in
   bronze are ignored however late they come, so no watermark drops id state;
 * optional derived outputs: completed-transaction counts per city and type,
-  the enriched fact against static account and card tables, and daily spend
-  per account in event-time days behind a two-day watermark.
+  the enriched fact against static account and card tables, daily spend
+  per account in event-time days behind a two-day watermark, and bursts of
+  payments per account.
 
 Aggregates are kept as versions: version ``n`` is version ``n-1`` plus the
 micro-batch's contribution.
@@ -23,9 +24,10 @@ micro-batch's contribution.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +38,34 @@ from ledgerline.operators.rules import REASONS
 from ledgerline.operators.sequence import running_max_before
 from ledgerline.plans import bronze as B
 from ledgerline.plans import silver as S
-from ledgerline.plans.feeds import TXN_FEED
+from ledgerline.plans.feeds import TXN_FEED, load_feed
 from ledgerline.plans.lakehouse import Lakehouse
 from ledgerline.session import path_exists, persist, scratch_root
 
 WATERMARK_DELAY_MICROS = 48 * 3600 * 1_000_000
 DAY_MICROS = 86_400 * 1_000_000
-OUTPUTS = ("quarantine", "bronze", "city", "fact", "daily")
+OUTPUTS = ("quarantine", "bronze", "city", "fact", "daily", "bursts")
+#: Payments closer than this belong to one burst; a burst has at least so many.
+BURST_GAP_SECONDS, BURST_PAYMENTS = 600, 3
+#: Records of a feed that is put in order of arrival, per file and micro-batch.
+RECORDS_PER_FILE = 5_000_000
+
+
+def in_arrival_order(feed: DataFrame, folder: str) -> None:
+    """Writes a feed to the new ``folder`` in files of rising ``ingested_at``.
+
+    A stream takes files by their time of change, so the files get times that
+    rise with their number. Whatever files the feed came in, a stream over
+    the folder then meets its records in order.
+    """
+    spark = feed.sparkSession
+    feed.repartitionByRange(feed.count() // RECORDS_PER_FILE + 2, "ingested_at").write.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((f.getPath() for f in store.listStatus(path) if f.getPath().getName().startswith("part-")), key=lambda p: p.getName())
+    newest = int(time.time() * 1000)
+    for number, part in enumerate(parts):
+        store.setTimes(part, newest - 1000 * (len(parts) - number), -1)
 
 
 def txn_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -120,6 +143,8 @@ class TransactionBatchLoader:
                 self._write(fact_rej, "fact_quarantine", batch_id)
             if "daily" in self.outputs:
                 self._daily(spark, batch, new, batch_id)
+            if "bursts" in self.outputs:
+                self._bursts(spark, new, batch_id)
         finally:
             batch.unpersist()
 
@@ -189,6 +214,42 @@ class TransactionBatchLoader:
         self._write(timed.agg(F.max("_e").alias("max_event")), "max_event", batch_id)
 
 
+    def _bursts(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
+        """Adds the new payments to their accounts' ten-minute slots and finds the
+        bursts of those accounts anew. Payments of one slot always belong
+        together, so an account's state is one row per slot, however busy it is."""
+        seconds = F.unix_seconds(P.parse_instant("txn_time"))
+        timed = new.select("account_id", seconds.alias("at")).where(F.col("at").isNotNull())
+        slots = timed.groupBy("account_id", F.floor(F.col("at") / BURST_GAP_SECONDS).alias("slot"))
+        slots = self._write(slots.agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("n")), "slots", batch_id)
+        earlier = self._earlier(spark, "slots", batch_id)
+        if earlier is not None:
+            slots = slots.unionByName(earlier.join(slots.select("account_id").distinct(), "account_id", "left_semi"))
+        self._write(bursts(slots), "bursts", batch_id)
+
+
+def bursts(slots: DataFrame) -> DataFrame:
+    """Bursts of at least three payments from ``slots`` (``account_id``, ``slot``,
+    ``first`` and ``last`` time in seconds, ``n`` payments)."""
+    merged = slots.groupBy("account_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"))
+    in_order = Window.partitionBy("account_id").orderBy("slot")
+    starts = F.coalesce(F.col("first") - F.lag("last").over(in_order) >= BURST_GAP_SECONDS, F.lit(True))
+    numbered = merged.withColumn("starts", starts.cast("int")).withColumn("burst", F.sum("starts").over(in_order))
+    found = numbered.groupBy("account_id", "burst").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("txn_count"))
+
+    def utc(seconds: str) -> Column:
+        return F.expr(f"TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, `{seconds}`)")
+
+    return found.where(F.col("txn_count") >= BURST_PAYMENTS).select("account_id", utc("first").alias("started_at"), utc("last").alias("ended_at"), "txn_count")
+
+
+def current_bursts(spark: SparkSession, loader: TransactionBatchLoader) -> DataFrame:
+    """Each account's bursts as the last micro-batch with payments of it left them."""
+    rows = spark.read.parquet(loader.path("bursts"))
+    latest = rows.groupBy("account_id").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["account_id", "batch_id"], "left_semi").drop("batch_id")
+
+
 def run_stream(
     spark: SparkSession,
     source: DataFrame,
@@ -208,8 +269,8 @@ def run_stream(
 def _run(spark: SparkSession, root: str, outputs: Iterable[str], accounts=None, cards=None) -> TransactionBatchLoader:
     out = scratch_root(spark, "stream")
     loader = TransactionBatchLoader(out, outputs, accounts, cards)
-    # As a pattern, the path may name one file as well as a folder of them.
-    run_stream(spark, txn_stream(spark, f"{root}/{{txn_feed.parquet}}"), loader, f"{out}/_checkpoint")
+    in_arrival_order(load_feed(spark, root, "txn_feed"), f"{out}/_feed")
+    run_stream(spark, txn_stream(spark, f"{out}/_feed"), loader, f"{out}/_checkpoint")
     return loader
 
 
@@ -252,3 +313,9 @@ def stream_fact_enrichment(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(loader.path("fact")).drop("batch_id").select(
         "txn_id", "customer_id", "card_id", "date_sk", "amount"
     )
+
+
+def stream_payment_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of payments per account, kept up to date as the feed arrives: three or
+    more, each less than ten minutes after the one before."""
+    return current_bursts(spark, _run(spark, root, ("bronze", "bursts")))
