@@ -92,11 +92,3 @@ def join_current(fact: DataFrame, dim: DataFrame, keys: Sequence[str], flag: str
     """Inner join to the current versions of a type-2 dimension; facts
     without one drop out."""
     return fact.join(dim.where(F.col(flag)).drop(flag), on=list(keys), how="inner")
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows
-    (checked by counting); otherwise leave the join strategy to Spark."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -1,8 +1,8 @@
 """Column profiles and approximate distinct counts.
 
-The exact profile computes every metric of every column in one aggregation
-pass (distinct counts expand each row once per column). The approximate
-profile keeps partial aggregates small:
+The exact profile counts rows, NULLs and moments in one pass, and distinct values
+and medians column by column, each from a scan of that column alone. The
+approximate profile keeps partial aggregates small:
 
 * medians come from ``percentile_approx`` (rank error 1/10,000);
 * distinct counts come from theta sketches of value hashes, which are exact
@@ -12,6 +12,7 @@ profile keeps partial aggregates small:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +49,7 @@ def profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_nul{i}"))
-        if exact:
-            aggs.append(F.count_distinct(F.col(c)).alias(f"_dis{i}"))
-        else:
+        if not exact:
             aggs.append(_distinct_estimate(c).alias(f"_dis{i}"))
         if _numeric(types[c]):
             v = _clean_number(c, types[c])
@@ -62,6 +61,8 @@ def profile(df: DataFrame, table_name: str, columns: Sequence[str] | None = None
     stats = df.agg(*aggs).first()
     values = stats.asDict()
     if exact:
+        counts = [df.agg(F.count_distinct(F.col(c)).alias("n")).select(F.lit(f"_dis{i}").alias("name"), "n") for i, c in enumerate(columns)]
+        values.update({r["name"]: r["n"] for r in reduce(DataFrame.union, counts).collect()})
         numeric = [(i, c) for i, c in enumerate(columns) if _numeric(types[c])]
         medians = exact_medians(df, {c: _clean_number(c, types[c]) for _, c in numeric})
         values.update({f"_med{i}": medians.get(c) for i, c in numeric})
@@ -105,8 +106,7 @@ def exact_medians(df: DataFrame, columns: dict[str, Column], partitions: int | N
     """Exact medians (mean of the two middle values for an even count) of
     several numeric columns, without gathering any column in one task.
 
-    Values are unpivoted to ``(column, value)`` and counted per distinct
-    pair (a partial aggregation). The counts are range-partitioned on
+    Each column's values are counted (a partial aggregation). The counts are range-partitioned on
     ``(column, value)``; the per-partition totals (one row per partition and
     column) give each partition's starting rank, and a running sum inside
     each partition places every distinct value on its rank interval. Only
@@ -120,9 +120,8 @@ def exact_medians(df: DataFrame, columns: dict[str, Column], partitions: int | N
         return {}
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = F.array(*[F.struct(F.lit(name).alias("c"), col.cast("double").alias("v")) for name, col in columns.items()])
-    pairs = df.select(F.inline(cells)).where(F.col("v").isNotNull())
-    hist = pairs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("_n"))
+    each = [df.select(col.cast("double").alias("v")).where(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("_n")).select(F.lit(name).alias("c"), "v", "_n") for name, col in columns.items()]
+    hist = reduce(DataFrame.union, each)
     ranged = materialize(hist.repartitionByRange(n, "c", "v").withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part", "c").agg(F.sum("_n").alias("_s")).collect()
     totals: dict[str, int] = {}

@@ -31,7 +31,6 @@ def top_k_by_value(
     k: int,
     name: str = "rn",
     descending: bool = True,
-    broadcast_rows: int = 100_000,
     weight: str | None = None,
 ) -> DataFrame:
     """Every row of ``df`` whose SQL ``rank()`` by ``value`` within ``keys``
@@ -47,8 +46,6 @@ def top_k_by_value(
     which stay spread over all tasks. With ``weight``, each row stands for
     that many rows (a pre-aggregated input).
     """
-    from ledgerline.operators.joins import broadcast_if_small
-
     keys = list(keys)
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     counted = F.count(F.lit(1)) if weight is None else F.sum(weight)
@@ -65,5 +62,4 @@ def top_k_by_value(
     for c in [*keys, value]:
         term = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
         cond = term if cond is None else cond & term
-    winners = broadcast_if_small(ranked, broadcast_rows)
-    return df.join(winners, cond, "inner").drop(*[f"_w_{c}" for c in [*keys, value]])
+    return df.join(ranked, cond, "inner").drop(*[f"_w_{c}" for c in [*keys, value]])

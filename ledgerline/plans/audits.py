@@ -203,14 +203,14 @@ def pending_resolution_times(spark: SparkSession, root: str) -> DataFrame:
         F.min(F.struct(*order_key(F.col("ingested_at"), F.col("batch_no")), *rest_key, status.alias("s"), F.col("ingested_at").alias("t"))).alias("_f")
     ).select("txn_id", F.col("_f.s").alias("first_status"), F.col("_f.t").alias("first_at"))
     pending = first.where(F.col("first_status") == F.lit("PENDENTE"))
-    # Copies with a final (non-NULL, non-pending) status; the latest one in
-    # the same order that picked the first copy.
+    # Copies with a final (non-NULL, non-pending) status: the latest arrival,
+    # ties broken as for the first copy.
     others = txns.where(status != F.lit("PENDENTE"))
     # Reduced to one row per id before meeting the pending ids, so an id with
     # very many copies is combined map-side instead of shuffled whole.
     latest = others.groupBy("txn_id").agg(
-        F.max(
-            F.struct(*order_key(F.col("ingested_at"), F.col("batch_no")), *rest_key, status.alias("s"), F.col("ingested_at").alias("t"))
+        F.min(
+            F.struct(-P.epoch_micros_wall("ingested_at"), *order_key(F.col("batch_no")), *rest_key, status.alias("s"), F.col("ingested_at").alias("t"))
         ).alias("_l")
     )
     joined = pending.join(latest, "txn_id", "inner").select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.joins import join_current
 from ledgerline.operators.ranking import top_k_by_value
+from ledgerline.session import materialize
 
 COMPLETED = "CONCLUIDA"
 ACTIVE_CARD = "ATIVO"
@@ -54,29 +55,22 @@ def top_card_limits(fact: DataFrame, cards: DataFrame, k: int = 2, per_card: boo
     ranked by limit within brand, numerically descending, NULLs last; ranks
     ``1..k`` kept, ties included, so a busy card repeats at transaction grain.
 
-    Fact rows are first counted per card (a partial aggregation, so a busy
-    card travels as a few rows), active cards are ranked from per-limit
-    counts within brand (``top_k_by_value``), and only the winning cards go
-    back to the fact, which is filtered against them without moving it.
+    Fact rows are counted per card and part of the input, which combines map-side,
+    and active cards are ranked from those counts (``top_k_by_value``). The
+    counts of winning cards then turn into rows again, so the fact is read once
+    and no task repeats more rows than a part of the input held.
     """
-    from ledgerline.operators.joins import broadcast_if_small
-    from ledgerline.session import materialize
-
-    # The two columns are read three times (counts, ranking, final rows):
-    # write them once instead of rebuilding the fact each time.
-    carded = materialize(fact.select("card_id", "card_limit").where(F.col("card_id").isNotNull()))
-    per_card_rows = (
-        carded
-        .groupBy("card_id")
-        .agg(F.max("card_limit").alias("card_limit"), F.count(F.lit(1)).alias("_rows"))
-    )
+    part = F.spark_partition_id().alias("_part")
+    counts = fact.where(F.col("card_id").isNotNull()).select("card_id", "card_limit", part)
+    counts = materialize(counts.groupBy("card_id", "card_limit", "_part").agg(F.count(F.lit(1)).alias("_n")))
     active = cards.where(F.col("card_status") == F.lit(ACTIVE_CARD)).select("card_id", "brand")
-    ranked_cards = per_card_rows.join(active, "card_id", "inner")
+    ranked = counts.groupBy("card_id", "card_limit").agg(F.sum("_n").alias("_rows")).join(active, "card_id")
     if per_card:
-        return top_k_by_value(ranked_cards, ["brand"], "card_limit", k, "rn").select("brand", "card_id", "card_limit", "rn")
-    winners = top_k_by_value(ranked_cards, ["brand"], "card_limit", k, "rn", weight="_rows").select("card_id", "brand", "rn")
-    rows = carded.join(broadcast_if_small(winners, 100_000), "card_id", "inner")
-    return rows.select("brand", "card_limit", "rn")
+        return top_k_by_value(ranked, ["brand"], "card_limit", k, "rn").select("brand", "card_id", "card_limit", "rn")
+    winners = top_k_by_value(ranked, ["brand"], "card_limit", k, "rn", weight="_rows")
+    winners = winners.select(F.col("card_id").alias("_card"), F.col("card_limit").alias("_limit"), "brand", "rn")
+    rows = counts.join(winners, (F.col("card_id") == F.col("_card")) & F.col("card_limit").eqNullSafe(F.col("_limit")))
+    return rows.select("brand", "card_limit", "rn", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("col")
 
 
 def city_activity_from_records(records: DataFrame) -> DataFrame:

@@ -262,7 +262,7 @@ AUDIT_SQL = {
             WHERE rn = 1 AND s = 'PENDENTE'
         ),
         lasts AS (
-            SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC, batch_no DESC, {_REST_DESC}) AS rn
+            SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingested_at DESC, batch_no, {_REST_ASC}) AS rn
                            FROM t WHERE s <> 'PENDENTE')
             WHERE rn = 1
         )
