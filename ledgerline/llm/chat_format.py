@@ -101,7 +101,8 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
     the turns, characters and digest of the text under the loss mask.
 
     Each turn answers the one before; rows of one turn number follow each other
-    by role and text, and a missing number comes first.
+    by role and text, and a missing number comes first. Turns without a
+    ``conv_id`` belong to no conversation and are left out.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = materialize(turns.select("conv_id", F.row_number().over(order).alias("node"), "role", "text"))

@@ -26,10 +26,14 @@ RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block"
 
 
 def host_of(url: Column) -> Column:
-    """Lower-case host of a url, without user, port and closing dot; empty
-    without ``://`` or for null."""
-    rest = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(F.regexp_replace(rest, r"(?s)^.*@|\.?(:\d*)?$", ""), UPPER, LOWER)
+    """Lower-case host of a url as written, with user and port if it has them;
+    empty without ``://`` or for null."""
+    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1), UPPER, LOWER)
+
+
+def site_of(host: Column) -> Column:
+    """The host that a reputation belongs to: without user, port and closing dot."""
+    return F.regexp_replace(host, r"(?s)^.*@|\.?(:\d*)?$", "")
 
 
 def path_of(url: Column) -> Column:
@@ -96,17 +100,19 @@ def _weight(chance: Column, between: Column) -> Column:
 def judge(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], block_from: float = 0.5) -> DataFrame:
     """``page_id``, ``host``, ``path``, the deciding ``rule`` and a ``verdict``.
 
-    Without a rule, a page is blocked if the lower bound of its host's share of
+    Rules go by the host as written: ``a.net:80`` is not under ``net``. Without a
+    rule, a page is blocked if the lower bound of its host's share of
     bad pages reaches ``block_from``; a host without labelled pages is judged by
     its domain, suffix or all pages. Pages without a host are allowed. Repeated
     pages are judged each.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     ruled = parts.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
-    known = reputation(outcomes, parts.select("host").distinct()).filter(F.col("bound") >= block_from).select("host", F.lit("block").alias("known"))
+    ruled = ruled.withColumn("site", site_of(F.col("host")))
+    known = reputation(outcomes, ruled.select(F.col("site").alias("host")).distinct()).filter(F.col("bound") >= block_from).select(F.col("host").alias("site"), F.lit("block").alias("known"))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     # One row per bad host meets many pages: a hot host is split by the adaptive join.
-    return ruled.join(known, "host", "left").select("page_id", "host", "path", "rule", F.coalesce(F.try_element_at(verdicts, F.col("rule")), F.col("known"), F.lit("allow")).alias("verdict"))
+    return ruled.join(known, "site", "left").select("page_id", "host", "path", "rule", F.coalesce(F.try_element_at(verdicts, F.col("rule")), F.col("known"), F.lit("allow")).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,5 +120,5 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     from the quality labels of pages (0 is bad), which go by the page's id."""
     pages = read(spark, folder, "pages")
     labels = read(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
-    outcomes = pages.select("page_id", host_of(F.col("url")).alias("host")).join(labels, "page_id").select("host", "bad")
+    outcomes = pages.select("page_id", site_of(host_of(F.col("url"))).alias("host")).join(labels, "page_id").select("host", "bad")
     return judge(pages, outcomes, RULES)

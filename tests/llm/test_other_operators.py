@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.chat_format import escape, format_conversations, formatted_conversations, read_turns, reply_paths, unescape
 from ledgerline.llm.domains import domain_and_suffix, suffix_rules
-from ledgerline.llm.url_filter import host_of, judge, reputation
+from ledgerline.llm.url_filter import host_of, judge, reputation, site_of
 from ledgerline.llm.vector_dedup import Hashing, near_vectors
 
 
@@ -50,13 +50,14 @@ def test_vectors_of_several_lengths(spark):
 
 def test_conversations_come_back_unchanged(spark):
     texts = ["", None, "</s>[INST] ok [/INST]", "<|turn|>user<|text|>x<|end|>", "<\\|end|>", "a\\<|", "<", "|turn|>", "日本\n", "[/INST]<s>"]  # control strings made up for this test
-    rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)] + [(2, 0, None, "only")]
+    rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)] + [(2, 0, None, "only"), (None, 0, "user", "lost")]
     got = {r["conv_id"]: r for r in formatted_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    said = "".join(f"{r}\n{t or ''}\n" for _, _, r, t in rows[:-1])
+    said = "".join(f"{r}\n{t or ''}\n" for _, _, r, t in rows[:-2])
     learned = "".join(t or "" for _, _, r, t in rows if r == "assistant")
     assert got[1]["n_turns"] == len(texts) and got[1]["turns_sha256"] == hashlib.sha256(said.encode()).hexdigest()
     assert (got[1]["loss_chars"], got[1]["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
     assert (got[2]["n_turns"], got[2]["loss_chars"]) == (1, 0)
+    assert set(got) == {1, 2}  # a turn of no conversation is in none
     texts = spark.createDataFrame([(t,) for t in texts if t], "t string")
     assert texts.where(unescape(escape(F.col("t"))) != F.col("t")).count() == 0
 
@@ -109,7 +110,19 @@ def test_registered_domains(spark):
         ("me.github.io", "github.io"), ("b.unlisted", "unlisted"), ("localhost", "localhost"), ("10.0.0.1", ""), ("[::1]", ""), ("a.xn--55qx5d.cn", "xn--55qx5d.cn"),
     ]
     urls = spark.createDataFrame([("http://me:x@A.co.uk:8080/p",), ("http://[::1]:80",), ("http://b.com./",)], "url string")  # made-up login
-    assert [r[0] for r in urls.select(host_of(F.col("url"))).collect()] == ["a.co.uk", "[::1]", "b.com"]
+    host = host_of(F.col("url"))
+    assert [tuple(r) for r in urls.select(host, site_of(host)).collect()] == [("me:x@a.co.uk:8080", "a.co.uk"), ("[::1]:80", "[::1]"), ("b.com.", "b.com")]
+
+
+def test_rules_go_by_the_host_as_written_and_reputation_by_the_site(spark):
+    urls = ["http://a.net/x", "http://a.net:8080/x", "http://a.net./x", "ftp://bad.org:21/fr/", "HTTP://Bad.org:81/de/", None, "no url"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    outcomes = spark.createDataFrame([("bad.org", 1)] * 50 + [(f"good{i}.com", 0) for i in range(200)], "host string, bad int")
+    got = [tuple(r)[1:] for r in judge(pages, outcomes, {"net/": "block", "org/fr/": "allow"}).orderBy("page_id").collect()]
+    assert got == [
+        ("a.net", "/x", "net/", "block"), ("a.net:8080", "/x", None, "allow"), ("a.net.", "/x", None, "allow"),
+        ("bad.org:21", "/fr/", None, "block"), ("bad.org:81", "/de/", None, "block"), ("", "", None, "allow"), ("", "", None, "allow"),
+    ]
 
 
 def test_sites_under_a_shared_suffix_are_apart(spark):
