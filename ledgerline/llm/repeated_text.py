@@ -12,13 +12,16 @@ mostly share one, so a text falls into runs of about 35 starting places.
    dealt out by fingerprint, and each task ranks the suffixes it holds with the
    difference-cover algorithm and compares neighbours' prefixes.
 3. A fingerprint with very many different runs (a common phrase in changing
-   surroundings) is dealt out further, by the strings themselves.
+   surroundings) is dealt out further. Its strings are parted by how far in they
+   have the fingerprint. Those of one part share more than the fingerprint, so that
+   text brings them together instead. Parts get smaller until few runs are left.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +37,7 @@ LENGTH, GRAM = 100, 32
 WINDOW = LENGTH - GRAM + 1  # grams in a string
 SEGMENT = 1 << 18  # starting places hashed at once
 CROWDED = 150  # different runs of one fingerprint that are compared in one place
+PARTS = (17, 4, 1)  # strings in a part of a crowded run, step by step
 TEXT_AT_ONCE = 1 << 18  # bytes whose suffixes are ranked together
 
 REPEAT, COMPARE, SPLIT = 0, 1, 2
@@ -51,6 +55,7 @@ def _powers(base: int) -> np.ndarray:
 _POWERS, _INVERSES = _powers(int(_C)), _powers(pow(int(_C), -1, 2**64))
 
 RUN = "print long, content long, doc_id long, start int, n int"
+PIECE = "print long, doc_id long, start int, piece binary"
 
 
 def _gram_hashes(data: bytes) -> np.ndarray:
@@ -127,33 +132,38 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield found(group)
 
 
-def _settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _settle(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
     """Decides runs that arrive by fingerprint, content and place. Only the
-    different runs of the current fingerprint are held, up to CROWDED."""
-    held, last, crowded = None, None, None
+    different runs of the current fingerprint are held, up to ``most``. A run does
+    not repeat itself, as where a row occurs twice."""
+    held, last, crowded, place = None, None, None, (0, 0)
     for batch in batches:
         if not len(batch):
             continue
         prints, content = batch["print"].to_numpy(), batch["content"].to_numpy()
         new = np.concatenate(([(prints[0], content[0]) != last], (prints[1:] != prints[:-1]) | (content[1:] != content[:-1])))
         last = prints[-1], content[-1]
-        yield batch[~new].assign(state=REPEAT)
+        docs, starts = np.append(batch["doc_id"], place[0]), np.append(batch["start"], place[1])
+        earliest = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))  # the last item stands for earlier batches
+        repeated = batch[(docs[:-1] != docs[earliest]) | (starts[:-1] != starts[earliest])].assign(state=REPEAT)
+        yield repeated.assign(piece=None) if "piece" in batch else repeated
+        place = docs[earliest[-1]], starts[earliest[-1]]
         first = batch[new]
         if crowded is not None:
             yield first[first["print"] == crowded].assign(state=SPLIT)
             first = first[first["print"] != crowded]
         first = first if held is None else pd.concat([held, first])
         open_ = first["print"] == last[0]
-        yield _judge(first[~open_])
+        yield _judge(first[~open_], most)
         held = first[open_]
-        if len(held) > CROWDED:
+        if len(held) > most:
             yield held.assign(state=SPLIT)
             held, crowded = None, last[0]
     if held is not None:
-        yield _judge(held)
+        yield _judge(held, most)
 
 
-def _judge(first: pd.DataFrame) -> pd.DataFrame:
+def _judge(first: pd.DataFrame, most: int) -> pd.DataFrame:
     """Marks the different runs of whole fingerprints that need comparing."""
     prints = first["print"].to_numpy()
     if not len(prints):
@@ -161,34 +171,59 @@ def _judge(first: pd.DataFrame) -> pd.DataFrame:
     cuts = np.concatenate(([True], prints[1:] != prints[:-1]))
     sizes = np.diff(np.append(np.flatnonzero(cuts), len(prints)))
     sizes = np.repeat(sizes, sizes)
-    first = first.assign(state=np.where(sizes > CROWDED, SPLIT, COMPARE))
+    first = first.assign(state=np.where(sizes > most, SPLIT, COMPARE))
     return first[(sizes > 1) | (first["n"].to_numpy() < 0)]
 
 
-def _settled(found: DataFrame) -> DataFrame:
+def _settled(found: DataFrame, most: int, more: str = "") -> DataFrame:
     order = ["print", "content", "doc_id", "start"]
-    return found.repartition("print").sortWithinPartitions(*order).mapInPandas(_settle, f"{RUN}, state int")
+    return found.repartition("print").sortWithinPartitions(*order).mapInPandas(partial(_settle, most=most), f"{RUN}{more}, state int")
 
 
-def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The texts of runs to compare."""
+def _pieces(batches: Iterator[pd.DataFrame], state: int) -> Iterator[pd.DataFrame]:
+    """The texts of the runs in this state."""
     for batch in batches:
         rows = [
             (mark["print"], doc, mark["start"], text[mark["start"] : mark["start"] + abs(mark["n"]) + LENGTH - 1])
             for doc, text, marks in zip(batch["doc_id"], batch["data"], batch["marks"], strict=True)
             for mark in marks
-            if mark["state"] == COMPARE
+            if mark["state"] == state and mark["start"] + LENGTH <= len(text)
         ]
         yield pd.DataFrame(rows, columns=["print", "doc_id", "start", "piece"])
 
 
-def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The strings of crowded runs, each as a run of its own."""
+def _parts(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Runs cut into parts of up to ``size`` strings that have the fingerprint about
+    as far in. What all strings of a part would share is its new fingerprint."""
     for batch in batches:
-        for doc, text, marks in zip(batch["doc_id"], batch["data"], batch["marks"], strict=True):
-            places = [p for mark in marks if mark["state"] == SPLIT for p in range(mark["start"], mark["start"] + abs(mark["n"]))]
-            hashes = np.frombuffer(b"".join(xxhash.xxh3_128_digest(text[p : p + LENGTH]) for p in places), np.int64).reshape(-1, 2)
-            yield pd.DataFrame({"print": hashes[:, 0], "content": hashes[:, 1], "doc_id": doc, "start": places, "n": 1})
+        if not len(batch):
+            continue
+        data = b"".join(batch["piece"])
+        sizes = batch["piece"].str.len().to_numpy()
+        begins = np.cumsum(sizes) - sizes
+        counts = sizes - LENGTH + 1
+        owner = np.repeat(np.arange(len(batch)), counts)
+        strings = begins[owner] + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        prints = np.repeat(batch["print"].to_numpy(), sizes)[: len(data) - GRAM + 1]
+        found = np.flatnonzero(_gram_hashes(data).view(np.int64) == prints)
+        gram = found[np.searchsorted(found, strings)]
+        part = (gram - strings) // size
+        first = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))))
+        n = np.diff(np.append(first, len(strings)))
+        rows = []
+        for at, count, place, k in zip(strings[first].tolist(), n.tolist(), gram[first].tolist(), part[first].tolist(), strict=True):
+            piece = data[at : at + count + LENGTH - 1]
+            shared = data[place - k * size : place - min(k * size + size, WINDOW) + 1 + LENGTH]
+            rows.append((_signed(xxhash.xxh3_64_intdigest(shared, k)), _signed(xxhash.xxh3_64_intdigest(piece)), piece))
+        parts = pd.DataFrame(rows, columns=["print", "content", "piece"])
+        owner = owner[first]
+        yield parts.assign(
+            doc_id=batch["doc_id"].to_numpy()[owner], start=batch["start"].to_numpy()[owner] + strings[first] - begins[owner], n=n, gram=batch["print"].to_numpy()[owner]
+        )
+
+
+def _signed(number: int) -> int:
+    return number - (1 << 64) if number >> 63 else number
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,8 +242,10 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         groups = equal_prefixes(symbols, begins[owner] + offset, LENGTH)
         docs, places = rows["doc_id"].to_numpy()[owner], rows["start"].to_numpy()[owner] + offset
         order = np.lexsort((places, docs, groups))
-        later = np.concatenate(([False], groups[order][1:] == groups[order][:-1]))
-        docs, places = docs[order][later], places[order][later]
+        docs, places, groups = docs[order], places[order], groups[order]
+        earliest = np.searchsorted(groups, groups)
+        later = (docs != docs[earliest]) | (places != places[earliest])
+        docs, places = docs[later], places[later]
         order = np.lexsort((places, docs))
         docs, places = docs[order], places[order]
         if not len(docs):
@@ -240,7 +277,7 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = [(m["start"], m["start"] + abs(m["n"]) + LENGTH - 1) for m in marks if m["state"] == REPEAT]
             found += [(m["start"], m["start"] + m["n"] + LENGTH - 1) for m in (more if more is not None else ())]
             spans: list[list[int]] = []
-            for start, end in sorted(found):
+            for start, end in sorted((start, min(end, len(text))) for start, end in found if start < len(text)):
                 if spans and start <= spans[-1][1]:
                     spans[-1][1] = max(spans[-1][1], end)
                 else:
@@ -251,17 +288,19 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "spans", "kept_sha256", "text"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, crowded_from: int = CROWDED) -> DataFrame:
     """One row per document: ``n_bytes``, the repeated ``spans`` (``start`` and
     ``length`` in bytes, apart and in order), ``kept_sha256`` of the remaining
     bytes, and the remaining ``text``, null where nothing repeats.
 
     Texts count as UTF-8; null texts as empty. Texts shorter than a string have
-    no repeats. Earlier means a smaller id, or the same id and a smaller place;
-    rows that share an id are cut alike. Rows without an id are left out.
+    no repeats. Earlier means a smaller id, or the same id and a smaller place, so
+    a repeated row keeps its text. Different texts that share an id are cut at the
+    same places. Rows without an id are left out. ``crowded_from`` does not change
+    the result, only how many different runs are compared in one place.
     """
     docs = texts(docs).dropna(subset=["doc_id"])
-    found = _settled(docs.mapInPandas(_runs, RUN))
+    found = _settled(docs.mapInPandas(_runs, RUN), crowded_from)
     marks = found.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_list(F.struct("print", "start", "n", "state")).alias("marks"))
     data = F.encode("text", "UTF-8")
     joined = docs.join(marks, docs["doc_id"] == marks["marked_id"], "left").select(
@@ -272,11 +311,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     joined = docs.sparkSession.read.parquet(folder)
 
     touched = joined.filter("marks is not null").select("doc_id", "data", "marks")
-    pieces = touched.mapInPandas(_pieces, "print long, doc_id long, start int, piece binary")
+    pieces = touched.mapInPandas(partial(_pieces, state=COMPARE), PIECE)
+    crowded = touched.filter(F.exists("marks", lambda m: m["state"] == SPLIT)).mapInPandas(partial(_pieces, state=SPLIT), PIECE)
+    repeats = []
+    for size in PARTS:
+        further = ", gram long, piece binary"
+        parts = materialize(_settled(crowded.mapInPandas(partial(_parts, size=size), RUN + further), crowded_from, further))
+        repeats.append(parts.filter(F.col("state") == REPEAT).select("doc_id", "start", "n"))
+        pieces = pieces.union(parts.filter(F.col("state") == COMPARE).select("print", "doc_id", "start", "piece"))
+        crowded = parts.filter(F.col("state") == SPLIT).select(F.col("gram").alias("print"), "doc_id", "start", "piece")
     compared = pieces.repartition("print").sortWithinPartitions("print").mapInPandas(_compare, "doc_id long, start int, n int")
-    crowded = touched.filter(F.exists("marks", lambda m: m["state"] == SPLIT))
-    split = _settled(crowded.mapInPandas(_strings, RUN)).filter(F.col("state") == REPEAT).select("doc_id", "start", "n")
-    more = materialize(compared.union(split)).groupBy(F.col("doc_id").alias("more_id")).agg(F.collect_list(F.struct("start", "n")).alias("more"))
+    more = materialize(reduce(DataFrame.union, repeats, compared)).groupBy(F.col("doc_id").alias("more_id")).agg(F.collect_list(F.struct("start", "n")).alias("more"))
     cut = touched.join(more, F.col("doc_id") == F.col("more_id"), "left").drop("more_id").mapInPandas(
         _cut, "doc_id long, n_bytes long, spans array<struct<start: int, length: int>>, kept_sha256 string, text string"
     )

@@ -80,24 +80,33 @@ def repeats(rows):
 
 
 @pytest.mark.parametrize("crowded", [150, 2])
-def test_repeated_spans_match_brute_force(spark, docs, rows, crowded, monkeypatch):
-    monkeypatch.setattr(repeated_text, "CROWDED", crowded)
-    if crowded == 2:  # tasks import the module anew, so the steps are run here
-        import pandas as pd
-
-        frame = pd.DataFrame([(r[0], r[1] or "") for r in rows], columns=["doc_id", "text"])
-        found = pd.concat(repeated_text._runs(iter([frame]))).sort_values(["print", "content", "doc_id", "start"])
-        states = pd.concat(repeated_text._settle(iter(np.array_split(found, 7))))["state"]
-        whole = pd.concat(repeated_text._settle(iter([found])))["state"]
-        assert repeated_text.SPLIT in set(states)
-        assert (states != repeated_text.COMPARE).sum() >= (whole == repeated_text.REPEAT).sum()
-        return
-    got = {r["doc_id"]: (sum(s["length"] for s in r["spans"]), r["kept_sha256"]) for r in repeated_text.repeated_spans(docs).collect()}
+def test_repeated_spans_match_brute_force(spark, docs, rows, crowded):
+    got = {r["doc_id"]: (sum(s["length"] for s in r["spans"]), r["kept_sha256"]) for r in repeated_text.repeated_spans(docs, crowded).collect()}
     assert got == repeats(rows)
     cut = repeated_text.drop_repeated_text(docs)
     assert cut.columns == docs.columns and cut.count() == len(rows)
 
 
+def test_passages_in_many_surroundings_match_brute_force(spark):
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    phrase, passage = letters(60), letters(170)
+    texts = [letters(rng.randrange(90)) + rng.choice([phrase, passage, passage[: rng.randrange(60, 170)], "ab" * rng.randrange(40, 90)]) + letters(rng.randrange(90)) for _ in range(250)]
+    rows = [(i, text) for i, text in enumerate(texts)]
+    want = repeats(rows)
+    for most in (1, 3, 20):
+        found = repeated_text.repeated_spans(spark.createDataFrame(rows, "doc_id long, text string"), most).collect()
+        assert {r["doc_id"]: (sum(s["length"] for s in r["spans"]), r["kept_sha256"]) for r in found} == want
+
+
+def test_rows_that_share_an_id(spark):
+    text, other = "one two three four " * 3 + "".join(map(str, range(200))), "zz" + "".join(map(str, range(90)))
+    for most in (150, 0):
+        twice = repeated_text.repeated_spans(spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string"), most)
+        assert sorted((r["doc_id"], sum(s["length"] for s in r["spans"])) for r in twice.collect()) == [(1, 0), (1, 0), (2, len(text))]
+        assert repeated_text.repeated_spans(spark.createDataFrame([(1, text), (1, other), (1, ""), (0, text[50:])], "doc_id long, text string"), most).count() == 4
+
+
 def test_suffix_ranks_order_suffixes():
     rng = random.Random(3)
     for _ in range(50):
