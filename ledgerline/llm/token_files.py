@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import read, texts
-from ledgerline.llm.tokens import tokenizer_file, word_tokenizer
+from ledgerline.llm.tokens import WordTokenizer, tokenizer_file
 from ledgerline.session import scratch_root
 
 LAYOUT = {
@@ -36,7 +36,7 @@ LAYOUT = {
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: bytes, end_id: int) -> Iterator[pa.RecordBatch]:
-    words, end = word_tokenizer(vocabulary), end_id.to_bytes(4, "little")
+    words, end = WordTokenizer(vocabulary), end_id.to_bytes(4, "little")
     shard, served = TaskContext.get().partitionId(), 0
     for batch in batches:
         packed = [words.ids(text.as_py()) + end for text in batch.column("text")]

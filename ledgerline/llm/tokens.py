@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -24,7 +23,8 @@ class WordTokenizer(dict):
 
     Each of the first ``limit`` different words is encoded once. Words of Latin
     letters, digits and ASCII marks are taken apart here and go straight to the
-    model, since nothing else changes them.
+    model, since nothing else changes them. Make one for each task: kept longer, its
+    many small entries would hold a worker's memory back from other tasks.
     """
 
     #: Full stops and commas become words of their own only behind digits and
@@ -39,7 +39,7 @@ class WordTokenizer(dict):
     #: Characters that are split into words at a time.
     STRETCH = 1_000_000
 
-    def __init__(self, vocabulary: bytes, limit: int = 500_000):
+    def __init__(self, vocabulary: bytes, limit: int = 200_000):
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_buffer(vocabulary), limit
         self.model = self.tokenizer.model
@@ -73,9 +73,3 @@ class WordTokenizer(dict):
         if not self.JOINED.search(text):
             text = text.replace(". ", " . ").replace(", ", " , ")
         return b"".join([b"".join(map(self.__getitem__, stretch.split(" "))) for stretch in self._stretches(text)])
-
-
-@lru_cache(maxsize=2)
-def word_tokenizer(vocabulary: bytes) -> WordTokenizer:
-    """One tokenizer for all tasks of a worker process, with the words it knows."""
-    return WordTokenizer(vocabulary)
