@@ -5,10 +5,15 @@ tables projects them on random normal directions, cuts the projections into
 steps of fixed width (p-stable hashing), and buckets vectors whose steps are all
 equal. Vectors of one bucket are compared exactly, in blocks, so a bucket of any
 size is compared whole and none reaches a task at once.
+
+More vectors take more projections a table, which keeps unrelated vectors in a
+bucket as few as before, and more tables, which keeps the share of near pairs
+that meet. Comparisons so grow with about the power 1.3 of the vectors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -22,30 +27,48 @@ from ledgerline.llm.groups import map_groups
 from ledgerline.llm.tables import read
 from ledgerline.session import materialize
 
-#: Vectors at the cosine limit of 0.9 share a bucket in some table with a
-#: chance of 99.8 %, closer ones more surely; unrelated ones in about 3 %.
-TABLES, DIRECTIONS, WIDTH = 40, 10, 2.0
+WIDTH = 2.0
+#: Chance that two vectors at the cosine limit share no bucket; closer ones
+#: miss each other less often.
+MISSED = 0.002
+#: Unrelated vectors a bucket holds on average.
+UNRELATED = 32
 BLOCK = 1024
 
 
+def same_step(cosine: float) -> float:
+    """Chance that one projection puts two vectors of a cosine in one step."""
+    ratio = WIDTH / max(math.sqrt(2 - 2 * cosine), 1e-9)
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio * ratio / 2))
+
+
+def shape(vectors: int, least: float) -> tuple[int, int]:
+    """Number of tables, and of projections in each, for so many vectors."""
+    projections = max(4, math.ceil(math.log(max(vectors, 1) / UNRELATED) / -math.log(same_step(0))))
+    return math.ceil(math.log(MISSED) / math.log1p(-(same_step(least) ** projections))), projections
+
+
 class Hashing:
     """The random directions, equal in every task."""
 
-    def __init__(self, dimensions: int, seed: int = 7):
+    def __init__(self, dimensions: int, tables: int, projections: int, seed: int = 7):
         rng = np.random.default_rng(seed)
-        self.directions = rng.standard_normal((dimensions, TABLES * DIRECTIONS))
-        self.shifts = rng.uniform(0, WIDTH, TABLES * DIRECTIONS)
-        self.mix = rng.integers(1, 2**62, DIRECTIONS) * 2 + 1
+        self.tables, self.projections = tables, projections
+        self.directions = rng.standard_normal((dimensions, tables * projections))
+        self.shifts = rng.uniform(0, WIDTH, tables * projections)
+        self.mix = rng.integers(1, 2**62, projections) * 2 + 1
 
-    def buckets(self, unit: np.ndarray) -> np.ndarray:
-        """Bucket of each row in each table."""
-        steps = np.floor((unit @ self.directions + self.shifts) / WIDTH).astype(np.int64)
-        return (steps.reshape(len(unit), TABLES, DIRECTIONS) * self.mix).sum(axis=2)
+    def buckets(self, unit: np.ndarray, tables: int | None = None) -> np.ndarray:
+        """Bucket of each row in each table, or in the first ``tables``."""
+        tables = self.tables if tables is None else tables
+        used = tables * self.projections
+        steps = np.floor((unit @ self.directions[:, :used] + self.shifts[:used]) / WIDTH).astype(np.int64)
+        return steps.reshape(len(unit), tables, self.projections) @ self.mix
 
 
 @lru_cache(maxsize=8)
-def _hashing(dimensions: int) -> Hashing:
-    return Hashing(dimensions)
+def _hashing(dimensions: int, tables: int, projections: int) -> Hashing:
+    return Hashing(dimensions, tables, projections)
 
 
 def _unit(packed: pd.Series) -> np.ndarray:
@@ -63,14 +86,27 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["vec_id", "vector"])
 
 
-def _bucketed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _bucketed(batches: Iterator[pd.DataFrame], tables: int, projections: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for size, rows in batch.groupby(batch["vector"].map(len) // 4):
-            found = _hashing(size).buckets(_unit(rows["vector"]))
-            yield pd.DataFrame({"vec_id": rows["vec_id"], "size": size, "buckets": list(found)})
+            hashing = _hashing(size, tables, projections)
+            for first in range(0, len(rows), BLOCK):
+                some = rows.iloc[first : first + BLOCK]
+                yield pd.DataFrame({"vec_id": some["vec_id"], "size": size, "buckets": list(hashing.buckets(_unit(some["vector"])))})
+
+
+def _met_before(buckets: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Which linked pairs share one of the buckets, some pairs at a time."""
+    one, other = np.nonzero(np.triu(linked))
+    met = np.zeros_like(linked)
+    some = 2_000_000 // max(1, buckets.shape[1]) + 1
+    for first in range(0, len(one), some):
+        a, b = one[first : first + some], other[first : first + some]
+        met[a, b] = met[b, a] = (buckets[a] == buckets[b]).any(axis=1)
+    return met
 
 
-def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame | None:
+def _compare(rows: pd.DataFrame, least: float, tables: int, projections: int) -> pd.DataFrame | None:
     """Links within one block, or between two: per vector, how many vectors it
     links with, and the smallest id it is connected to here. A pair counts in
     the first table whose bucket it shares."""
@@ -84,10 +120,7 @@ def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame | None:
     if not some.any():
         return None
     linked, ids, unit, copies = linked[some][:, some], ids[some], unit[some], rows["copies"].to_numpy()[some]
-    buckets = _hashing(unit.shape[1]).buckets(unit)
-    counted = linked & (buckets[:, table][:, None] == buckets[:, table][None, :])
-    for earlier in range(table):
-        counted &= buckets[:, earlier][:, None] != buckets[:, earlier][None, :]
+    counted = linked & ~_met_before(_hashing(unit.shape[1], tables, projections).buckets(unit, table), linked)
     least_id = ids.copy()
     while True:
         reached = np.minimum(least_id, np.where(linked, least_id[None, :], np.iinfo(np.int64).max).min(axis=1))
@@ -111,16 +144,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     packed = materialize(whole.mapInPandas(_packed, "vec_id long, vector binary"))
     classes = materialize(packed.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")))
 
-    buckets = classes.select("vec_id", "vector").mapInPandas(_bucketed, "vec_id long, size int, buckets array<long>")
+    tables, projections = shape(classes.count(), least)
+    hashed = partial(_bucketed, tables=tables, projections=projections)
+    buckets = classes.select("vec_id", "vector").mapInPandas(hashed, "vec_id long, size int, buckets array<long>")
     buckets = materialize(buckets.select("vec_id", "size", F.posexplode("buckets").alias("table", "bucket")))
     shared = buckets.groupBy("size", "table", "bucket").count().filter("count > 1").select("size", "table", "bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
     placed = buckets.join(shared, ["size", "table", "bucket"]).withColumn("block", F.expr("cast(pmod(xxhash64(vec_id), blocks) as int)"))
     # Every block meets itself and every other block of its bucket once.
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("vec_id", "table", "block", (F.col("other") != F.col("block")).alias("crossing"), F.xxhash64("size", "table", "bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
-    found = materialize(
-        map_groups(met.join(classes, "vec_id"), "meeting", partial(_compare, least=least), "vec_id long, links long, least_id long")
-    )
+    compare = partial(_compare, least=least, tables=tables, projections=projections)
+    found = materialize(map_groups(met.join(classes, "vec_id"), "meeting", compare, "vec_id long, links long, least_id long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     reached = components(found.select(F.col("vec_id").alias("a"), F.col("least_id").alias("b"))).withColumnRenamed("id", "vec_id")
     judged = classes.join(links, "vec_id", "left").join(reached, "vec_id", "left")

@@ -5,15 +5,19 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import vector_dedup
 from ledgerline.llm.chat_format import escape, format_conversations, formatted_conversations, read_turns, reply_paths, unescape
 from ledgerline.llm.domains import domain_and_suffix, suffix_rules
 from ledgerline.llm.url_filter import host_of, judge, reputation, site_of
-from ledgerline.llm.vector_dedup import Hashing, near_vectors
+from ledgerline.llm.vector_dedup import Hashing, near_vectors, shape
 
 
-def test_near_vectors_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [vector_dedup.BLOCK, 20])
+def test_near_vectors_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_dedup, "BLOCK", block)  # with 20, buckets are compared in parts
     rng = np.random.default_rng(5)
     centre = rng.standard_normal(16)
     vectors = [*rng.standard_normal((150, 16)), *(centre + 0.05 * rng.standard_normal((60, 16)))]
@@ -31,17 +35,28 @@ def test_near_vectors_match_all_pairs(spark):
     assert near_vectors(spark.createDataFrame([], spec)).count() == 0
 
 
-def test_pairs_at_the_limit_are_found():
+@pytest.mark.parametrize("vectors", [100, 4000, 100_000])
+def test_pairs_at_the_limit_are_found(vectors):
     rng = np.random.default_rng(3)
     one, other = rng.standard_normal((2, 3000, 32))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     other -= (other * one).sum(axis=1, keepdims=True) * one
     other /= np.linalg.norm(other, axis=1, keepdims=True)
-    hashing = Hashing(32)
+    hashing = Hashing(32, *shape(vectors, 0.9))
     met = hashing.buckets(one) == hashing.buckets(0.9 * one + np.sqrt(0.19) * other)
     assert met.any(axis=1).mean() > 0.99
 
 
+def test_comparisons_grow_little_faster_than_the_vectors():
+    def compared(vectors: int) -> int:
+        unit = np.random.default_rng(4).standard_normal((vectors, 64))
+        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        counts = [np.unique(table, return_counts=True)[1] for table in Hashing(64, *shape(vectors, 0.9)).buckets(unit).T]
+        return sum(int((n * (n - 1) // 2).sum()) for n in counts)
+
+    assert compared(16_000) < 10 * compared(4000) < 100 * compared(1000)
+
+
 def test_vectors_of_several_lengths(spark):
     vectors = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.1], [1.0, 2.0, 3.0, 0.0], [3.0, -1.0], [3.0, -1.1], []]
     got = near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")).orderBy("vec_id").collect()
