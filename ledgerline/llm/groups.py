@@ -10,32 +10,48 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 
-def _grouped(batches: Iterator[pd.DataFrame], key: str, work: Callable[[pd.DataFrame], pd.DataFrame | None], columns: list[str]) -> Iterator[pd.DataFrame]:
-    rest: list[pd.DataFrame] = []
+def _whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[pd.DataFrame, list[int]]]:
+    """The sorted rows again, cut between groups only, with the place where each
+    group starts and the number of rows."""
+    held: list[pd.DataFrame] = []
 
-    def results(frames: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        done = [out for frame in frames if (out := work(frame)) is not None]
-        if done:
-            yield pd.concat(done)[columns]
+    def whole(frames: list[pd.DataFrame]) -> tuple[pd.DataFrame, list[int]]:
+        rows = pd.concat(frames, ignore_index=True)
+        keys = rows[key].to_numpy()
+        return rows, [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(rows)]
 
     for batch in batches:
+        if batch.empty:
+            continue
         keys = batch[key].to_numpy()
-        if rest and keys[0] != rest[0][key].iloc[0]:
-            yield from results([pd.concat(rest)])
-            rest = []
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1)]
-        if len(cuts) > 1:
-            first = pd.concat([*rest, batch.iloc[: cuts[1]]])
-            yield from results([first, *(batch.iloc[a:b] for a, b in zip(cuts[1:], cuts[2:]))])
-            rest = []
-        rest.append(batch.iloc[cuts[-1] :])
-    if rest:
-        yield from results([pd.concat(rest)])
+        last = int(np.searchsorted(keys, keys[-1]))  # the last group may go on in the next batch
+        if last or (held and held[-1][key].iloc[-1] != keys[0]):
+            yield whole([*held, batch.iloc[:last]])
+            held = []
+        held.append(batch.iloc[last:])
+    if held:
+        yield whole(held)
 
 
-def map_groups(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:
-    """Applies ``work`` to the rows of each value of the whole-number column
-    ``key``, many groups a task. Groups must be of bounded size: callers split
-    large ones into blocks first."""
+def _together(batches: Iterator[pd.DataFrame], key: str, work: Callable[[pd.DataFrame, list[int]], pd.DataFrame | None], columns: list[str]) -> Iterator[pd.DataFrame]:
+    for rows, cuts in _whole_groups(batches, key):
+        if (out := work(rows, cuts)) is not None:
+            yield out[columns]
+
+
+def _one_by_one(rows: pd.DataFrame, cuts: list[int], work: Callable[[pd.DataFrame], pd.DataFrame | None]) -> pd.DataFrame | None:
+    done = [out for a, b in zip(cuts, cuts[1:]) if (out := work(rows.iloc[a:b])) is not None]
+    return pd.concat(done) if done else None
+
+
+def map_many_groups(rows: DataFrame, key: str, work: Callable[[pd.DataFrame, list[int]], pd.DataFrame | None], schema: str) -> DataFrame:
+    """Applies ``work`` to many groups at once: their rows, and the places where
+    groups start and the last one ends. Groups are the rows of one value of the
+    whole-number column ``key``; callers split large ones into blocks first."""
     columns = [column.split()[0] for column in schema.split(", ")]
-    return rows.repartition(key).sortWithinPartitions(key).mapInPandas(partial(_grouped, key=key, work=work, columns=columns), schema)
+    return rows.repartition(key).sortWithinPartitions(key).mapInPandas(partial(_together, key=key, work=work, columns=columns), schema)
+
+
+def map_groups(rows: DataFrame, key: str, work: Callable[[pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:
+    """``map_many_groups`` for work that takes the rows of one group."""
+    return map_many_groups(rows, key, partial(_one_by_one, work=work), schema)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.groups import map_groups
+from ledgerline.llm.groups import map_many_groups
 from ledgerline.llm.tables import read
 from ledgerline.session import materialize
 
@@ -71,11 +71,15 @@ def _hashing(dimensions: int, tables: int, projections: int) -> Hashing:
     return Hashing(dimensions, tables, projections)
 
 
-def _unit(packed: pd.Series) -> np.ndarray:
-    vectors = np.frombuffer(b"".join(packed), "<f4").reshape(len(packed), -1).astype(np.float64)
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _unit(packed: pd.Series) -> np.ndarray:
+    return _scaled(np.frombuffer(b"".join(packed), "<f4").reshape(len(packed), -1))
+
+
 def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -106,28 +110,35 @@ def _met_before(buckets: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return met
 
 
-def _compare(rows: pd.DataFrame, least: float, tables: int, projections: int) -> pd.DataFrame | None:
-    """Links within one block, or between two: per vector, how many vectors it
-    links with, and the smallest id it is connected to here. A pair counts in
-    the first table whose bucket it shares."""
-    table, unit = rows["table"].iloc[0], _unit(rows["vector"])
-    block, ids = rows["block"].to_numpy(), rows["vec_id"].to_numpy()
-    linked = unit @ unit.T >= least
-    np.fill_diagonal(linked, False)
-    if rows["crossing"].iloc[0]:
-        linked &= block[:, None] != block[None, :]
-    some = linked.any(axis=1)
-    if not some.any():
+def _compare(rows: pd.DataFrame, cuts: list[int], least: float, tables: int, projections: int) -> pd.DataFrame | None:
+    """Links within one block, or between two, for many such meetings: per
+    vector, how many vectors it links with, and the smallest id it is connected
+    to there. A pair counts in the first table whose bucket it shares."""
+    numbers = np.frombuffer(b"".join(rows["vector"]), "<f4")
+    ends = [0, *np.cumsum(rows["vector"].map(len).to_numpy() // 4).tolist()]
+    vec_ids, blocks, copies, table, crossing = (rows[name].to_numpy() for name in ("vec_id", "block", "copies", "table", "crossing"))
+    found = []
+    for a, b in zip(cuts, cuts[1:]):
+        unit = _scaled(numbers[ends[a] : ends[b]].reshape(b - a, -1))
+        linked = unit @ unit.T >= least
+        np.fill_diagonal(linked, False)
+        if crossing[a]:
+            linked &= blocks[a:b, None] != blocks[None, a:b]
+        some = np.flatnonzero(linked.any(axis=1))
+        if not len(some):
+            continue
+        linked, unit, ids = linked[np.ix_(some, some)], unit[some], vec_ids[a:b][some]
+        counted = linked & ~_met_before(_hashing(unit.shape[1], tables, projections).buckets(unit, table[a]), linked)
+        least_id = ids
+        while True:
+            reached = np.minimum(least_id, np.where(linked, least_id[None, :], np.iinfo(np.int64).max).min(axis=1))
+            if (reached == least_id).all():
+                break
+            least_id = reached
+        found.append((ids, counted @ copies[a:b][some], least_id))
+    if not found:
         return None
-    linked, ids, unit, copies = linked[some][:, some], ids[some], unit[some], rows["copies"].to_numpy()[some]
-    counted = linked & ~_met_before(_hashing(unit.shape[1], tables, projections).buckets(unit, table), linked)
-    least_id = ids.copy()
-    while True:
-        reached = np.minimum(least_id, np.where(linked, least_id[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (reached == least_id).all():
-            break
-        least_id = reached
-    return pd.DataFrame({"vec_id": ids, "links": counted @ copies, "least_id": least_id})
+    return pd.DataFrame(dict(zip(("vec_id", "links", "least_id"), map(np.concatenate, zip(*found)))))
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
@@ -154,7 +165,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("vec_id", "table", "block", (F.col("other") != F.col("block")).alias("crossing"), F.xxhash64("size", "table", "bucket", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"))
     compare = partial(_compare, least=least, tables=tables, projections=projections)
-    found = materialize(map_groups(met.join(classes, "vec_id"), "meeting", compare, "vec_id long, links long, least_id long"))
+    found = materialize(map_many_groups(met.join(classes, "vec_id"), "meeting", compare, "vec_id long, links long, least_id long"))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     reached = components(found.select(F.col("vec_id").alias("a"), F.col("least_id").alias("b"))).withColumnRenamed("id", "vec_id")
     judged = classes.join(links, "vec_id", "left").join(reached, "vec_id", "left")
