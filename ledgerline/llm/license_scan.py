@@ -2,13 +2,16 @@
 
 Texts are normalised as licence matching usually is: letter case, punctuation,
 spacing, copyright notices, owners' names and equivalent spellings do not matter. The digest of
-a whole normalised text, or of a whole line of it, is looked up among the
-digests of known licences and notices.
+a whole normalised text, or of a whole line or paragraph of it, is looked up among the
+digests of known licences and notices. Headers of source files are found by the
+paragraph they open with, comment signs being punctuation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.license_texts import LICENSES
@@ -29,7 +32,11 @@ SPELLINGS = {
     "copyright owners": "copyright holders",
 }
 #: Openings of notices that mean the same, after normalising.
-OPENING = r"^(this [^ ]+ is )?(licensed|released|distributed) under (the terms of )?(the |a )?"
+OPENING = r"^(this ([^ ]+ ){1,3}is )?(licensed|released|distributed) under (the terms of )?(the |a )?"
+#: Lines between paragraphs: empty, or with comment signs only.
+BETWEEN = r"\n[^\p{L}\p{N}\n]*\n"
+#: Paragraphs that open a licence have at least so many words; titles have fewer.
+LEAST_WORDS = 12
 #: Every known text speaks of licensing in one of these ways.
 SPEAKS = r"(?i)licen[sc]e|permission|warrant|redistribut|public domain|(released|distributed) under"
 _YEAR = r"[\[<(]?(\d{4}|year|yyyy)\b"
@@ -48,6 +55,7 @@ COPYRIGHT_NOTICE = (
 RIGHTS = r"(?i)\ball\s+rights\s+reserved\b"
 #: Parts of normalised texts that name the owner or number the conditions.
 REPLACEABLE = {
+    r" (that can be )?found in the license file( in the root directory of this source tree)? $": " ",
     r"\b[1-4a-d] (redistributions|neither the name)\b": "$1",
     r"\bneither the names? of ([^ ]+ ){1,20}?nor the names of\b": "neither the name of the copyright holder nor the names of",
     r"\bprovided by ([^ ]+ ){1,20}?as is and any express\b": "provided by the copyright holders and contributors as is and any express",
@@ -67,23 +75,39 @@ def canonical(text: Column) -> Column:
     return F.regexp_replace(F.trim(words), OPENING, "licensed under ")
 
 
+def _opening(text: str) -> str:
+    return next((part for part in re.split(r"\n\s*\n", text) if len(part.split()) >= LEAST_WORDS), text)
+
+
 def known_digests(spark: SparkSession) -> DataFrame:
-    """``license`` and canonical ``digest`` of every known text."""
-    rows = spark.createDataFrame([(name, text) for name, known in LICENSES.items() for text in known], "license string, known string")
-    return rows.select("license", F.sha2(canonical(F.col("known")), 256).alias("digest")).distinct()
+    """``license`` and canonical ``digest`` of every known text, and of the
+    paragraph it opens with (``opening``) where no other licence has that."""
+    known = [(name, text) for name, texts_ in LICENSES.items() for text in texts_]
+    rows = spark.createDataFrame([(*row, False) for row in known] + [(name, _opening(text), True) for name, text in known], "license string, known string, opening boolean")
+    digests = rows.groupBy("license", F.sha2(canonical(F.col("known")), 256).alias("digest")).agg(F.min("opening").alias("opening"))
+    others = Window.partitionBy("digest")
+    return digests.withColumn("owners", F.count(F.lit(1)).over(others)).filter("not opening or owners = 1").drop("owners")
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per document and licence found: ``whole`` tells whether the
-    entire text is that licence, ``n_lines`` how many of its lines are a known
-    text by themselves. Null and empty texts match nothing.
+    entire text is that licence, ``n_lines`` and ``n_paragraphs`` how many of
+    its lines, and of its paragraphs of several lines, are a known text or open
+    one. Paragraphs of a text that is a licence as a whole say nothing more.
+    Null and empty texts match nothing.
     """
-    lines = F.transform(F.split("text", "\n"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("unit")))
-    units = F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("unit"))), F.filter(lines, lambda x: x["unit"].rlike(SPEAKS)))
+
+    def parts(between: str, kind: str) -> Column:
+        return F.transform(F.split("text", between), lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("unit")))
+
+    paragraphs = F.filter(parts(BETWEEN, "paragraph"), lambda x: F.trim(x["unit"], F.lit("\n")).contains("\n"))
+    units = F.concat(F.array(F.struct(F.lit("whole").alias("kind"), F.col("text").alias("unit"))), F.filter(F.concat(parts("\n", "line"), paragraphs), lambda x: x["unit"].rlike(SPEAKS)))
     units = texts(docs).filter(F.col("text").rlike(SPEAKS)).select("doc_id", F.explode(units).alias("u"))
-    digests = units.select("doc_id", "u.whole", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
+    digests = units.select("doc_id", "u.kind", F.sha2(canonical(F.col("u.unit")), 256).alias("digest"))
     found = digests.join(F.broadcast(known_digests(docs.sparkSession)), "digest")  # as many rows as texts listed
-    return found.groupBy("doc_id", "license").agg(F.max("whole").alias("whole"), F.count_if(~F.col("whole")).alias("n_lines"))
+    found = found.filter("kind <> 'whole' or not opening").withColumn("settled", F.max(F.col("kind") == "whole").over(Window.partitionBy("doc_id")))
+    counts = [F.count_if(F.col("kind") == kind).alias(f"n_{kind}s") for kind in ("line", "paragraph")]
+    return found.filter("kind <> 'paragraph' or not settled").groupBy("doc_id", "license").agg(F.max(F.col("kind") == "whole").alias("whole"), *counts)
 
 
 def documents_with_licenses(spark: SparkSession, folder: str) -> DataFrame:
