@@ -8,7 +8,8 @@ word of text, gives the score.
 
 The lexicon starts from a short list and learns further terms, with their
 weights, from labelled documents: words and beginnings of words that toxic
-documents use far more often than others.
+documents use far more often than others. It also learns exceptions: phrases
+around a term that documents which are not toxic use at least as often.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -41,7 +42,6 @@ FIT_ROWS = 12_000
 #: A learned term occurs in this many toxic documents and this share of them,
 #: and is this much likelier there (as a logarithm).
 LEAST_DOCUMENTS, LEAST_SHARE, LEAST_WEIGHT = 5, 0.004, 2.5
-MOST_TERMS = 3_000
 
 
 def fold(text: str) -> str:
@@ -57,20 +57,29 @@ def _beginnings(text: str) -> set[str]:
     return {word[:n] for word in set(fold(text).split()) for word in [word + " "] for n in (4, 5, 6, 7, 8, len(word)) if len(word) >= n >= 4}
 
 
-def _count(batches: Iterator[pd.DataFrame], known: frozenset[str] | None) -> Iterator[pd.DataFrame]:
+def _phrases(text: str, terms: frozenset[str]) -> set[str]:
+    """Pairs of neighbouring words of the text, one of which has a term."""
+    words = fold(text).split()
+    having = {word for word in set(words) if any(f"{word} "[:n] in terms for n in (4, 5, 6, 7, 8, len(word), len(word) + 1))}
+    return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in having or b in having} if having else set()
+
+
+def _count(batches: Iterator[pd.DataFrame], terms_of: Callable[[str], set[str]], known: frozenset[str] | None) -> Iterator[pd.DataFrame]:
     found: Counter[str] = Counter()
     for batch in batches:
         for text in batch["text"]:
-            terms = _beginnings(text)
+            terms = terms_of(text)
             found.update(terms if known is None else terms & known)
     yield pd.DataFrame(found.items(), columns=["term", "n"])
 
 
 class Model(NamedTuple):
-    """Term weights, and the logistic weights of constant, total and density."""
+    """Term weights, the logistic weights of constant, total and density, and
+    phrases in which terms do not count."""
 
     terms: dict[str, float]
-    weights: tuple[float, float, float] = (-4.0, 1.0, 1.0)
+    weights: tuple[float, ...] = (-4.0, 1.0, 1.0)
+    exceptions: tuple[str, ...] = ()
 
 
 class Matcher:
@@ -80,7 +89,7 @@ class Matcher:
         self.weights, self.automaton = np.array(model.weights), ahocorasick.Automaton()
         for term, weight in model.terms.items():
             self.automaton.add_word(f" {term}", weight)
-        for phrase in EXCEPTIONS:
+        for phrase in [*EXCEPTIONS, *model.exceptions]:
             self.automaton.add_word(f" {'  '.join(phrase.split())} ", 0.0)
         self.automaton.make_automaton()
 
@@ -123,8 +132,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     if len(sizes) < 2 or second.select("toxic").distinct().count() < 2:
         return Model({f"{term} ": weight for term, weight in TERMS.items()})
 
-    def counts(toxic: int, known: frozenset[str] | None, least: float) -> dict[str, int]:
-        found = first.filter(F.col("toxic") == toxic).select("text").mapInPandas(partial(_count, known=known), "term string, n long")
+    def counts(toxic: int, known: frozenset[str] | None, least: float, terms_of: Callable[[str], set[str]] = _beginnings) -> dict[str, int]:
+        found = first.filter(F.col("toxic") == toxic).select("text").mapInPandas(partial(_count, terms_of=terms_of, known=known), "term string, n long")
         return {r["term"]: r["n"] for r in found.groupBy("term").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).collect()}
 
     inside = counts(1, None, max(LEAST_DOCUMENTS, LEAST_SHARE * sizes[1]))  # at most words per document / LEAST_SHARE
@@ -140,10 +149,13 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
         covered = any(term[:end] in terms for end in range(4, len(term)))
         if weights[term] >= LEAST_WEIGHT and closed and not covered:
             terms[term] = weights[term]
-    best = dict(sorted(terms.items(), key=lambda x: (-x[1] * inside[x[0]], x[0]))[:MOST_TERMS])
-    best = {f"{term} ": weight for term, weight in TERMS.items()} | best
-    fit = second.select("text", "toxic").mapInPandas(partial(_features, model=Model(best)), "one double, total double, density double, toxic int").toPandas()
-    return Model(best, _logistic(fit[["one", "total", "density"]].to_numpy(), fit["toxic"].to_numpy()))
+    terms = {f"{term} ": weight for term, weight in TERMS.items()} | terms
+    phrases = partial(_phrases, terms=frozenset(terms))
+    harmless = counts(0, None, LEAST_DOCUMENTS, phrases)
+    harmful = counts(1, frozenset(harmless), 1, phrases)
+    model = Model(terms, exceptions=tuple(sorted(phrase for phrase, n in harmless.items() if n * sizes[1] >= harmful.get(phrase, 0) * sizes[0])))
+    fit = second.select("text", "toxic").mapInPandas(partial(_features, model=model), "one double, total double, density double, toxic int").toPandas()
+    return model._replace(weights=_logistic(fit[["one", "total", "density"]].to_numpy(), fit["toxic"].to_numpy()))
 
 
 def _score(batches: Iterator[pd.DataFrame], model: Model) -> Iterator[pd.DataFrame]:

@@ -216,7 +216,25 @@ def test_compiled_character_map_equals_the_library():
 def test_licences_whole_and_by_line(spark):
     mit = LICENSES["MIT"][0]
     docs = spark.createDataFrame([(1, "Copyright (c) 2020 A. Person\n\n" + mit.upper().replace("SUBLICENSE", "sub-license")), (2, "Text.\nreleased under the MIT licence!\nMore."), (3, None), (4, ""), (5, "The MIT License is short.")], "doc_id long, text string")
-    assert {tuple(r) for r in find_licenses(docs).collect()} == {(1, "MIT", True, 0), (2, "MIT", False, 1)}
+    assert {tuple(r) for r in find_licenses(docs).collect()} == {(1, "MIT", True, 0, 0), (2, "MIT", False, 1, 0)}
+
+
+def test_licence_headers_of_source_files(spark):
+    def comment(text: str, sign: str) -> str:
+        return "\n".join(f"{sign} {line}".rstrip() for line in text.split("\n"))
+
+    apache = next(text for text in LICENSES["Apache-2.0"] if text.startswith("Licensed under the Apache License, Version 2.0 (the"))
+    free = next(text for text in LICENSES["GPL-3.0-or-later"] if text.startswith("This program is free"))
+    found_in = "This source code is licensed under the MIT license found in the\nLICENSE file in the root directory of this source tree."
+    docs = [
+        "#!/bin/sh\n" + comment("Copyright 2020 A. Person\n\n" + apache, "#") + "\n\nset -e\n",
+        "/*\n" + comment("Copyright (c) A. Person.\n\n" + found_in, " *") + "\n *\n */\nrun();\n",
+        comment("tool - does things\n\n" + free, "//") + "\n\nint main() {}\n",
+        comment("Copyright (c) 2021 A. Person\n\n" + LICENSES["MIT"][0], "#") + "\n\nimport os\n",
+        "The license of a bar\nis a permission to sell.\n\nIt is granted by the city.",
+    ]
+    got = find_licenses(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"], r["whole"]) for r in got) == [(0, "Apache-2.0", False), (1, "MIT", False), (2, "GPL-3.0-or-later", False), (3, "MIT", False)]
 
 
 def test_long_licences_and_usual_notices(spark):
@@ -248,6 +266,16 @@ def test_licences_in_other_layouts(spark):
     assert sorted((r["doc_id"], r["license"]) for r in got) == [(i, name) for i, (name, _) in enumerate(texts)]
 
 
+def test_harmless_phrases_are_learned(spark):
+    words = ["rain", "road", "tree", "lamp", "song", "fish"]
+    made_up = [(i, f"{words[i % 6]} you vile {words[i % 5]} person", 1) if i % 2 else (i, f"{words[i % 6]} the vile medicine {words[i % 5]}" if i % 50 == 0 else " ".join(words), 0) for i in range(2000)]
+    docs, labels = spark.createDataFrame(made_up, "doc_id long, text string, toxic int").drop("toxic"), spark.createDataFrame([(r[0], r[2]) for r in made_up], "doc_id long, toxic int")
+    model = learn(docs, labels)
+    assert "vile medicine" in model.exceptions and "you vile" not in model.exceptions
+    got = {r["doc_id"]: r["score"] for r in score(spark.createDataFrame([(1, "you vile person"), (2, "drink the vile medicine")], "doc_id long, text string"), model).collect()}
+    assert got[1] >= 0.5 > got[2]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(8)
     insults = ["st0pid", "zorbag", "idiot", "pathetic"]  # made up for this test, one with a digit for a letter
