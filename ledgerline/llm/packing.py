@@ -21,6 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -162,7 +163,8 @@ def pack(docs: DataFrame, vocabulary: bytes, length: int = 2048, end_id: int = 1
     if shared:
         totals, until = [*totals, shared], [*until, unnamed / rest]
 
-    lanes = spark.createDataFrame([(r["source"], lane) for lane, r in enumerate(own)], "source string, lane int")
+    # Arrow tables become DataFrames without Python workers of their own, which would stay in memory.
+    lanes = spark.createDataFrame(pa.table({"source": pa.array([r["source"] for r in own], pa.string()), "lane": pa.array(range(len(own)), pa.int32())}))
     order = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     earlier = parts.withColumn("earlier", F.coalesce(F.sum("n").over(order), F.lit(0))).join(sizes, "source").join(F.broadcast(lanes), "source", "left").drop("n")
     earlier.write.parquet(f"{folder}/parts")
@@ -183,10 +185,11 @@ def _by_turns(docs: DataFrame, total: int) -> DataFrame:
     due = F.pmod((F.col("first") + F.col("tokens") / 2) / F.col("size") + begin, F.lit(1.0))
     docs = docs.withColumn("due", due).withColumn("slot", F.floor(F.col("due") * slots).cast("int"))
     sums = {r["slot"]: r["n"] for r in docs.groupBy("slot").agg(F.sum("tokens").alias("n")).collect()}
-    starts = list(zip(sorted(sums), accumulate([0, *(sums[slot] for slot in sorted(sums))])))
+    slots_used = sorted(sums)
+    starts = pa.table({"slot": pa.array(slots_used, pa.int32()), "start": pa.array(accumulate([0, *(sums[slot] for slot in slots_used[:-1])]), pa.int64())})
     order = Window.partitionBy("slot").orderBy("due", "source", "first").rowsBetween(Window.unboundedPreceding, -1)
     within = docs.withColumn("within", F.coalesce(F.sum("tokens").over(order), F.lit(0)))
-    return within.join(F.broadcast(docs.sparkSession.createDataFrame(starts, "slot int, start long")), "slot").withColumn("first", F.col("start") + F.col("within"))
+    return within.join(F.broadcast(docs.sparkSession.createDataFrame(starts)), "slot").withColumn("first", F.col("start") + F.col("within"))
 
 
 def packed_documents(spark: SparkSession, folder: str, vocabulary_file: str = "word_bpe_49k.json") -> DataFrame:

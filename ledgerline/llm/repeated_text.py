@@ -222,6 +222,11 @@ def _parts(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]
         )
 
 
+def _first_parts(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """Parts of the crowded runs of whole documents, in one Python worker."""
+    return _parts(_pieces(batches, SPLIT), size)
+
+
 def _signed(number: int) -> int:
     return number - (1 << 64) if number >> 63 else number
 
@@ -312,14 +317,14 @@ def repeated_spans(docs: DataFrame, crowded_from: int = CROWDED) -> DataFrame:
 
     touched = joined.filter("marks is not null").select("doc_id", "data", "marks")
     pieces = touched.mapInPandas(partial(_pieces, state=COMPARE), PIECE)
-    crowded = touched.filter(F.exists("marks", lambda m: m["state"] == SPLIT)).mapInPandas(partial(_pieces, state=SPLIT), PIECE)
+    crowded, cut_up = touched.filter(F.exists("marks", lambda m: m["state"] == SPLIT)), _first_parts
     repeats = []
     for size in PARTS:
         further = ", gram long, piece binary"
-        parts = materialize(_settled(crowded.mapInPandas(partial(_parts, size=size), RUN + further), crowded_from, further))
+        parts = materialize(_settled(crowded.mapInPandas(partial(cut_up, size=size), RUN + further), crowded_from, further))
         repeats.append(parts.filter(F.col("state") == REPEAT).select("doc_id", "start", "n"))
         pieces = pieces.union(parts.filter(F.col("state") == COMPARE).select("print", "doc_id", "start", "piece"))
-        crowded = parts.filter(F.col("state") == SPLIT).select(F.col("gram").alias("print"), "doc_id", "start", "piece")
+        crowded, cut_up = parts.filter(F.col("state") == SPLIT).select(F.col("gram").alias("print"), "doc_id", "start", "piece"), _parts
     compared = pieces.repartition("print").sortWithinPartitions("print").mapInPandas(_compare, "doc_id long, start int, n int")
     more = materialize(reduce(DataFrame.union, repeats, compared)).groupBy(F.col("doc_id").alias("more_id")).agg(F.collect_list(F.struct("start", "n")).alias("more"))
     cut = touched.join(more, F.col("doc_id") == F.col("more_id"), "left").drop("more_id").mapInPandas(
