@@ -40,19 +40,24 @@ from ledgerline.plans import bronze as B
 from ledgerline.plans import silver as S
 from ledgerline.plans.feeds import TXN_FEED, load_feed
 from ledgerline.plans.lakehouse import Lakehouse
-from ledgerline.session import path_exists, persist, scratch_root
+from ledgerline.session import path_exists, scratch_root
 
 WATERMARK_DELAY_MICROS = 48 * 3600 * 1_000_000
 DAY_MICROS = 86_400 * 1_000_000
 OUTPUTS = ("quarantine", "bronze", "city", "fact", "daily", "bursts")
 #: Payments closer than this belong to one burst; a burst has at least so many.
 BURST_GAP_SECONDS, BURST_PAYMENTS = 600, 3
-#: Records of a feed that is put in order of arrival, per file and micro-batch.
-RECORDS_PER_FILE = 5_000_000
+#: Records of a feed that is put in order of arrival, per file. A file is read by one
+#: task, so a micro-batch takes many.
+RECORDS_PER_FILE = 250_000
+#: Micro-batches in which a feed that is already there is caught up with. Each looks
+#: up the ids of all earlier ones, so their number has to stay the same as feeds grow.
+CATCH_UP_BATCHES = 4
 
 
-def in_arrival_order(feed: DataFrame, folder: str) -> None:
-    """Writes a feed to the new ``folder`` in files of rising ``ingested_at``.
+def in_arrival_order(feed: DataFrame, folder: str) -> int:
+    """Writes a feed to the new ``folder`` in files of rising ``ingested_at`` and
+    returns their number.
 
     A stream takes files by their time of change, so the files get times that
     rise with their number. Whatever files the feed came in, a stream over
@@ -66,6 +71,7 @@ def in_arrival_order(feed: DataFrame, folder: str) -> None:
     newest = int(time.time() * 1000)
     for number, part in enumerate(parts):
         store.setTimes(part, newest - 1000 * (len(parts) - number), -1)
+    return len(parts)
 
 
 def txn_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -118,35 +124,31 @@ class TransactionBatchLoader:
     # the handler ----------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = persist(batch)
-        try:
-            valid, rejected = B.split_txns(batch)
-            if "quarantine" in self.outputs:
-                self._write(
-                    rejected.select("txn_id", "account_id", "amount", "batch_no", "ingested_at", REASONS).withColumnRenamed(
-                        REASONS, "reasons"
-                    ),
-                    "quarantine",
-                    batch_id,
-                )
-            first = first_per_key(
-                B.normalize_txns(valid.select(*B.TXN_BRONZE)), ["txn_id"], ["ingested_at", "batch_no"]
+        valid, rejected = B.split_txns(batch)
+        if "quarantine" in self.outputs:
+            self._write(
+                rejected.select("txn_id", "account_id", "amount", "batch_no", "ingested_at", REASONS).withColumnRenamed(
+                    REASONS, "reasons"
+                ),
+                "quarantine",
+                batch_id,
             )
-            seen = self._earlier(spark, "bronze", batch_id)
-            new = first if seen is None else first.join(seen.select("txn_id"), "txn_id", "left_anti")
-            new = self._write(new, "bronze", batch_id)
-            if "city" in self.outputs:
-                self._city(spark, new, batch_id)
-            if "fact" in self.outputs:
-                fact, fact_rej = S.fact_transaction(new, self.accounts, self.cards)
-                self._write(fact, "fact", batch_id)
-                self._write(fact_rej, "fact_quarantine", batch_id)
-            if "daily" in self.outputs:
-                self._daily(spark, batch, new, batch_id)
-            if "bursts" in self.outputs:
-                self._bursts(spark, new, batch_id)
-        finally:
-            batch.unpersist()
+        first = first_per_key(
+            B.normalize_txns(valid.select(*B.TXN_BRONZE)), ["txn_id"], ["ingested_at", "batch_no"]
+        )
+        seen = self._earlier(spark, "bronze", batch_id)
+        new = first if seen is None else first.join(seen.select("txn_id"), "txn_id", "left_anti")
+        new = self._write(new, "bronze", batch_id)
+        if "city" in self.outputs:
+            self._city(spark, new, batch_id)
+        if "fact" in self.outputs:
+            fact, fact_rej = S.fact_transaction(new, self.accounts, self.cards)
+            self._write(fact, "fact", batch_id)
+            self._write(fact_rej, "fact_quarantine", batch_id)
+        if "daily" in self.outputs:
+            self._daily(spark, batch, new, batch_id)
+        if "bursts" in self.outputs:
+            self._bursts(spark, new, batch_id)
 
     def _merge_counts(self, spark: SparkSession, table: str, delta: DataFrame, keys: list[str], sums: list[str], batch_id: int) -> None:
         previous = self._latest_version(spark, table, batch_id)
@@ -213,7 +215,6 @@ class TransactionBatchLoader:
         self._merge_counts(spark, "daily", delta, ["account_id", "day"], ["txn_count", "total_amount"], batch_id)
         self._write(timed.agg(F.max("_e").alias("max_event")), "max_event", batch_id)
 
-
     def _bursts(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
         """Adds the new payments to their accounts' ten-minute slots and finds the
         bursts of those accounts anew. Payments of one slot always belong
@@ -269,8 +270,9 @@ def run_stream(
 def _run(spark: SparkSession, root: str, outputs: Iterable[str], accounts=None, cards=None) -> TransactionBatchLoader:
     out = scratch_root(spark, "stream")
     loader = TransactionBatchLoader(out, outputs, accounts, cards)
-    in_arrival_order(load_feed(spark, root, "txn_feed"), f"{out}/_feed")
-    run_stream(spark, txn_stream(spark, f"{out}/_feed"), loader, f"{out}/_checkpoint")
+    files = in_arrival_order(load_feed(spark, root, "txn_feed"), f"{out}/_feed")
+    source = txn_stream(spark, f"{out}/_feed", files_per_trigger=max(1, -(-files // CATCH_UP_BATCHES)))
+    run_stream(spark, source, loader, f"{out}/_checkpoint")
     return loader
 
 

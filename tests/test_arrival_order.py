@@ -56,3 +56,10 @@ def test_files_get_rising_times(spark, tmp_path):
     parts = sorted((tmp_path / "feed").glob("part-*.parquet"), key=lambda part: part.stat().st_mtime)
     latest = [spark.read.parquet(str(part)).agg({"ingested_at": "max"}).first()[0] for part in parts]
     assert len(parts) == 2 and latest == sorted(latest)
+
+
+def test_a_long_feed_is_caught_up_with_in_few_micro_batches(spark, monkeypatch):
+    monkeypatch.setattr(streams, "RECORDS_PER_FILE", 100)
+    loader = streams._run(spark, data_dir("sf0.001"), ("bronze",))
+    batches = spark.read.parquet(loader.path("bronze")).select("batch_id").distinct().count()
+    assert 1 < batches <= streams.CATCH_UP_BATCHES
