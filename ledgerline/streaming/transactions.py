@@ -188,7 +188,8 @@ class TransactionBatchLoader:
         # per distinct arrival time (a partial aggregation, so a burst of rows
         # arriving together is combined map-side), then take the running
         # maximum over distinct times.
-        per_time = timed.groupBy("_t").agg(F.max("_e").alias("_e"))
+        # They are written once, as the steps below read them several times.
+        per_time = self._write(timed.groupBy("_t").agg(F.max("_e").alias("_e")), "arrivals", batch_id)
         marks = running_max_before(per_time, "_t", "_e", "_wm_event").select("_t", "_wm_event")
         carried = self._earlier(spark, "max_event", batch_id)
         carried_max = None if carried is None else carried.agg(F.max("max_event")).first()[0]
@@ -199,6 +200,7 @@ class TransactionBatchLoader:
             "account_id",
             P.as_money("amount").alias("_amount"),
         ).where(F.col("_event").isNotNull())
+        kept = self._write(kept, "timed", batch_id)
         # One watermark row per arrival time; rows of a hot arrival time meet
         # a broadcast of their few watermark rows.
         hot = hot_keys(kept.select("_t"), "_t")
@@ -213,7 +215,7 @@ class TransactionBatchLoader:
             .agg(F.count(F.lit(1)).cast("bigint").alias("txn_count"), F.sum("_amount").cast("decimal(28,2)").alias("total_amount"))
         )
         self._merge_counts(spark, "daily", delta, ["account_id", "day"], ["txn_count", "total_amount"], batch_id)
-        self._write(timed.agg(F.max("_e").alias("max_event")), "max_event", batch_id)
+        self._write(per_time.agg(F.max("_e").alias("max_event")), "max_event", batch_id)
 
     def _bursts(self, spark: SparkSession, new: DataFrame, batch_id: int) -> None:
         """Adds the new payments to their accounts' ten-minute slots and finds the
