@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerline.plans import audits, loads, reports
+from ledgerline.plans import audits, loads, reports, silver
 from ledgerline.plans.feeds import FEED_SCHEMAS, load_feeds
 from tests.helpers import data_dir
 
@@ -38,3 +38,43 @@ def test_fan_out_repeats_a_payment_for_each_card(spark, root):
     assert sorted(r.card_id for r in fact.where("txn_id = 't0'").collect()) == [11, 12]
     assert [r.card_id for r in fact.where("txn_id = 't200'").collect()] == [None]
     assert fact.count() == 2 * 150 + 100
+
+
+def test_busy_accounts_and_their_share(spark, root):
+    assert [tuple(r) for r in reports.heavy_hitter_accounts(spark, root).collect()] == [(1, 0.6)]
+
+
+def test_amount_quantiles(spark, root):
+    found = {r.txn_type: (r.n, r.p50, r.p90, r.p99) for r in reports.amount_quantiles_by_type(spark, root).collect()}
+    assert found == {"PIX": (150, 75.0, 135.0, 149.0), "TED": (100, 10.0, 10.0, 10.0)}
+
+
+def test_distinct_customers_of_a_month(spark, root):
+    assert [tuple(r) for r in reports.approx_distinct_customers_per_month(spark, root).collect()] == [("2024-01", 150, 1)]
+
+
+def test_balance_changes_between_deliveries(spark, root):
+    changes = [tuple(r) for r in audits.account_balance_changes(spark, root).collect()]
+    assert changes == [(2, Decimal("5.00"), Decimal("8.50"), Decimal("3.50"), "ATIVA", "ATIVA")]
+
+
+def test_one_feed_as_a_json_array_over_many_lines(spark, root, tmp_path):
+    (tmp_path / "txn_feed.json").write_text(json.dumps([payment(1), payment(2)], indent=2))
+    for name in ("customer_feed", "account_feed", "card_feed"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+    feeds = load_feeds(spark, str(tmp_path), {"txn_feed": "json_array"})
+    assert sorted(r.txn_id for r in feeds.txns.collect()) == ["t1", "t2"]
+    assert feeds.accounts.count() == 4
+    with pytest.raises(Exception, match="MALFORMED"):
+        load_feeds(spark, str(tmp_path), {"txn_feed": "json"}).txns.collect()
+
+
+def test_only_records_of_repeated_ids_are_unpivoted(spark, capsys):
+    audits.conflicting_transaction_versions(spark, data_dir("sf0.001")).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert plan.index("Generate inline") < plan.index("Join LeftSemi")  # the join comes first, further down
+
+
+def test_busy_accounts_are_found_without_a_second_deduplication(spark, monkeypatch):
+    monkeypatch.setattr(silver, "hot_keys", None)
+    assert loads.schema_evolution_append(spark, data_dir("sf0.001")).count() == loads.fact_transaction(spark, data_dir("sf0.001")).count()
