@@ -74,9 +74,31 @@ def in_arrival_order(feed: DataFrame, folder: str) -> int:
     return len(parts)
 
 
-def txn_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The transaction feed, a file or a folder of part files, as a stream of records."""
-    reader = spark.readStream.schema(TXN_FEED).option("maxFilesPerTrigger", files_per_trigger)
+def arrivals(feed: DataFrame, folder: str) -> list[str]:
+    """Writes a feed to the new ``folder`` in a few parts of rising ``ingested_at``
+    and returns their folders in that order.
+
+    Each task deals its own records out to the parts, so nothing is shuffled. The
+    bounds are approximate, which only shows in how many records a part has.
+    """
+    at = P.epoch_micros_wall("ingested_at")
+    count = min(CATCH_UP_BATCHES, feed.count() // RECORDS_PER_FILE + 2)
+    bounds = feed.agg(F.percentile_approx(at, [n / count for n in range(1, count)])).first()[0] or []
+    part = sum((F.coalesce(at > bound, F.lit(False)).cast("int") for bound in bounds), F.lit(0))
+    feed.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    parts = [f"{folder}/part={n}" for n in range(count) if path_exists(feed.sparkSession, f"{folder}/part={n}")]
+    if not parts:
+        parts = [f"{folder}/part=0"]
+        feed.write.parquet(parts[0])
+    return parts
+
+
+def txn_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """The transaction feed, a file or a folder of part files, as a stream of records.
+    Without ``files_per_trigger`` a micro-batch takes all files that are there."""
+    reader = spark.readStream.schema(TXN_FEED)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(path)
 
 
@@ -272,9 +294,16 @@ def run_stream(
 def _run(spark: SparkSession, root: str, outputs: Iterable[str], accounts=None, cards=None) -> TransactionBatchLoader:
     out = scratch_root(spark, "stream")
     loader = TransactionBatchLoader(out, outputs, accounts, cards)
-    files = in_arrival_order(load_feed(spark, root, "txn_feed"), f"{out}/_feed")
-    source = txn_stream(spark, f"{out}/_feed", files_per_trigger=max(1, -(-files // CATCH_UP_BATCHES)))
-    run_stream(spark, source, loader, f"{out}/_checkpoint")
+    # The parts arrive one after another in the folder that the stream watches, and
+    # the stream goes on from its checkpoint each time.
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs
+    watched = paths.Path(f"{out}/_feed")
+    store = watched.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(watched)
+    for number, part in enumerate(arrivals(load_feed(spark, root, "txn_feed"), f"{out}/_parts")):
+        if not store.rename(paths.Path(part), paths.Path(watched, f"{number}")):
+            raise OSError(f"{part} cannot be moved to {watched}")
+        run_stream(spark, txn_stream(spark, f"{out}/_feed/*", files_per_trigger=None), loader, f"{out}/_checkpoint")
     return loader
 
 

@@ -63,3 +63,14 @@ def test_a_long_feed_is_caught_up_with_in_few_micro_batches(spark, monkeypatch):
     loader = streams._run(spark, data_dir("sf0.001"), ("bronze",))
     batches = spark.read.parquet(loader.path("bronze")).select("batch_id").distinct().count()
     assert 1 < batches <= streams.CATCH_UP_BATCHES
+
+
+def test_parts_of_a_feed_arrive_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "RECORDS_PER_FILE", 2)
+    hours = [dt.datetime(2024, 1, 1, hour) for hour in (5, 3, 9, 1, 7, 3)]
+    values = [tuple(payment(i, ingested_at=hour).get(field.name) for field in TXN_FEED) for i, hour in enumerate(hours)]
+    feed = spark.createDataFrame(values, TXN_FEED).repartition(3)
+    parts = [sorted(r[0] for r in spark.read.parquet(part).select("ingested_at").collect()) for part in streams.arrivals(feed, f"{tmp_path}/feed")]
+    assert len(parts) > 1 and sum(parts, []) == sorted(hours)
+    assert all(before[-1] < after[0] for before, after in zip(parts, parts[1:]))
+    assert [spark.read.parquet(part).count() for part in streams.arrivals(feed.limit(0), f"{tmp_path}/none")] == [0]
