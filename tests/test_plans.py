@@ -38,3 +38,13 @@ def test_top_k_limits_each_group_before_ranking(spark):
     df = spark.range(1000).select((F.col("id") % 7).alias("g"), (F.col("id") % 13).alias("v"))
     plan = top_k_by_value(df, ["g"], "v", 2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_first_row_per_key_is_picked_before_the_shuffle_without_building_structs(spark):
+    from ledgerline.operators.dedup import first_per_key
+
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "z"), ("a", 1, "y"), (None, 5, "n")], "k string, v int, w string")
+    first = first_per_key(df, ["k"], ["v"])
+    plan = _plan(first)
+    assert "WindowGroupLimit" in plan and "SortAggregate" not in plan
+    assert sorted(map(tuple, first.collect()), key=str) == [("a", 1, "y"), (None, 5, "n")]
