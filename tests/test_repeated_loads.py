@@ -80,3 +80,18 @@ def test_anomalies_stand_out_from_constant_amounts(spark):
     got = {r["txn_id"]: r for r in anomaly_scores(spark.createDataFrame(rows, "txn_id string, account_id long, amount double")).collect()}
     assert got["spike"]["is_anomaly"] and not any(got[x]["is_anomaly"] for x in ("t0", "one", "two a"))
     assert got["one"]["z_score"] is None and got["two a"]["z_score"] is None
+
+
+def test_earlier_payments_keep_their_own_values_and_get_new_look_ups(spark, tmp_path):
+    feeds = load_feeds(spark, data_dir("sf0.001"))
+    early, late = feeds.txns.where("batch_no <= 30"), feeds.txns.where("batch_no > 30")
+    roots = [f"{tmp_path}/{i}" for i in range(2)]
+    batch_run.run_batch(spark, Feeds(feeds.customers, feeds.accounts.limit(0), feeds.cards, early), roots[0], raise_on_failure=False)
+    times = batch_run.table_path(roots[0], "bronze_transactions")
+    # What a payment says was read when it was loaded: it is not read again.
+    spark.read.parquet(times).withColumn("txn_time", F.lit("unreadable")).write.parquet(f"{tmp_path}/changed")
+    spark.read.parquet(f"{tmp_path}/changed").write.mode("overwrite").parquet(times)
+    batch_run.run_batch(spark, Feeds(feeds.customers.limit(0), feeds.accounts, feeds.cards.limit(0), late), roots[1], roots[0], raise_on_failure=False)
+    fact = spark.read.parquet(batch_run.table_path(roots[1], "fact_transaction"))
+    whole = Lakehouse(spark, feeds=feeds).fact
+    assert normalized(fact.select(*whole.columns).collect()) == normalized(whole.collect())
