@@ -78,14 +78,16 @@ def arrivals(feed: DataFrame, folder: str) -> list[str]:
     """Writes a feed to the new ``folder`` in a few parts of rising ``ingested_at``
     and returns their folders in that order.
 
-    Each task deals its own records out to the parts, so nothing is shuffled. The
-    bounds are approximate, which only shows in how many records a part has.
+    Each task deals its own records out to the parts, so nothing is shuffled. Where
+    records lie in order of arrival, few tasks write a part; its files are kept small,
+    so that many tasks read it. The bounds are approximate, which only shows in how
+    many records a part has.
     """
     at = P.epoch_micros_wall("ingested_at")
     count = min(CATCH_UP_BATCHES, feed.count() // RECORDS_PER_FILE + 2)
     bounds = feed.agg(F.percentile_approx(at, [n / count for n in range(1, count)])).first()[0] or []
     part = sum((F.coalesce(at > bound, F.lit(False)).cast("int") for bound in bounds), F.lit(0))
-    feed.withColumn("part", part).write.partitionBy("part").parquet(folder)
+    feed.withColumn("part", part).write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy("part").parquet(folder)
     parts = [f"{folder}/part={n}" for n in range(count) if path_exists(feed.sparkSession, f"{folder}/part={n}")]
     if not parts:
         parts = [f"{folder}/part=0"]

@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans.feeds import TXN_FEED
 from ledgerline.streaming import transactions as streams
@@ -74,3 +75,12 @@ def test_parts_of_a_feed_arrive_in_order(spark, tmp_path, monkeypatch):
     assert len(parts) > 1 and sum(parts, []) == sorted(hours)
     assert all(before[-1] < after[0] for before, after in zip(parts, parts[1:]))
     assert [spark.read.parquet(part).count() for part in streams.arrivals(feed.limit(0), f"{tmp_path}/none")] == [0]
+
+
+def test_a_part_that_one_task_writes_is_read_by_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "RECORDS_PER_FILE", 10)
+    start = dt.datetime(2024, 1, 1)
+    values = [tuple(payment(i, ingested_at=start + dt.timedelta(minutes=i)).get(field.name) for field in TXN_FEED) for i in range(200)]
+    parts = streams.arrivals(spark.createDataFrame(values, TXN_FEED).coalesce(1), f"{tmp_path}/feed")
+    sizes = [r[0] for part in parts for r in spark.read.parquet(part).groupBy(F.input_file_name()).count().select("count").collect()]
+    assert sum(sizes) == 200 and max(sizes) <= 10
