@@ -210,15 +210,25 @@ def _parts(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]
         part = (gram - strings) // size
         first = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (gram[1:] != gram[:-1]) | (part[1:] != part[:-1]))))
         n = np.diff(np.append(first, len(strings)))
-        rows = []
-        for at, count, place, k in zip(strings[first].tolist(), n.tolist(), gram[first].tolist(), part[first].tolist(), strict=True):
+        rows, run, known, again = [], -1, set(), False
+        for own, at, count, place, k in zip(owner[first].tolist(), strings[first].tolist(), n.tolist(), gram[first].tolist(), part[first].tolist(), strict=True):
+            if own != run:
+                run, known, again = own, set(), False
             piece = data[at : at + count + LENGTH - 1]
             shared = data[place - k * size : place - min(k * size + size, WINDOW) + 1 + LENGTH]
-            rows.append((_signed(xxhash.xxh3_64_intdigest(shared, k)), _signed(xxhash.xxh3_64_intdigest(piece)), piece))
-        parts = pd.DataFrame(rows, columns=["print", "content", "piece"])
-        owner = owner[first]
+            name = _signed(xxhash.xxh3_64_intdigest(shared, k)), _signed(xxhash.xxh3_64_intdigest(piece))
+            if name not in known:
+                known.add(name)
+                rows.append([*name, piece, own, at, count])
+            elif again:
+                rows[-1][-1] += count
+            else:
+                rows.append([*name, None, own, at, count])
+            again = rows[-1][2] is None
+        parts = pd.DataFrame(rows, columns=["print", "content", "piece", "run", "at", "n"])
+        owner = parts.pop("run").to_numpy(np.int64)
         yield parts.assign(
-            doc_id=batch["doc_id"].to_numpy()[owner], start=batch["start"].to_numpy()[owner] + strings[first] - begins[owner], n=n, gram=batch["print"].to_numpy()[owner]
+            doc_id=batch["doc_id"].to_numpy()[owner], start=batch["start"].to_numpy()[owner] + parts.pop("at").to_numpy(np.int64) - begins[owner], gram=batch["print"].to_numpy()[owner]
         )
 
 

@@ -11,6 +11,7 @@ from importlib import resources
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,17 @@ def test_passages_in_many_surroundings_match_brute_force(spark):
         assert {r["doc_id"]: (sum(s["length"] for s in r["spans"]), r["kept_sha256"]) for r in found} == want
 
 
+def test_a_phrase_that_goes_on_repeating_makes_few_parts():
+    text = b"one two three four " * 100
+    prints, _, starts, n = repeated_text.runs(text, np.array([len(text)]))
+    pieces = [text[start : start + abs(count) + repeated_text.LENGTH - 1] for start, count in zip(starts, n)]
+    runs = pd.DataFrame({"print": prints, "doc_id": 1, "start": starts, "piece": pieces})
+    for size in repeated_text.PARTS:
+        parts = pd.concat(repeated_text._parts(iter([runs]), size))
+        assert parts["n"].sum() == len(text) - repeated_text.LENGTH + 1
+        assert len(parts) <= 20 * len(runs)  # a phrase has 19 bytes
+
+
 def test_rows_that_share_an_id(spark):
     text, other = "one two three four " * 3 + "".join(map(str, range(200))), "zz" + "".join(map(str, range(90)))
     for most in (150, 0):
