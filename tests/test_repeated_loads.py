@@ -95,3 +95,33 @@ def test_earlier_payments_keep_their_own_values_and_get_new_look_ups(spark, tmp_
     fact = spark.read.parquet(batch_run.table_path(roots[1], "fact_transaction"))
     whole = Lakehouse(spark, feeds=feeds).fact
     assert normalized(fact.select(*whole.columns).collect()) == normalized(whole.collect())
+
+
+def test_look_ups_stay_while_no_accounts_or_cards_are_delivered(spark, tmp_path):
+    feeds = load_feeds(spark, data_dir("sf0.001"))
+    early, late = feeds.txns.where("batch_no <= 30"), feeds.txns.where("batch_no > 30")
+    roots = [f"{tmp_path}/{i}" for i in range(2)]
+    batch_run.run_batch(spark, Feeds(feeds.customers, feeds.accounts, feeds.cards, early), roots[0], raise_on_failure=False)
+    path = batch_run.table_path(roots[0], "fact_transaction")
+    before = spark.read.parquet(path)
+    # A limit made up for this test shows which rows are looked up again.
+    before.withColumn("credit_limit", F.lit(-1).cast(before.schema["credit_limit"].dataType)).write.parquet(f"{tmp_path}/changed")
+    spark.read.parquet(f"{tmp_path}/changed").write.mode("overwrite").parquet(path)
+    batch_run.run_batch(spark, Feeds(feeds.customers.limit(0), feeds.accounts.limit(0), feeds.cards.limit(0), late), roots[1], roots[0], raise_on_failure=False)
+    fact = spark.read.parquet(batch_run.table_path(roots[1], "fact_transaction"))
+    whole = Lakehouse(spark, feeds=feeds).fact
+    marked = F.when(F.col("_early"), F.lit(-1)).otherwise(F.col("credit_limit")).alias("credit_limit")
+    known = spark.read.parquet(f"{tmp_path}/changed").select("txn_id", F.lit(True).alias("_early"))
+    expected = whole.join(known, "txn_id", "left").select(*[marked if c == "credit_limit" else c for c in whole.columns])
+    assert normalized(fact.select(*whole.columns).collect()) == normalized(expected.collect())
+
+
+def test_many_tasks_read_a_delivery_of_a_feed_in_order(spark, tmp_path):
+    folder = f"{tmp_path}/a feed.parquet"
+    for number in range(16):
+        spark.range(10).select(F.lit(number).alias("batch_no"), "id").coalesce(1).write.mode("append").parquet(f"{folder}/day={number}")
+    feed = spark.read.parquet(folder)
+    rows = batch_run.rows_of_delivery(feed, str(tmp_path), F.col("batch_no").between(4, 7))
+    assert normalized(rows.collect()) == normalized(feed.where("batch_no between 4 and 7").collect())
+    assert rows.select(F.spark_partition_id()).distinct().count() == 4
+    assert batch_run.rows_of_delivery(feed, str(tmp_path), F.col("batch_no") > 99).count() == 0
